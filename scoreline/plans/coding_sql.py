@@ -170,3 +170,27 @@ BEST_CONTRIBUTORS = _with(_SOLUTIONS, _UPVOTES) + """SELECT user_id, upvotes,
 FROM upvotes WHERE upvotes = (SELECT max(upvotes) FROM upvotes)"""
 USER_STATS = _with(_RATED, _DELTAS, _RATINGS, _SOLUTIONS, _UPVOTES) + """SELECT coalesce(r.user_id, u.user_id) AS user_id,
   r.rating, u.upvotes FROM ratings r FULL OUTER JOIN upvotes u ON r.user_id = u.user_id"""
+
+_LANG_LIST = """(SELECT coalesce(list(language ORDER BY language), CAST([] AS VARCHAR[])) FROM langs
+  WHERE submissions = (SELECT max(submissions) FROM langs))"""
+_CAT_LIST = """(SELECT coalesce(list(category ORDER BY category), CAST([] AS VARCHAR[])) FROM rates r
+  WHERE NOT EXISTS (SELECT 1 FROM rates o WHERE CAST(o.passed AS HUGEINT) * r.total < CAST(r.passed AS HUGEINT) * o.total))"""
+_BOARD_MAP = """(SELECT coalesce(map_from_entries(list({'k': comp_id, 'v': users} ORDER BY comp_id)),
+                          CAST(MAP {} AS MAP(VARCHAR, MAP(VARCHAR, BIGINT))))
+  FROM (SELECT comp_id, map_from_entries(list({'k': user_id, 'v': points} ORDER BY user_id)) AS users
+        FROM board GROUP BY comp_id))"""
+_BEST_LIST = """(SELECT coalesce(list(user_id ORDER BY user_id), CAST([] AS VARCHAR[])) FROM upvotes
+  WHERE upvotes = (SELECT max(upvotes) FROM upvotes))"""
+_RATING_MAP = """(SELECT coalesce(map_from_entries(list({'k': user_id, 'v': rating} ORDER BY user_id)),
+                          CAST(MAP {} AS MAP(VARCHAR, BIGINT))) FROM ratings)"""
+
+PROBLEM_REPORT = _with(_PROBLEMS, _LANGS, _RATES) + f"""SELECT {_LANG_LIST} AS most_used_language,
+  {_CAT_LIST} AS most_difficult_category, (SELECT count(*) FROM m_end) > 0 AS is_final"""
+LEADERBOARD_REPORT = _with(_COMPETITIONS, _POINTS, _BOARD) + f"""SELECT {_BOARD_MAP} AS leaderboard,
+  (SELECT count(*) FROM m_end) > 0 AS is_final"""
+USER_REPORT = _with(_RATED, _DELTAS, _RATINGS, _SOLUTIONS, _UPVOTES) + f"""SELECT {_BEST_LIST} AS best_contributor,
+  {_RATING_MAP} AS user_elo_rating, (SELECT count(*) FROM m_top) > 0 AS is_final"""
+CODING_PLATFORM_REPORTS = _with(_PROBLEMS, _LANGS, _RATES, _COMPETITIONS, _POINTS, _BOARD, _RATED, _DELTAS,
+                                _RATINGS, _SOLUTIONS, _UPVOTES) + f"""SELECT {_LANG_LIST} AS most_used_language,
+  {_CAT_LIST} AS most_difficult_category, {_BOARD_MAP} AS leaderboard, {_BEST_LIST} AS best_contributor,
+  {_RATING_MAP} AS user_elo_rating, (SELECT count(*) FROM m_end) > 0 AND (SELECT count(*) FROM m_top) > 0 AS is_final"""
