@@ -222,13 +222,15 @@ def parse_rated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quarantine -------------------------------------------------------------------
 
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, end: Column | None = None, topic: Column | None = None) -> DataFrame:
     """One row per (line, analysis that reads its kind): ``reason`` null when accepted.
 
     Problem statistics and the leaderboard read lines before the end marker;
     ratings and upvotes read lines before the topic marker, which never comes later.
+    Both markers default to the ones found in ``lines``.
     """
-    end, topic = end_marker(lines), topic_marker(lines)
+    end = end_marker(lines) if end is None else end
+    topic = topic_marker(lines) if topic is None else topic
     rows = before(lines.filter(F.col("kind").isin(*rules.CODING_KINDS)), end).withColumn(
         "_in_topic", topic.isNull() | (F.struct("received_at", "line_id") < topic))
     in_topic = F.col("_in_topic")
@@ -243,12 +245,13 @@ def classify(lines: DataFrame) -> DataFrame:
         check("ratings", kind.isin("problem", "competition") & in_topic, ratings_reason()),
         check("upvotes", (kind == "solution") & in_topic, upvotes_reason()),
     )
-    return (rows.select("line_id", "value", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("c"))
-            .select("line_id", "c.analysis", "c.reason", "value"))
+    return (rows.select("line_id", "received_at", "value",
+                        F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("c"))
+            .select("line_id", "c.analysis", "c.reason", "value", "received_at"))
 
 
 def rejected_of(lines: DataFrame) -> DataFrame:
-    return classify(lines).filter(F.col("reason").isNotNull())
+    return classify(lines).filter(F.col("reason").isNotNull()).drop("received_at")
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +261,16 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines per analysis and rejected lines per (analysis, reason)."""
-    counts = classify(log_lines(spark, data_dir)).groupBy("analysis", "reason").count()
+    counts = summary_counts(classify(log_lines(spark, data_dir)))
+    return summary_of(spark, counts)
+
+
+def summary_counts(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("analysis", "reason").count()
+
+
+def summary_of(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """Accepted rows per analysis (0 when it saw none) and rejected rows per (analysis, reason)."""
     names = spark.createDataFrame([(a,) for a in ANALYSES], "analysis string")
     accepted = names.join(counts.filter(F.col("reason").isNull()).select("analysis", "count"), "analysis", "left")
     return (accepted.select("analysis", F.lit(None).cast("string").alias("reason"),

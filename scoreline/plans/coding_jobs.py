@@ -25,6 +25,7 @@ from scoreline.operators.ranking import best_with_ties
 from scoreline.plans import coding as C
 from scoreline.sources.tables import table_path
 from scoreline.sources.topics import read_topics
+from scoreline.streaming.router import run_router
 
 PROBLEM_REPORT = T.StructType([
     T.StructField("most_used_language", T.ArrayType(T.StringType())),
@@ -53,7 +54,7 @@ def _rejected(cut: DataFrame, kinds, analysis: str, reason: Column) -> DataFrame
             .select("line_id", F.lit(analysis).alias("analysis"), "reason", "value"))
 
 
-def _sorted_names(tagged: DataFrame, tag: str) -> Column:
+def sorted_names(tagged: DataFrame, tag: str) -> Column:
     return F.array_sort(F.collect_list(F.when(F.col("tag") == tag, F.col("item"))))
 
 
@@ -71,8 +72,8 @@ def problem_consumer(problem_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     cats = best_with_ties(rates, F.col("_exact"), largest=False)
     tagged = langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
         cats.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
-    report = tagged.agg(_sorted_names(tagged, "lang").alias("most_used_language"),
-                        _sorted_names(tagged, "cat").alias("most_difficult_category"))
+    report = tagged.agg(sorted_names(tagged, "lang").alias("most_used_language"),
+                        sorted_names(tagged, "cat").alias("most_difficult_category"))
     return report.withColumn("is_final", marker.isNotNull()), rejected
 
 
@@ -83,13 +84,20 @@ def leaderboard_consumer(competition_rows: DataFrame) -> tuple[DataFrame, DataFr
     cut = before(lines, marker)
     rejected = _rejected(cut, ["competition"], "leaderboard", C.leaderboard_reason())
     board = C.leaderboard_of(C.points_of(C.competitions_of(cut)))
+    report, _ = leaderboard_report_of(board, marker.isNotNull())
+    return report, rejected
+
+
+def leaderboard_report_of(board: DataFrame, is_final: Column) -> tuple[DataFrame, None]:
+    """``{comp_id: {user_id: points}}`` with keys in code-point order, built in two levels:
+    one map per competition (grouped by competition), then one map of those."""
     per_comp = board.groupBy("comp_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("user_id", "points")))).alias("users"))
     by_comp = F.array_sort(F.collect_list(F.struct("comp_id", "users")),
                            lambda a, b: F.when(a["comp_id"] < b["comp_id"], -1)
                            .when(a["comp_id"] > b["comp_id"], 1).otherwise(0))
     report = per_comp.agg(F.map_from_entries(by_comp).alias("leaderboard"))
-    return report.withColumn("is_final", marker.isNotNull()), rejected
+    return report.withColumn("is_final", is_final), None
 
 
 def user_consumer(rows: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS,
@@ -107,14 +115,20 @@ def user_consumer(rows: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPI
     rejected = _rejected(submissions, ["problem", "competition"], "ratings", C.ratings_reason()).unionByName(
         _rejected(solution_rows, ["solution"], "upvotes", C.upvotes_reason()))
     ratings = C.ratings_of(C.deltas_of(C.rated_of(submissions)), start)
-    best = best_with_ties(C.upvotes_of(C.solutions_of(solution_rows)), F.col("upvotes"))
+    upvotes = C.upvotes_of(C.solutions_of(solution_rows))
+    return user_report_of(ratings, upvotes, final), rejected
+
+
+def user_report_of(ratings: DataFrame, upvotes: DataFrame, is_final: Column) -> DataFrame:
+    """Users tied for the most upvotes, and the map of final ratings, as one row."""
+    best = best_with_ties(upvotes, F.col("upvotes"))
     tagged = best.select(F.lit("best").alias("tag"), "user_id", F.lit(None).cast("bigint").alias("rating")).unionByName(
         ratings.select(F.lit("rating").alias("tag"), "user_id", "rating"))
     report = tagged.agg(
         F.array_sort(F.collect_list(F.when(F.col("tag") == "best", F.col("user_id")))).alias("best_contributor"),
         F.map_from_entries(F.array_sort(F.collect_list(
             F.when(F.col("tag") == "rating", F.struct("user_id", "rating"))))).alias("user_elo_rating"))
-    return report.withColumn("is_final", final), rejected
+    return report.withColumn("is_final", is_final)
 
 
 # -- writing and whole jobs -------------------------------------------------------------
@@ -126,7 +140,6 @@ def write_json_report(report: DataFrame, path: str, schema: T.StructType) -> Dat
 
 
 def _route(spark, log_path, out_dir, topics):
-    from scoreline.streaming.coding import run_router
     run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router", topics)
     return read_topics(spark, f"{out_dir}/topics", topics.values())
 

@@ -68,20 +68,28 @@ def all_events_of(events: DataFrame) -> DataFrame:
 
 def fanout_of(log: DataFrame, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
     """Every message of the fan-out: ``topic, line_id, received_at, payload, is_stop``."""
-    spark = log.sparkSession
     lines = social_lines(log)
     marker = feed_marker(lines)
+    return messages_before(lines, marker, topics).unionByName(stops_at(log.sparkSession, marker, topics))
+
+
+def messages_before(lines: DataFrame, marker: Column, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
+    """Event messages of the lines before ``marker`` (all lines when it is null)."""
     feed = before(lines, marker)
     events = events_of(feed)
-    messages = (comments_of(events).withColumn("topic", F.lit(topics["comment"]))
-                .unionByName(likes_of(feed).withColumn("topic", F.lit(topics["like"])))
-                .unionByName(all_events_of(events).withColumn("topic", F.lit(topics["all"])))
-                .withColumn("is_stop", F.lit(False)))
+    return (comments_of(events).withColumn("topic", F.lit(topics["comment"]))
+            .unionByName(likes_of(feed).withColumn("topic", F.lit(topics["like"])))
+            .unionByName(all_events_of(events).withColumn("topic", F.lit(topics["all"])))
+            .withColumn("is_stop", F.lit(False)))
+
+
+def stops_at(spark: SparkSession, marker: Column, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
+    """One stop message per topic at ``marker``; none when there is no marker."""
     names = spark.createDataFrame([(t,) for t in topics.values()], "topic string")
     stops = names.filter(marker.isNotNull()).select(
         "topic", marker.getField("line_id").alias("line_id"), marker.getField("received_at").alias("received_at"),
         F.lit(None).cast(PAYLOAD).alias("payload"), F.lit(True).alias("is_stop"))
-    return messages.unionByName(stops)
+    return stops
 
 
 def message_of(payload: Column, is_stop: Column) -> Column:

@@ -29,9 +29,13 @@ def read_topics(spark: SparkSession, root: str, topics: Iterable[str]) -> DataFr
     return rows.filter(F.col("topic").isin(list(topics))).select("topic", "line_id", "received_at", "value")
 
 
-def stream_topics(spark: SparkSession, root: str, topics: Iterable[str]) -> DataFrame:
+def stream_topics(spark: SparkSession, root: str, topics: Iterable[str],
+                  files_per_trigger: int | None = None) -> DataFrame:
     """The given file topics as one stream (new committed files are picked up as they land)."""
-    rows = spark.readStream.schema(TOPIC_SCHEMA).parquet(root)
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    rows = reader.parquet(root)
     return rows.filter(F.col("topic").isin(list(topics))).select("topic", "line_id", "received_at", "value")
 
 

@@ -18,6 +18,7 @@ reach the stream before it.  Two patterns handle that without rewriting output:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,28 +27,270 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline import rules, schemas
-from scoreline.operators.routing import route
+from scoreline.functions.scoring import final_rating
+from scoreline.operators.markers import arrival, at_or_after, before
+from scoreline.operators.ranking import best_with_ties
+from scoreline.plans import coding as C
+from scoreline.plans import coding_jobs as J
+from scoreline.sources.batches import append_batch, create_batches, read_batches
 from scoreline.sources.lines import coding_lines
+from scoreline.sources.topics import read_topics, stream_topics
+from scoreline.streaming.router import run_router
 from scoreline.streaming.sources import stream_files
 
 
-def routed_stream(log: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
-    """``topic, line_id, received_at, value`` for every routed copy of every line."""
-    return route(coding_lines(log), topics).select("topic", "line_id", "received_at", "value")
+# -- ingest: markers, accepted lines and quarantine, appended per micro-batch ---------------
 
 
-def start_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint: str,
-                 topics: Mapping[str, str] = rules.CODING_TOPICS, available_now: bool = True,
+MARKERS = T.StructType([
+    T.StructField("marker", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("line_id", T.LongType()),
+])
+ACCEPTED = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("kind", T.StringType()),
+])
+QUARANTINE = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("analysis", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
+
+def _earliest(markers: DataFrame, name: str) -> Column:
+    return markers.filter(F.col("marker") == name).agg(F.min(arrival()).alias("m")).scalar()
+
+
+def batch_markers(lines: DataFrame) -> DataFrame:
+    """The earliest end marker (line exactly EOF) and topic marker (first token EOF) in ``lines``."""
+    eof = lines.filter(F.col("kind") == rules.END_MARKER)
+    return (eof.filter(F.col("value") == rules.END_MARKER).agg(F.min(arrival()).alias("m"))
+            .select(F.lit("end").alias("marker"), "m.*")
+            .unionByName(eof.agg(F.min(arrival()).alias("m")).select(F.lit("topic").alias("marker"), "m.*"))
+            .filter(F.col("line_id").isNotNull()))
+
+
+def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str, available_now: bool = True,
                  files_per_trigger: int | None = None) -> StreamingQuery:
-    """Streams the raw log into one folder per topic; restarts resume from ``checkpoint``."""
+    """Streams the log into ``markers``, ``accepted`` and ``quarantine`` tables under ``out_dir``.
+
+    Each micro-batch first logs its own markers, then keeps only lines before the
+    earliest marker known so far (its own included, so lines after a marker in
+    the same batch never pass), and appends them exactly once.
+    """
+    for name, schema in (("markers", MARKERS), ("accepted", ACCEPTED), ("quarantine", QUARANTINE)):
+        create_batches(spark, f"{out_dir}/{name}", schema)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind")
+        append_batch(batch_markers(lines), f"{out_dir}/markers", batch_id)
+        known = read_batches(session, f"{out_dir}/markers", MARKERS)
+        end, topic = _earliest(known, "end"), _earliest(known, "topic")
+        append_batch(before(lines, end).select(*ACCEPTED.fieldNames()), f"{out_dir}/accepted", batch_id)
+        quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
+        append_batch(quarantine.select(*QUARANTINE.fieldNames()), f"{out_dir}/quarantine", batch_id)
+
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
-    writer = (routed_stream(log, topics).writeStream.format("parquet").partitionBy("topic")
-              .option("path", topics_dir).option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted lines seen through the earliest marker: rows written before it arrived are hidden."""
+    end = _earliest(read_batches(spark, f"{out_dir}/markers", MARKERS), "end")
+    return before(read_batches(spark, f"{out_dir}/accepted", ACCEPTED), end)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines, each analysis seen through its own earliest marker."""
+    markers = read_batches(spark, f"{out_dir}/markers", MARKERS)
+    end, topic = _earliest(markers, "end"), _earliest(markers, "topic")
+    rows = read_batches(spark, f"{out_dir}/quarantine", QUARANTINE)
+    late_kind = F.col("analysis").isin("ratings", "upvotes")
+    keep = F.when(late_kind, topic.isNull() | (arrival() < topic)).otherwise(end.isNull() | (arrival() < end))
+    return rows.filter(keep).select("line_id", "analysis", "reason", "value")
+
+
+def _ingest(spark, data_dir, files_per_trigger=None):
+    from scoreline.session import work_dir
+    from scoreline.sources.tables import table_path
+    out = work_dir(spark, "ingest")
+    start_ingest(spark, table_path(data_dir, "coding_log"), out, f"{out}/checkpoint",
+                 files_per_trigger=files_per_trigger).awaitTermination()
+    return out
+
+
+def stream_cut_at_eof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted lines of the streamed log, cut at its first end marker."""
+    return read_accepted(spark, _ingest(spark, data_dir))
+
+
+def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine written while the log streams in."""
+    return read_quarantine(spark, _ingest(spark, data_dir))
+
+
+def stream_route_coding_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The router run as a stream over the whole log; returns the topics written."""
+    from scoreline.session import work_dir
+    from scoreline.sources.tables import table_path
+    out = work_dir(spark, "stream_router")
+    run_router(spark, table_path(data_dir, "coding_log"), f"{out}/topics", f"{out}/checkpoint")
+    return read_topics(spark, f"{out}/topics", rules.CODING_TOPICS.values())
+
+
+# -- consumers: running totals in the state store, upserted into a totals table ----------------
+
+def start_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column], table: str, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keeps ``measures`` per ``keys`` as streaming state; each micro-batch appends the changed
+    totals with its batch id, so the latest version of a key is its current total."""
+    totals = rows.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def run_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint: str,
-               topics: Mapping[str, str] = rules.CODING_TOPICS, files_per_trigger: int | None = None) -> None:
-    """Routes everything the log holds now, then stops; a rerun writes no line twice."""
-    start_router(spark, log_path, topics_dir, checkpoint, topics, True, files_per_trigger).awaitTermination()
+def current_totals(spark: SparkSession, table: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """The latest upserted total of every key (a repeated batch wrote identical rows)."""
+    latest = spark.read.parquet(table).groupBy(*keys).agg(
+        F.max_by(F.struct(*measures), "_batch").alias("_t"))
+    return latest.select(*keys, *[F.col(f"_t.{m}").alias(m) for m in measures])
+
+
+def net_of(totals: DataFrame, late: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Totals minus the contribution of lines at or after the marker (one grouping, no join)."""
+    both = totals.select(*keys, *measures).unionByName(late.select(*keys, *[(-F.col(m)).alias(m) for m in measures]))
+    return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def _problem_measures(rows: DataFrame) -> DataFrame:
+    problems = C.problems_of(rows)
+    return problems.select("language", "category", F.lit(1).cast("bigint").alias("n"),
+                           (F.col("status") == "Passed").cast("bigint").alias("passed"))
+
+
+def _competition_measures(rows: DataFrame) -> DataFrame:
+    return C.points_of(C.competitions_of(rows)).select("comp_id", "user_id", "points",
+                                                       F.lit(1).cast("bigint").alias("n"))
+
+
+def _user_measures(rows: DataFrame, topics: Mapping[str, str]) -> DataFrame:
+    subs = rows.filter(F.col("topic").isin(topics["problem"], topics["competition"]))
+    sols = rows.filter(F.col("topic") == topics["solution"])
+    deltas = C.deltas_of(C.rated_of(subs)).select(
+        "user_id", "delta", F.lit(1).cast("bigint").alias("n_delta"),
+        F.lit(None).cast("bigint").alias("upvotes"), F.lit(0).cast("bigint").alias("n_upvotes"))
+    votes = C.solutions_of(sols).select(
+        "user_id", F.lit(None).cast("double").alias("delta"), F.lit(0).cast("bigint").alias("n_delta"),
+        "upvotes", F.lit(1).cast("bigint").alias("n_upvotes"))
+    return deltas.unionByName(votes)
+
+
+def _consume(spark, log_path, out_dir, topics_wanted, measure, keys, sums, files_per_trigger=None):
+    """Routes the log, keeps ``sums`` per ``keys`` as streaming state over the wanted topics, and
+    returns the topic rows as written plus the current totals."""
+    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router",
+               files_per_trigger=files_per_trigger)
+    stream = J.topic_lines(stream_topics(spark, f"{out_dir}/topics", topics_wanted, files_per_trigger))
+    start_totals(measure(stream), keys, {m: F.sum(m) for m in sums}, f"{out_dir}/totals",
+                 f"{out_dir}/checkpoints/totals").awaitTermination()
+    rows = J.topic_lines(read_topics(spark, f"{out_dir}/topics", topics_wanted))
+    return rows, current_totals(spark, f"{out_dir}/totals", keys, sums)
+
+
+def _final_dir(out_dir: str, name: str) -> str:
+    return f"{out_dir}/final/{name}/{uuid.uuid4().hex}"
+
+
+def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """First consumer as a stream; writes and returns the report once the log is consumed."""
+    topic = rules.CODING_TOPICS["problem"]
+    keys, sums = ["language", "category"], ["n", "passed"]
+    rows, totals = _consume(spark, log_path, out_dir, [topic], _problem_measures, keys, sums, files_per_trigger)
+    marker = C.end_marker(rows)
+    net = net_of(totals, _problem_measures(at_or_after(rows, marker)), keys, sums).filter(F.col("n") > 0)
+    langs = net.groupBy("language").agg(F.sum("n").alias("submissions"))
+    rates = net.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
+    best_langs = best_with_ties(langs, F.col("submissions"))
+    hardest = best_with_ties(rates.withColumn("_exact", C.exact_ratio(F.col("passed"), F.col("total"))),
+                             F.col("_exact"), largest=False)
+    tagged = best_langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
+        hardest.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
+    report = tagged.agg(J.sorted_names(tagged, "lang").alias("most_used_language"),
+                        J.sorted_names(tagged, "cat").alias("most_difficult_category")).withColumn(
+        "is_final", marker.isNotNull())
+    return J.write_json_report(report, _final_dir(out_dir, "problem_report"), J.PROBLEM_REPORT)
+
+
+def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Second consumer as a stream; writes the final leaderboard table and report, returns the table."""
+    topic = rules.CODING_TOPICS["competition"]
+    keys, sums = ["comp_id", "user_id"], ["points", "n"]
+    rows, totals = _consume(spark, log_path, out_dir, [topic], _competition_measures, keys, sums, files_per_trigger)
+    marker = C.end_marker(rows)
+    board = net_of(totals, _competition_measures(at_or_after(rows, marker)), keys, sums)
+    final_dir = _final_dir(out_dir, "leaderboard")
+    board.filter(F.col("n") > 0).select("comp_id", "user_id", "points").write.parquet(f"{final_dir}/table")
+    final = spark.read.parquet(f"{final_dir}/table")
+    report, _ = J.leaderboard_report_of(final, marker.isNotNull())
+    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(f"{final_dir}/report")
+    return final
+
+
+def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int = rules.START_RATING,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Third consumer as a stream over the three topics; writes the user table and report, returns the table."""
+    topics = rules.CODING_TOPICS
+    sums = ["delta", "n_delta", "upvotes", "n_upvotes"]
+    rows, totals = _consume(spark, log_path, out_dir, list(topics.values()), lambda r: _user_measures(r, topics),
+                            ["user_id"], sums, files_per_trigger)
+    firsts = rows.filter(F.col("kind") == rules.END_MARKER).groupBy("topic").agg(F.min(arrival()).alias("_m"))
+    late = rows.join(F.broadcast(firsts), "topic").filter(arrival() >= F.col("_m"))
+    net = net_of(totals, _user_measures(late, topics), ["user_id"], sums)
+    stats = net.filter((F.col("n_delta") > 0) | (F.col("n_upvotes") > 0)).select(
+        "user_id",
+        F.when(F.col("n_delta") > 0, final_rating(F.lit(float(start)) + F.col("delta"))).alias("rating"),
+        F.when(F.col("n_upvotes") > 0, F.col("upvotes")).alias("upvotes"))
+    final_dir = _final_dir(out_dir, "users")
+    stats.write.parquet(f"{final_dir}/table")
+    final = spark.read.parquet(f"{final_dir}/table")
+    is_final = firsts.agg(F.count("*").alias("n")).scalar() == len(topics)
+    report = J.user_report_of(final.filter(F.col("rating").isNotNull()).select("user_id", "rating"),
+                              final.filter(F.col("upvotes").isNotNull()).select("user_id", "upvotes"), is_final)
+    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(f"{final_dir}/report")
+    return final
+
+
+def _job(spark, data_dir, name):
+    from scoreline.session import work_dir
+    from scoreline.sources.tables import table_path
+    return table_path(data_dir, "coding_log"), work_dir(spark, name)
+
+
+def stream_problem_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming first consumer over the whole log: its final report."""
+    return run_problem_stats(spark, *_job(spark, data_dir, "stream_problem_stats"))
+
+
+def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming second consumer over the whole log: its final leaderboard table."""
+    return run_leaderboard(spark, *_job(spark, data_dir, "stream_leaderboard"))
+
+
+def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming third consumer over the whole log: its final per-user table."""
+    return run_user_stats(spark, *_job(spark, data_dir, "stream_user_stats"))
