@@ -23,6 +23,7 @@ from scoreline.functions.text import tokens
 from scoreline.operators.markers import arrival, before
 from scoreline.operators.ranking import best_with_ties
 from scoreline.plans import coding as C
+from scoreline.sources.lines import split_once
 from scoreline.sources.tables import table_path
 from scoreline.sources.topics import read_topics
 from scoreline.streaming.router import run_router
@@ -46,7 +47,7 @@ REJECTED = "line_id bigint, analysis string, reason string, value string"
 
 def topic_lines(rows: DataFrame) -> DataFrame:
     """Topic rows with their tokens and kind, as the consumers see them."""
-    return rows.withColumn("tokens", tokens(F.col("value"))).withColumn("kind", F.get(F.col("tokens"), 0))
+    return split_once(rows, "tokens", tokens(F.col("value"))).withColumn("kind", F.get(F.col("tokens"), 0))
 
 
 def _rejected(cut: DataFrame, kinds, analysis: str, reason: Column) -> DataFrame:

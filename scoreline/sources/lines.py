@@ -18,15 +18,26 @@ def scan_lines(log: DataFrame) -> DataFrame:
             .filter(F.col("value") != ""))
 
 
+def split_once(rows: DataFrame, name: str, expr) -> DataFrame:
+    """Adds column ``name`` = ``expr``, evaluated once per row.
+
+    The column comes out of a one-element ``explode``.  Filters that use it then
+    stay above the generator and read the stored array, instead of being pushed
+    below it with the split inlined into every reference, which would repeat
+    the regular expressions once per reference.
+    """
+    return rows.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def coding_lines(log: DataFrame) -> DataFrame:
     """Scanned coding lines with their tokens and kind."""
-    return (scan_lines(log).withColumn("tokens", tokens(F.col("value")))
+    return (split_once(scan_lines(log), "tokens", tokens(F.col("value")))
             .withColumn("kind", F.get(F.col("tokens"), 0)))
 
 
 def social_lines(log: DataFrame) -> DataFrame:
     """Scanned social lines split into at most five parts, with their kind."""
-    return (scan_lines(log).withColumn("parts", head_parts(F.col("value"), 5))
+    return (split_once(scan_lines(log), "parts", head_parts(F.col("value"), 5))
             .withColumn("kind", F.get(F.col("parts"), 0)))
 
 
