@@ -11,7 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITESPACE = r"[\t\n\x0B\f\r\p{Zs}]"
-_OUTER_WHITESPACE = rf"^{WHITESPACE}+|{WHITESPACE}+$"
+# The same characters spelled out for trim: tab, LF, VT, FF, CR, then the Unicode
+# space separators U+0020, U+00A0, U+1680, U+2000..U+200A, U+202F, U+205F, U+3000.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r"
+                    "\u0020\u00a0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u202f\u205f\u3000")
 
 # Optional sign and ASCII digits only: no point, underscore, exponent or letters.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
@@ -24,7 +29,7 @@ _MAX_DOUBLE = 1.7976931348623157e308
 
 def trimmed(col: Column) -> Column:
     """The text without leading and trailing whitespace; inner text is unchanged."""
-    return F.regexp_replace(col, _OUTER_WHITESPACE, "")
+    return F.trim(col, F.lit(WHITESPACE_CHARS))
 
 
 def tokens(trimmed_col: Column) -> Column:

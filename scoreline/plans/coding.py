@@ -33,7 +33,7 @@ from scoreline.operators.markers import at_or_after, before, first_position, wit
 from scoreline.operators.ranking import best_with_ties, position
 from scoreline.operators.routing import route
 from scoreline.sources.lines import coding_lines
-from scoreline.sources.tables import read_table
+from scoreline.sources.tables import read_table, spread
 
 PROBLEM_FIELDS = ["user_id", "problem_id", "category", "difficulty", "submission_id", "status", "language",
                   "runtime"]
@@ -54,12 +54,14 @@ def _n() -> Column:
 
 def end_marker(lines: DataFrame) -> Column:
     """Position of the first line exactly ``EOF``."""
-    return first_position(lines, F.col("value") == rules.END_MARKER)
+    return first_position(lines.filter(F.col("value").startswith(rules.END_MARKER)),
+                          F.col("value") == rules.END_MARKER)
 
 
 def topic_marker(lines: DataFrame) -> Column:
     """Position of the first line whose first token is ``EOF``."""
-    return first_position(lines, F.col("kind") == rules.END_MARKER)
+    return first_position(lines.filter(F.col("value").startswith(rules.END_MARKER)),
+                          F.col("kind") == rules.END_MARKER)
 
 
 # -- validity rules (null reason = accepted) ------------------------------------
@@ -93,7 +95,14 @@ def upvotes_reason() -> Column:
 # -- scans and cuts -------------------------------------------------------------
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coding_lines(read_table(spark, data_dir, "coding_log"))
+    return coding_lines(spread(read_table(spark, data_dir, "coding_log")))
+
+
+def marker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The only lines that can be markers: a trimmed line starting with EOF contains EOF,
+    and that test on the raw text is cheap and reaches the parquet reader."""
+    log = read_table(spark, data_dir, "coding_log")
+    return coding_lines(log.filter(F.col("line").contains(rules.END_MARKER)))
 
 
 def scan_coding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,21 +130,21 @@ def broadcast_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.filter(~F.col("kind").isin(*rules.CODING_KINDS)).select("line_id", "received_at", "value", "kind")
 
 
-def cut_lines(lines: DataFrame) -> DataFrame:
-    marker = end_marker(lines)
+def cut_lines(lines: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    marker = end_marker(lines if candidates is None else candidates)
     return with_marker(before(lines, marker), marker)
 
 
 def cut_at_eof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines strictly before the first ``EOF`` line, with that marker's id and time."""
-    return cut_lines(log_lines(spark, data_dir)).select(
+    return cut_lines(log_lines(spark, data_dir), marker_lines(spark, data_dir)).select(
         "line_id", "received_at", "value", "kind", "marker_line_id", "marker_at")
 
 
 def late_events_after_eof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the marker cuts off (the marker and its copies included), per kind."""
     lines = log_lines(spark, data_dir)
-    late = at_or_after(lines, end_marker(lines))
+    late = at_or_after(lines, end_marker(marker_lines(spark, data_dir)))
     return late.groupBy("kind").agg(F.count("*").alias("lines"), F.min("received_at").alias("first_at"),
                                     F.max("received_at").alias("last_at"))
 
@@ -156,8 +165,7 @@ def topic_markers(routed: DataFrame, topics: Mapping[str, str] = rules.CODING_TO
 
 def eof_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every routed topic has reached its own end marker."""
-    lines = log_lines(spark, data_dir)
-    return topic_markers(route_lines(lines.filter(F.col("kind") == rules.END_MARKER)))
+    return topic_markers(route_lines(marker_lines(spark, data_dir).filter(F.col("kind") == rules.END_MARKER)))
 
 
 # -- typed submissions ----------------------------------------------------------
@@ -191,13 +199,11 @@ def rated_of(cut: DataFrame, *extra: str) -> DataFrame:
 
 
 def _end_cut(spark, data_dir):
-    lines = log_lines(spark, data_dir)
-    return before(lines, end_marker(lines))
+    return before(log_lines(spark, data_dir), end_marker(marker_lines(spark, data_dir)))
 
 
 def _topic_cut(spark, data_dir):
-    lines = log_lines(spark, data_dir)
-    return before(lines, topic_marker(lines))
+    return before(log_lines(spark, data_dir), topic_marker(marker_lines(spark, data_dir)))
 
 
 def parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,14 +260,19 @@ def rejected_of(lines: DataFrame) -> DataFrame:
     return classify(lines).filter(F.col("reason").isNotNull()).drop("received_at")
 
 
+def _classified(spark, data_dir):
+    candidates = marker_lines(spark, data_dir)
+    return classify(log_lines(spark, data_dir), end_marker(candidates), topic_marker(candidates))
+
+
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines an analysis cannot use, with the analysis and the reason."""
-    return rejected_of(log_lines(spark, data_dir))
+    return _classified(spark, data_dir).filter(F.col("reason").isNotNull()).drop("received_at")
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted lines per analysis and rejected lines per (analysis, reason)."""
-    counts = summary_counts(classify(log_lines(spark, data_dir)))
+    counts = summary_counts(_classified(spark, data_dir))
     return summary_of(spark, counts)
 
 

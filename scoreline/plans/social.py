@@ -23,14 +23,15 @@ from scoreline import rules
 from scoreline.functions.text import without_outer_chars
 from scoreline.operators.markers import at_or_after, before, first_position
 from scoreline.sources.lines import social_lines
-from scoreline.sources.tables import read_table
+from scoreline.sources.tables import read_table, spread
 
 PAYLOAD = T.ArrayType(T.StringType())
 
 
 def feed_marker(lines: DataFrame) -> Column:
     """Position of the first line whose first part is ``EOF``."""
-    return first_position(lines, F.col("kind") == rules.END_MARKER)
+    return first_position(lines.filter(F.col("value").startswith(rules.END_MARKER)),
+                          F.col("kind") == rules.END_MARKER)
 
 
 def feed_of(log: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def message_of(payload: Column, is_stop: Column) -> Column:
 
 
 def _log(spark, data_dir):
-    return read_table(spark, data_dir, "social_log")
+    return spread(read_table(spark, data_dir, "social_log"))
 
 
 def scan_social_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from scoreline.functions.text import head_parts, tokens, trimmed
 
 def scan_lines(log: DataFrame) -> DataFrame:
     """``line_id, received_at, value`` for every row whose trimmed line is not empty."""
-    return (log.select("line_id", "received_at", trimmed(F.col("line")).alias("value"))
-            .filter(F.col("value") != ""))
+    rows = split_once(log.select("line_id", "received_at", "line"), "value", trimmed(F.col("line")))
+    return rows.filter(F.col("value") != "").drop("line")
 
 
 def split_once(rows: DataFrame, name: str, expr) -> DataFrame:
