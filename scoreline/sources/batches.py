@@ -1,15 +1,16 @@
-"""Exactly-once appends from ``foreachBatch``.
+"""Exactly-once appends from ``foreachBatch`` to a group of tables.
 
-A micro-batch can run again after a failure.  Each run appends its rows tagged
-with the batch id and a fresh attempt id, then records ``(batch, attempt)`` in a
-small commit table.  Readers keep, for every batch, the rows of one committed
-attempt, so rows of a failed or repeated run are never read twice and nothing
-has to be deleted.  The commit table holds one row per micro-batch.
+A micro-batch can run again after a failure.  Each run appends its rows to every
+table of the group, tagged with the batch id and a fresh attempt id, and then
+records ``(batch, attempt)`` in the group's commit table, one row per batch.
+Readers keep, for every batch, the rows of one committed attempt, so rows of a
+failed or repeated run are never read twice and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +23,25 @@ def _with_tags(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + list(_COMMITS.fields))
 
 
-def create_batches(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Creates the row and commit folders of an empty table (appending nothing is harmless)."""
-    spark.createDataFrame([], _with_tags(schema)).write.mode("append").parquet(f"{table}/rows")
-    spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{table}/commits")
+def create_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
+    """Creates the folders of empty tables and their commit table (appending nothing is harmless)."""
+    for name, schema in tables.items():
+        spark.createDataFrame([], _with_tags(schema)).write.mode("append").parquet(f"{root}/{name}")
+    spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Appends one micro-batch's rows, then commits them."""
+def append_batch(spark: SparkSession, root: str, batch_id: int, frames: Mapping[str, DataFrame]) -> None:
+    """Appends one micro-batch's rows to each named table, then commits them together."""
     attempt = uuid.uuid4().hex
-    (rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
-     .write.mode("append").parquet(f"{table}/rows"))
-    spark = rows.sparkSession
-    spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{table}/commits")
+    for name, rows in frames.items():
+        (rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
+         .write.mode("append").parquet(f"{root}/{name}"))
+    spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of every micro-batch, once each."""
-    rows = spark.read.schema(_with_tags(schema)).parquet(f"{table}/rows")
-    commits = spark.read.schema(_COMMITS).parquet(f"{table}/commits").groupBy("_batch").agg(
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of one table, every micro-batch once."""
+    rows = spark.read.schema(_with_tags(schema)).parquet(f"{root}/{name}")
+    commits = spark.read.schema(_COMMITS).parquet(f"{root}/_commits").groupBy("_batch").agg(
         F.min("_attempt").alias("_attempt"))
     return rows.join(commits, ["_batch", "_attempt"], "left_semi").select(*schema.fieldNames())

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from scoreline import rules, schemas
 from scoreline.functions.scoring import final_rating
@@ -32,8 +33,9 @@ from scoreline.operators.markers import arrival, at_or_after, before
 from scoreline.operators.ranking import best_with_ties
 from scoreline.plans import coding as C
 from scoreline.plans import coding_jobs as J
-from scoreline.sources.batches import append_batch, create_batches, read_batches
+from scoreline.sources.batches import append_batch, create_tables, read_batches
 from scoreline.sources.lines import coding_lines
+from scoreline.sources.tables import spread
 from scoreline.sources.topics import read_topics, stream_topics
 from scoreline.streaming.router import run_router
 from scoreline.streaming.sources import stream_files
@@ -83,18 +85,25 @@ def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: s
     earliest marker known so far (its own included, so lines after a marker in
     the same batch never pass), and appends them exactly once.
     """
-    for name, schema in (("markers", MARKERS), ("accepted", ACCEPTED), ("quarantine", QUARANTINE)):
-        create_batches(spark, f"{out_dir}/{name}", schema)
+    create_tables(spark, out_dir, {"markers": MARKERS, "accepted": ACCEPTED, "quarantine": QUARANTINE})
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind")
-        append_batch(batch_markers(lines), f"{out_dir}/markers", batch_id)
-        known = read_batches(session, f"{out_dir}/markers", MARKERS)
-        end, topic = _earliest(known, "end"), _earliest(known, "topic")
-        append_batch(before(lines, end).select(*ACCEPTED.fieldNames()), f"{out_dir}/accepted", batch_id)
-        quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
-        append_batch(quarantine.select(*QUARANTINE.fieldNames()), f"{out_dir}/quarantine", batch_id)
+        # The parsed batch feeds three writes; keep it for the duration of this batch.
+        lines = coding_lines(spread(batch)).select("line_id", "received_at", "value", "tokens", "kind")
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            own = batch_markers(lines)
+            known = read_batches(session, out_dir, "markers", MARKERS).unionByName(own)
+            end, topic = _earliest(known, "end"), _earliest(known, "topic")
+            quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
+            append_batch(session, out_dir, batch_id, {
+                "markers": own,
+                "accepted": before(lines, end).select(*ACCEPTED.fieldNames()),
+                "quarantine": quarantine.select(*QUARANTINE.fieldNames()),
+            })
+        finally:
+            lines.unpersist()
 
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -104,15 +113,15 @@ def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: s
 
 def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
     """Accepted lines seen through the earliest marker: rows written before it arrived are hidden."""
-    end = _earliest(read_batches(spark, f"{out_dir}/markers", MARKERS), "end")
-    return before(read_batches(spark, f"{out_dir}/accepted", ACCEPTED), end)
+    end = _earliest(read_batches(spark, out_dir, "markers", MARKERS), "end")
+    return before(read_batches(spark, out_dir, "accepted", ACCEPTED), end)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined lines, each analysis seen through its own earliest marker."""
-    markers = read_batches(spark, f"{out_dir}/markers", MARKERS)
+    markers = read_batches(spark, out_dir, "markers", MARKERS)
     end, topic = _earliest(markers, "end"), _earliest(markers, "topic")
-    rows = read_batches(spark, f"{out_dir}/quarantine", QUARANTINE)
+    rows = read_batches(spark, out_dir, "quarantine", QUARANTINE)
     late_kind = F.col("analysis").isin("ratings", "upvotes")
     keep = F.when(late_kind, topic.isNull() | (arrival() < topic)).otherwise(end.isNull() | (arrival() < end))
     return rows.filter(keep).select("line_id", "analysis", "reason", "value")

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
 from scoreline import rules, schemas
 from scoreline.operators.markers import arrival, before
 from scoreline.plans import social as S
-from scoreline.sources.batches import append_batch, create_batches, read_batches
+from scoreline.sources.batches import append_batch, create_tables, read_batches
 from scoreline.sources.lines import social_lines
+from scoreline.sources.tables import spread
 from scoreline.streaming.sources import stream_files
 
 MARKERS = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("line_id", T.LongType())])
@@ -40,17 +42,21 @@ def start_social_fanout(spark: SparkSession, log_path: str, out_dir: str, checkp
                         topics: Mapping[str, str] = rules.SOCIAL_TOPICS, available_now: bool = True,
                         files_per_trigger: int | None = None) -> StreamingQuery:
     """Streams the feed into a ``messages`` table and a ``markers`` log under ``out_dir``."""
-    create_batches(spark, f"{out_dir}/markers", MARKERS)
-    create_batches(spark, f"{out_dir}/messages", MESSAGES)
+    create_tables(spark, out_dir, {"markers": MARKERS, "messages": MESSAGES})
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        lines = social_lines(batch)
-        own = lines.filter(F.col("kind") == rules.END_MARKER).agg(F.min(arrival()).alias("m")).select("m.*")
-        append_batch(own.filter(F.col("line_id").isNotNull()), f"{out_dir}/markers", batch_id)
-        marker = _earliest(read_batches(batch.sparkSession, f"{out_dir}/markers", MARKERS))
-        messages = S.messages_before(lines, marker, topics).select(
-            "topic", "line_id", "received_at", S.message_of(F.col("payload"), F.col("is_stop")).alias("message"))
-        append_batch(messages, f"{out_dir}/messages", batch_id)
+        # The parsed batch feeds two writes; keep it for the duration of this batch.
+        lines = social_lines(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            session = batch.sparkSession
+            own = (lines.filter(F.col("kind") == rules.END_MARKER).agg(F.min(arrival()).alias("m")).select("m.*")
+                   .filter(F.col("line_id").isNotNull()))
+            marker = _earliest(read_batches(session, out_dir, "markers", MARKERS).unionByName(own))
+            messages = S.messages_before(lines, marker, topics).select(
+                "topic", "line_id", "received_at", S.message_of(F.col("payload"), F.col("is_stop")).alias("message"))
+            append_batch(session, out_dir, batch_id, {"markers": own, "messages": messages})
+        finally:
+            lines.unpersist()
 
     feed = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -61,8 +67,8 @@ def start_social_fanout(spark: SparkSession, log_path: str, out_dir: str, checkp
 def read_social_fanout(spark: SparkSession, out_dir: str,
                        topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
     """Messages through the earliest marker, plus each topic's stop message: ``topic, line_id, payload, is_stop``."""
-    marker = _earliest(read_batches(spark, f"{out_dir}/markers", MARKERS))
-    messages = before(read_batches(spark, f"{out_dir}/messages", MESSAGES), marker).select(
+    marker = _earliest(read_batches(spark, out_dir, "markers", MARKERS))
+    messages = before(read_batches(spark, out_dir, "messages", MESSAGES), marker).select(
         "topic", "line_id", F.from_json("message", S.PAYLOAD).alias("payload"), F.lit(False).alias("is_stop"))
     stops = S.stops_at(spark, marker, topics).select("topic", "line_id", "payload", "is_stop")
     return messages.unionByName(stops)
