@@ -437,3 +437,11 @@ def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and total upvotes per user, from one pass over the cut log."""
     cut = _topic_cut(spark, data_dir)
     return user_stats_of(deltas_of(rated_of(cut)), solutions_of(cut))
+
+
+def language_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed count, total and pass ratio per programming language before the end marker."""
+    problems = parse_problems(spark, data_dir)
+    rates = problems.groupBy("language").agg(F.count_if(F.col("status") == "Passed").alias("passed"),
+                                             F.count("*").alias("total"))
+    return rates.withColumn("pass_ratio", F.col("passed").cast("double") / F.col("total").cast("double"))

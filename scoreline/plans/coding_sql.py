@@ -194,3 +194,6 @@ CODING_PLATFORM_REPORTS = _with(_PROBLEMS, _LANGS, _RATES, _COMPETITIONS, _POINT
                                 _RATINGS, _SOLUTIONS, _UPVOTES) + f"""SELECT {_LANG_LIST} AS most_used_language,
   {_CAT_LIST} AS most_difficult_category, {_BOARD_MAP} AS leaderboard, {_BEST_LIST} AS best_contributor,
   {_RATING_MAP} AS user_elo_rating, (SELECT count(*) FROM m_end) > 0 AND (SELECT count(*) FROM m_top) > 0 AS is_final"""
+LANGUAGE_PASS_RATES = _with(_PROBLEMS) + """SELECT language, count(*) FILTER (WHERE status = 'Passed') AS passed,
+  count(*) AS total, CAST(count(*) FILTER (WHERE status = 'Passed') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS pass_ratio
+FROM problems GROUP BY language"""

@@ -250,3 +250,19 @@ def medal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from scoreline.sources.tables import table_path
     return run_medal_job(spark, table_path(data_dir, "athletes"), table_path(data_dir, "medals"),
                          table_path(data_dir, "coaches"), f"{work_dir(spark, 'medal_report')}/report")
+
+
+def coach_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coaches whose medals count under more than one athlete country.
+
+    The coach ranking groups by the athlete's country, so such a coach appears in
+    several country rankings; this lists those countries and the coach's points.
+    Null countries are not counted as a country.
+    """
+    rows = join_coaches(spark, data_dir)
+    spread_rows = rows.groupBy("coach_id", "coach_name").agg(
+        F.array_sort(F.collect_set("country")).alias("countries"),
+        F.sum("points").cast("bigint").alias("total_points"))
+    return (spread_rows.withColumn("n_countries", F.size("countries"))
+            .filter(F.col("n_countries") > 1)
+            .select("coach_id", "coach_name", "countries", "n_countries", "total_points"))

@@ -108,3 +108,7 @@ MEDAL_REPORT = (f"WITH {_ENTRIES}, {_MEDALS}, {_COACHES}, {_MATCHED}, {_PAIRS},
                                    ORDER BY list_position(['CHINA', 'INDIA', 'USA'], country), rank)
                                    FROM coach_ranks WHERE country IN ('CHINA', 'INDIA', 'USA') AND rank <= 5
                                    AND coach_name IS NOT NULL), '') || '"])' AS report""")
+COACH_COUNTRY_SPREAD = (f"WITH {_ENTRIES}, {_MEDALS}, {_COACHES}, {_MATCHED}, {_PAIRS}, {_WITH_COACHES} "
+                        """SELECT coach_id, coach_name, list_sort(list_distinct(list(country))) AS countries,
+  CAST(count(DISTINCT country) AS INTEGER) AS n_countries, CAST(sum(points) AS BIGINT) AS total_points
+FROM with_coaches GROUP BY coach_id, coach_name HAVING count(DISTINCT country) > 1""")

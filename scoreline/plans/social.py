@@ -163,3 +163,13 @@ def social_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     from scoreline.sources.tables import table_path
     written = run_social_fanout(spark, table_path(data_dir, "social_log"), f"{work_dir(spark, 'social_fanout')}/topics")
     return read_fanout(written)
+
+
+def social_owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events received per owner and kind up to the feed's end marker.
+
+    One owner can receive a large share of all events; the counts are combined
+    map-side, so that owner never lands whole in one task.
+    """
+    events = events_of(feed_of(_log(spark, data_dir)))
+    return events.groupBy("owner", "kind").agg(F.count("*").alias("events"))

@@ -42,3 +42,4 @@ UNION ALL SELECT 'likes', line_id, parts[3:], false FROM feed WHERE kind = 'like
 UNION ALL SELECT 'all', line_id, CASE WHEN kind = 'comment' THEN list_append(parts[1:4], rest) ELSE parts END, false
 FROM events
 UNION ALL SELECT t, m_id, NULL, true FROM marker, (SELECT unnest(['comments', 'likes', 'all']) AS t)"""
+SOCIAL_OWNER_ACTIVITY = f"WITH {_SCAN} SELECT owner, kind, count(*) AS events FROM events GROUP BY owner, kind"

@@ -26,6 +26,7 @@ QUERIES = {
     "top_athlete_per_sport": medals_sql.TOP_ATHLETE_PER_SPORT,
     "top_coaches_per_country": medals_sql.TOP_COACHES_PER_COUNTRY,
     "medal_report": medals_sql.MEDAL_REPORT,
+    "coach_country_spread": medals_sql.COACH_COUNTRY_SPREAD,
 }
 
 
