@@ -1,6 +1,6 @@
 """Scoring formulas as native column expressions.
 
-Floating-point steps keep the grouping of the original formulas, because the
+Floating-point steps keep the grouping of the scoring formulas, because the
 results are truncated and truncation exposes the last bit.
 """
 

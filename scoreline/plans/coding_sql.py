@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the coding-platform queries, used to test them.
+"""Independent SQL (DuckDB dialect) for the coding-platform queries, used to test them.
 
 Each constant reads the raw table ``coding_log`` and states what the query of the
 same name returns, written independently of the Spark code: markers are found

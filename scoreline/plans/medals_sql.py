@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the medal queries, used to test them.
+"""Independent SQL (DuckDB dialect) for the medal queries, used to test them.
 
 Each constant reads the raw tables ``athletes``, ``medals`` and ``coaches`` and
 states what the query of the same name returns.  ``ß`` is spelled out before

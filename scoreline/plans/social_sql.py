@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the social fan-out queries, used to test them."""
+"""Independent SQL (DuckDB dialect) for the social fan-out queries, used to test them."""
 
 _WS = r"[\t\n\x0B\f\r\p{Zs}]"
 

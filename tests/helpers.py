@@ -1,4 +1,4 @@
-"""Test helpers: hand-built tables and comparison with reference SQL in DuckDB."""
+"""Test helpers: hand-built tables and comparison with independent SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Coding-platform queries against reference SQL on the shipped tables."""
+"""Coding-platform queries against independent SQL on the shipped tables."""
 
 from __future__ import annotations
 
@@ -19,6 +19,6 @@ QUERIES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_independent_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_as_sql(getattr(coding, name)(spark, data_dir), data_dir, getattr(coding_sql, name.upper()))

@@ -1,4 +1,4 @@
-"""Router and consumer jobs end to end: reference SQL, a hand-worked log and edge cases."""
+"""Router and consumer jobs end to end: independent SQL, a hand-worked log and edge cases."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_independent_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_as_sql(JOBS[name](spark, data_dir), data_dir, getattr(coding_sql, name.upper()))
 

@@ -1,4 +1,4 @@
-"""Medal job: reference SQL on the shipped tables, and a hand-worked case."""
+"""Medal job: independent SQL on the shipped tables, and a hand-worked case."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_independent_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_as_sql(getattr(medals, name)(spark, data_dir), data_dir, QUERIES[name])
 

@@ -1,4 +1,4 @@
-"""Social fan-out against reference SQL, and the hand-worked routing case."""
+"""Social fan-out against independent SQL, and the hand-worked routing case."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ QUERIES = ["scan_social_lines", "parse_social_events", "comment_payloads", "like
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_independent_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     assert_same_as_sql(getattr(social, name)(spark, data_dir), data_dir, getattr(social_sql, name.upper()))
 
