@@ -17,14 +17,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
-from scoreline import rules
+from scoreline import rules, schemas
 from scoreline.functions.text import tokens
 from scoreline.operators.markers import arrival, before
 from scoreline.operators.ranking import best_with_ties
 from scoreline.plans import coding as C
-from scoreline.sources.lines import split_once
-from scoreline.sources.tables import table_path
+from scoreline.sources.lines import coding_lines, split_once
+from scoreline.sources.tables import spread, table_path
 from scoreline.sources.topics import read_topics
 from scoreline.streaming.router import run_router
 
@@ -232,3 +233,33 @@ def user_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def coding_platform_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router and all three consumers in one run, as one row."""
     return run_coding_platform(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "coding_platform"))
+
+
+def run_quarantine(spark: SparkSession, log_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Classifies every line once and writes ``rejected/`` (the quarantine, partitioned by
+    analysis) and ``summary/`` beside it; returns both tables read back."""
+    log = spark.read.schema(schemas.EVENT_LOG).parquet(log_path)
+    candidates = coding_lines(log.filter(F.col("line").contains(rules.END_MARKER)))
+    classified = C.classify(coding_lines(spread(log)), C.end_marker(candidates), C.topic_marker(candidates))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (classified.filter(F.col("reason").isNotNull()).select("line_id", "analysis", "reason", "value")
+         .write.partitionBy("analysis").parquet(f"{out_dir}/rejected"))
+        C.summary_of(spark, C.summary_counts(classified)).coalesce(1).write.parquet(f"{out_dir}/summary")
+    finally:
+        classified.unpersist()
+    rejected = spark.read.schema(REJECTED).parquet(f"{out_dir}/rejected").select(
+        "line_id", "analysis", "reason", "value")
+    return rejected, spark.read.parquet(f"{out_dir}/summary")
+
+
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine job over ``data_dir``: writes the rejected lines as a table, returns it."""
+    rejected, _ = run_quarantine(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "quarantine"))
+    return rejected
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine job over ``data_dir``: writes the summary beside the table, returns it."""
+    _, summary = run_quarantine(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "quarantine"))
+    return summary

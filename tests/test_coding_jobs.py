@@ -15,6 +15,8 @@ JOBS = {
     "leaderboard_report": coding_jobs.leaderboard_report,
     "user_report": coding_jobs.user_report,
     "coding_platform_reports": coding_jobs.coding_platform_reports,
+    "rejected_events": coding_jobs.quarantine,
+    "rejection_summary": coding_jobs.quarantine_summary,
 }
 
 
