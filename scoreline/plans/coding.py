@@ -32,7 +32,7 @@ from scoreline.functions.text import WHITESPACE, plain_double, plain_long
 from scoreline.operators.markers import at_or_after, before, first_position, with_marker
 from scoreline.operators.ranking import best_with_ties, position
 from scoreline.operators.routing import route
-from scoreline.sources.lines import coding_lines
+from scoreline.sources.lines import coding_lines, kinds_only
 from scoreline.sources.tables import read_table, spread
 
 PROBLEM_FIELDS = ["user_id", "problem_id", "category", "difficulty", "submission_id", "status", "language",
@@ -121,7 +121,7 @@ def route_lines(lines: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPIC
 
 def route_coding_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line once on the topic of its kind, or on all three topics for any other kind."""
-    return route_lines(log_lines(spark, data_dir))
+    return route_lines(kinds_only(spread(read_table(spark, data_dir, "coding_log"))))
 
 
 def broadcast_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,13 @@ def coding_lines(log: DataFrame) -> DataFrame:
             .withColumn("kind", F.get(F.col("tokens"), 0)))
 
 
+def kinds_only(log: DataFrame) -> DataFrame:
+    """Scanned lines with just their kind: the router needs nothing else, so the line is
+    split once into at most two parts instead of into every token."""
+    return (split_once(scan_lines(log), "_head", head_parts(F.col("value"), 2))
+            .withColumn("kind", F.get(F.col("_head"), 0)).drop("_head"))
+
+
 def social_lines(log: DataFrame) -> DataFrame:
     """Scanned social lines split into at most five parts, with their kind."""
     return (split_once(scan_lines(log), "parts", head_parts(F.col("value"), 5))

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreline import rules, schemas
 from scoreline.operators.routing import route
-from scoreline.sources.lines import coding_lines
+from scoreline.sources.lines import kinds_only
 from scoreline.streaming.sources import stream_files
 
 
 def routed_stream(log: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
     """``topic, line_id, received_at, value`` for every routed copy of every line."""
-    return route(coding_lines(log), topics).select("topic", "line_id", "received_at", "value")
+    return route(kinds_only(log), topics).select("topic", "line_id", "received_at", "value")
 
 
 def start_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint: str,
