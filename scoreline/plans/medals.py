@@ -14,7 +14,7 @@ adaptive execution splits the hot coach's partition when a sort-merge join skews
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,3 +266,34 @@ def coach_country_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spread_rows.withColumn("n_countries", F.size("countries"))
             .filter(F.col("n_countries") > 1)
             .select("coach_id", "coach_name", "countries", "n_countries", "total_points"))
+
+
+# -- yearly inputs ----------------------------------------------------------------
+
+def tag_year(entries: DataFrame, year: int) -> DataFrame:
+    """One Games' entry list with its year added as a column."""
+    return entries.withColumn("year", F.lit(year).cast("int"))
+
+
+def union_years(yearly: Mapping[int, DataFrame]) -> DataFrame:
+    """The entry lists of several Games as one table (columns matched by name)."""
+    frames = [tag_year(df, year) for year, df in sorted(yearly.items())]
+    combined = frames[0]
+    for df in frames[1:]:
+        combined = combined.unionByName(df)
+    return combined
+
+
+def run_medal_job_from_csv(spark: SparkSession, athlete_csvs: Mapping[int, str], coaches_csv: str,
+                           medals_csv: str, output_path: str,
+                           countries: Sequence[str] = rules.REPORT_COUNTRIES,
+                           k: int = rules.TOP_COACHES) -> DataFrame:
+    """The medal job over CSV files with headers: one entry list per Games year, the coach
+    list and the medal list.  Columns are taken by position with explicit types."""
+    from scoreline import schemas
+    from scoreline.sources.tables import read_csv
+    athletes = union_years({y: read_csv(spark, p, schemas.ATHLETES_YEARLY_CSV) for y, p in athlete_csvs.items()})
+    report = medal_report_of(athletes, read_csv(spark, medals_csv, schemas.MEDALS),
+                             read_csv(spark, coaches_csv, schemas.COACHES), countries, k)
+    report.coalesce(1).write.text(output_path)
+    return spark.read.text(output_path).select(F.col("value").alias("report"))

@@ -18,6 +18,9 @@ ATHLETES = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
+# One Games' entry list as a CSV file with a header; the year comes from the caller.
+ATHLETES_YEARLY_CSV = T.StructType([f for f in ATHLETES.fields if f.name != "year"])
+
 MEDALS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("sport", T.StringType()),

@@ -98,3 +98,34 @@ def test_report_file_is_one_newline_terminated_line(spark, hand_case, scratch):
     [part] = glob.glob(f"{out}/part-*")
     with open(part, encoding="utf-8") as f:
         assert f.read() == '(["ANN", "DI"], ["MAX"])\n'
+
+
+def test_medal_job_from_yearly_csv_files(spark, scratch):
+    # Made-up entry lists in the per-Games CSV layout (header, no year column).
+    header = "id,name,dob,height(m),weight(kg),sport,country,num_followers,num_articles,personal_best,event,coach_id\n"
+    files = {
+        2012: header + "a1,Ann,2000-01-01,1.8,70,judo,china,10,1,9.5,light,c1\n",
+        2016: header + "a2,Bea,2000-01-01,1.7,60,Judo,ChInA,10,1,9.5,light,c2\n"
+                       "a4,Di,2000-01-01,1.7,60,rowing,India,10,1,9.5,single,c3\n"
+                       "a5,Ed,2000-01-01,1.7,60,rowing,Japan,10,1,9.5,pair,c3\n",
+        2020: header + "a2,Bea,2000-01-01,1.7,60,judo,China,10,1,9.5,light,c2\n"
+                       "a3,Cy,2000-01-01,1.9,80,rowing,USA,10,1,9.5,single,c1\n",
+    }
+    paths = {}
+    for year, text in files.items():
+        paths[year] = f"{scratch}/athletes_{year}.csv"
+        with open(paths[year], "w", encoding="utf-8") as f:
+            f.write(text)
+    with open(f"{scratch}/medals.csv", "w", encoding="utf-8") as f:
+        f.write("id,sport,event,year,country,medal\n"
+                "a1,judo,light,2012,UK,gold\na2,judo,light,2016,Brazil,silver\na2,judo,light,2020,Japan,silver\n"
+                "a3,rowing,single,2020,Japan,bronze\na4,rowing,single,2016,Brazil,gold\n"
+                "a5,rowing,pair,2016,Brazil,gold\na9,judo,light,2012,UK,bronze\n")
+    with open(f"{scratch}/coaches.csv", "w", encoding="utf-8") as f:
+        f.write("id,name,sport,age,years_of_experience,country,contract_id,certification_committee\n"
+                "c1,Kim,judo,40,10,x,,\nc2,Lee,judo,40,10,x,,\nc3,Max,rowing,40,10,x,,\n")
+    [row] = medals.run_medal_job_from_csv(spark, paths, f"{scratch}/coaches.csv", f"{scratch}/medals.csv",
+                                          f"{scratch}/report").collect()
+    assert row.report == '(["ANN", "DI"], ["KIM", "LEE", "MAX"])'
+    years = medals.union_years({2012: spark.range(2), 2016: spark.range(1)})
+    assert sorted(r.year for r in years.collect()) == [2012, 2012, 2016]
