@@ -27,6 +27,7 @@ def test_matches_independent_sql(spark, data_root, name, scale):
     assert_same_as_sql(JOBS[name](spark, data_dir), data_dir, getattr(coding_sql, name.upper()))
 
 
+# A made-up submission log for the test, with one line after the end marker.
 HAND_LOG = [
     "problem u1 p1 Arrays Easy s1 Passed Python 100",
     "problem u2 p2 Graphs Hard s2 Failed Java 200",
@@ -83,6 +84,7 @@ def test_only_marker_gives_empty_reports(spark, scratch):
 
 
 def test_edge_cases(spark, scratch):
+    # Made-up malformed and borderline lines for the test.
     lines = [
         "problem u1 p1 A Easy s1 Passed Python 100 extra",  # 10 tokens: not for stats, counted for ratings
         "problem u2 p1 A Easy s1 Passed Python abc",  # counted for stats, rejected for ratings

@@ -47,6 +47,7 @@ def _coach(i, name, sport):
 
 @pytest.fixture()
 def hand_case(spark, scratch):
+    # Made-up entries, medals and coaches for the test.
     return write_tables(
         spark, scratch,
         athletes=[

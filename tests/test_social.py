@@ -19,6 +19,7 @@ def test_matches_independent_sql(spark, data_root, name, scale):
 
 
 def test_hand_worked_fanout(spark, scratch):
+    # Made-up feed lines for the test, with CR endings, a blank line and lines after the marker.
     lines = ['comment @a @b 1 "nice  shot "\r', "like @a @b 1", "share @a @b 2 @c @d @c", "EOF\r",
              "like @z @b 1", 'comment @a @b 3', "   "]
     folder = write_tables(spark, scratch, social_log=log_rows(lines))
