@@ -56,7 +56,8 @@ def _rejected(cut: DataFrame, kinds, analysis: str, reason: Column) -> DataFrame
             .select("line_id", F.lit(analysis).alias("analysis"), "reason", "value"))
 
 
-def sorted_names(tagged: DataFrame, tag: str) -> Column:
+def sorted_names(tag: str) -> Column:
+    """The ``item`` values of rows tagged ``tag``, gathered and sorted by code point."""
     return F.array_sort(F.collect_list(F.when(F.col("tag") == tag, F.col("item"))))
 
 
@@ -74,8 +75,8 @@ def problem_consumer(problem_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     cats = best_with_ties(rates, F.col("_exact"), largest=False)
     tagged = langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
         cats.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
-    report = tagged.agg(sorted_names(tagged, "lang").alias("most_used_language"),
-                        sorted_names(tagged, "cat").alias("most_difficult_category"))
+    report = tagged.agg(sorted_names("lang").alias("most_used_language"),
+                        sorted_names("cat").alias("most_difficult_category"))
     return report.withColumn("is_final", marker.isNotNull()), rejected
 
 
@@ -86,11 +87,10 @@ def leaderboard_consumer(competition_rows: DataFrame) -> tuple[DataFrame, DataFr
     cut = before(lines, marker)
     rejected = _rejected(cut, ["competition"], "leaderboard", C.leaderboard_reason())
     board = C.leaderboard_of(C.points_of(C.competitions_of(cut)))
-    report, _ = leaderboard_report_of(board, marker.isNotNull())
-    return report, rejected
+    return leaderboard_report_of(board, marker.isNotNull()), rejected
 
 
-def leaderboard_report_of(board: DataFrame, is_final: Column) -> tuple[DataFrame, None]:
+def leaderboard_report_of(board: DataFrame, is_final: Column) -> DataFrame:
     """``{comp_id: {user_id: points}}`` with keys in code-point order, built in two levels:
     one map per competition (grouped by competition), then one map of those."""
     per_comp = board.groupBy("comp_id").agg(
@@ -99,7 +99,7 @@ def leaderboard_report_of(board: DataFrame, is_final: Column) -> tuple[DataFrame
                            lambda a, b: F.when(a["comp_id"] < b["comp_id"], -1)
                            .when(a["comp_id"] > b["comp_id"], 1).otherwise(0))
     report = per_comp.agg(F.map_from_entries(by_comp).alias("leaderboard"))
-    return report.withColumn("is_final", is_final), None
+    return report.withColumn("is_final", is_final)
 
 
 def user_consumer(rows: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS,

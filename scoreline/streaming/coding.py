@@ -238,8 +238,8 @@ def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
                              F.col("_exact"), largest=False)
     tagged = best_langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
         hardest.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
-    report = tagged.agg(J.sorted_names(tagged, "lang").alias("most_used_language"),
-                        J.sorted_names(tagged, "cat").alias("most_difficult_category")).withColumn(
+    report = tagged.agg(J.sorted_names("lang").alias("most_used_language"),
+                        J.sorted_names("cat").alias("most_difficult_category")).withColumn(
         "is_final", marker.isNotNull())
     return J.write_json_report(report, _final_dir(out_dir, "problem_report"), J.PROBLEM_REPORT)
 
@@ -255,7 +255,7 @@ def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
     final_dir = _final_dir(out_dir, "leaderboard")
     board.filter(F.col("n") > 0).select("comp_id", "user_id", "points").write.parquet(f"{final_dir}/table")
     final = spark.read.parquet(f"{final_dir}/table")
-    report, _ = J.leaderboard_report_of(final, marker.isNotNull())
+    report = J.leaderboard_report_of(final, marker.isNotNull())
     report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(f"{final_dir}/report")
     return final
 
