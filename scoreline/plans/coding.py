@@ -445,3 +445,13 @@ def language_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = problems.groupBy("language").agg(F.count_if(F.col("status") == "Passed").alias("passed"),
                                              F.count("*").alias("total"))
     return rates.withColumn("pass_ratio", F.col("passed").cast("double") / F.col("total").cast("double"))
+
+
+def competition_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid submissions, distinct users, passed submissions and pass ratio per competition
+    before the end marker; sizes the large weekly contest next to the others."""
+    subs = parse_competitions(spark, data_dir)
+    return subs.groupBy("comp_id").agg(
+        F.count("*").alias("submissions"), F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("status") == "Passed").alias("passed"),
+    ).withColumn("pass_ratio", F.col("passed").cast("double") / F.col("submissions").cast("double"))

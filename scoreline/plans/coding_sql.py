@@ -197,3 +197,7 @@ CODING_PLATFORM_REPORTS = _with(_PROBLEMS, _LANGS, _RATES, _COMPETITIONS, _POINT
 LANGUAGE_PASS_RATES = _with(_PROBLEMS) + """SELECT language, count(*) FILTER (WHERE status = 'Passed') AS passed,
   count(*) AS total, CAST(count(*) FILTER (WHERE status = 'Passed') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS pass_ratio
 FROM problems GROUP BY language"""
+COMPETITION_ACTIVITY = _with(_COMPETITIONS) + """SELECT comp_id, count(*) AS submissions,
+  count(DISTINCT user_id) AS users, count(*) FILTER (WHERE status = 'Passed') AS passed,
+  CAST(count(*) FILTER (WHERE status = 'Passed') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS pass_ratio
+FROM competitions GROUP BY comp_id"""

@@ -173,3 +173,11 @@ def social_owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = events_of(feed_of(_log(spark, data_dir)))
     return events.groupBy("owner", "kind").agg(F.count("*").alias("events"))
+
+
+def late_social_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of feed lines the end marker cuts off (the marker and its copies included), per kind."""
+    lines = social_lines(_log(spark, data_dir))
+    late = at_or_after(lines, feed_marker(lines))
+    return late.groupBy("kind").agg(F.count("*").alias("lines"), F.min("received_at").alias("first_at"),
+                                    F.max("received_at").alias("last_at"))

@@ -43,3 +43,6 @@ UNION ALL SELECT 'all', line_id, CASE WHEN kind = 'comment' THEN list_append(par
 FROM events
 UNION ALL SELECT t, m_id, NULL, true FROM marker, (SELECT unnest(['comments', 'likes', 'all']) AS t)"""
 SOCIAL_OWNER_ACTIVITY = f"WITH {_SCAN} SELECT owner, kind, count(*) AS events FROM events GROUP BY owner, kind"
+LATE_SOCIAL_EVENTS = f"""WITH {_SCAN}
+SELECT kind, count(*) AS lines, min(received_at) AS first_at, max(received_at) AS last_at
+FROM lines JOIN marker ON received_at > m_at OR (received_at = m_at AND line_id >= m_id) GROUP BY kind"""

@@ -13,7 +13,7 @@ QUERIES = [
     "parse_rated_submissions", "rejected_events", "rejection_summary", "submission_points", "rating_deltas",
     "language_counts", "category_pass_rates", "most_used_languages", "hardest_categories",
     "competition_leaderboard", "user_ratings", "user_ratings_ordered", "user_upvotes", "best_contributors",
-    "user_stats", "language_pass_rates",
+    "user_stats", "language_pass_rates", "competition_activity",
 ]
 
 

@@ -8,7 +8,8 @@ from scoreline.plans import social, social_sql
 from tests.helpers import assert_same_as_sql, log_rows, write_tables
 
 QUERIES = ["scan_social_lines", "parse_social_events", "comment_payloads", "like_payloads",
-           "social_stop_markers", "social_fanout", "social_owner_activity"]
+           "social_stop_markers", "social_fanout", "social_owner_activity",
+           "late_social_events"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
