@@ -219,6 +219,12 @@ def _consume(spark, log_path, out_dir, topics_wanted, measure, keys, sums, files
     return rows, current_totals(spark, f"{out_dir}/totals", keys, sums)
 
 
+def _write_when_final(report: DataFrame, path: str) -> None:
+    """Writes the report's JSON document only once its markers are seen (else an empty folder)."""
+    final = report.filter(F.col("is_final"))
+    final.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
+
+
 def _final_dir(out_dir: str, name: str) -> str:
     return f"{out_dir}/final/{name}/{uuid.uuid4().hex}"
 
@@ -241,7 +247,8 @@ def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
     report = tagged.agg(J.sorted_names("lang").alias("most_used_language"),
                         J.sorted_names("cat").alias("most_difficult_category")).withColumn(
         "is_final", marker.isNotNull())
-    return J.write_json_report(report, _final_dir(out_dir, "problem_report"), J.PROBLEM_REPORT)
+    _write_when_final(report, _final_dir(out_dir, "problem_report"))
+    return report
 
 
 def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
@@ -255,8 +262,7 @@ def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
     final_dir = _final_dir(out_dir, "leaderboard")
     board.filter(F.col("n") > 0).select("comp_id", "user_id", "points").write.parquet(f"{final_dir}/table")
     final = spark.read.parquet(f"{final_dir}/table")
-    report = J.leaderboard_report_of(final, marker.isNotNull())
-    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(f"{final_dir}/report")
+    _write_when_final(J.leaderboard_report_of(final, marker.isNotNull()), f"{final_dir}/report")
     return final
 
 
@@ -280,7 +286,7 @@ def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int
     is_final = firsts.agg(F.count("*").alias("n")).scalar() == len(topics)
     report = J.user_report_of(final.filter(F.col("rating").isNotNull()).select("user_id", "rating"),
                               final.filter(F.col("upvotes").isNotNull()).select("user_id", "upvotes"), is_final)
-    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(f"{final_dir}/report")
+    _write_when_final(report, f"{final_dir}/report")
     return final
 
 
