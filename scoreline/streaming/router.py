@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline import rules, schemas
@@ -39,3 +40,20 @@ def run_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint:
                topics: Mapping[str, str] = rules.CODING_TOPICS, files_per_trigger: int | None = None) -> None:
     """Routes everything the log holds now, then stops; a rerun writes no line twice."""
     start_router(spark, log_path, topics_dir, checkpoint, topics, True, files_per_trigger).awaitTermination()
+
+
+def start_kafka_router(spark: SparkSession, servers: str, source_topic: str, checkpoint: str,
+                       topics: Mapping[str, str] = rules.CODING_TOPICS) -> StreamingQuery:
+    """The router between Kafka topics: raw lines from ``source_topic``, routed copies published
+    to the topic of each row, one unkeyed message per copy.
+
+    The message offset and timestamp stand in for the line id and receive time.  Needs Spark's
+    Kafka connector on the classpath and a reachable broker.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", source_topic).option("startingOffsets", "earliest").load())
+    log = raw.select(F.col("offset").alias("line_id"), F.col("timestamp").alias("received_at"),
+                     F.col("value").cast("string").alias("line"))
+    out = routed_stream(log, topics).select("topic", F.col("value").cast("binary").alias("value"))
+    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
