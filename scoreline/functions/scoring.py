@@ -53,5 +53,9 @@ def rating_delta(status: Column, difficulty: Column, runtime: Column) -> Column:
 
 
 def final_rating(total: Column, decimals: int = rules.RATING_DECIMALS) -> Column:
-    """A rating sum rounded half away from zero, then truncated toward zero."""
-    return F.round(total, decimals).cast("bigint")
+    """A rating sum rounded half away from zero, then truncated toward zero.
+
+    A rating outside the 64-bit range (a crafted runtime such as 1e-300) becomes
+    null instead of failing the job.
+    """
+    return F.round(total, decimals).try_cast("bigint")

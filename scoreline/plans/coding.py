@@ -395,7 +395,7 @@ def ordered_ratings_of(deltas_with_position: DataFrame, start: int = rules.START
         "_step", F.when(first, F.lit(float(start)) + F.col("delta")).otherwise(F.col("delta")))
     totals = steps.withColumn("_r", F.sum("_step").over(running)).withColumn(
         "_last", F.lead(F.lit(True)).over(w).isNull())
-    return totals.filter("_last").select("user_id", F.col("_r").cast("bigint").alias("rating"))
+    return totals.filter("_last").select("user_id", F.col("_r").try_cast("bigint").alias("rating"))
 
 
 def upvotes_of(solutions: DataFrame) -> DataFrame:

@@ -107,3 +107,12 @@ def test_edge_cases(spark, scratch):
         {"line_id": 3, "analysis": "ratings", "reason": "zero_runtime"},
         {"line_id": 4, "analysis": "leaderboard", "reason": "bad_number"},
     ], ["line_id", "analysis", "reason"])
+
+
+def test_out_of_range_rating_does_not_fail_the_job(spark, scratch):
+    # Made-up line with a runtime so small that the rating leaves the 64-bit range.
+    folder = write_tables(spark, scratch, coding_log=log_rows(
+        ["problem u1 p1 A Easy s1 Passed Python 1e-300", "problem u2 p1 A Easy s1 Passed Python 100", "EOF"]))
+    ratings = {r.user_id: r.rating for r in coding.user_ratings(spark, folder).collect()}
+    ordered = {r.user_id: r.rating for r in coding.user_ratings_ordered(spark, folder).collect()}
+    assert ratings == ordered == {"u1": None, "u2": 1309}
