@@ -35,3 +35,15 @@ def test_hand_worked_fanout(spark, scratch):
     }
     [stop] = social.social_stop_markers(spark, folder).collect()
     assert (stop.marker_line_id, stop.dropped) == (4, 2)
+
+
+def test_fanout_job_writes_json_messages_with_stop_last(spark, data_root, scratch):
+    import json
+    out = f"{scratch}/topics"
+    social.run_social_fanout(spark, f"{data_root}/odd/social_log.parquet", out)
+    written = spark.read.parquet(out)
+    for topic in ("comments", "likes", "all"):
+        rows = written.filter(f"topic = '{topic}'").orderBy("received_at", "line_id", "is_stop").collect()
+        assert rows[-1].is_stop and rows[-1].message == '"stop"'
+        assert sum(r.is_stop for r in rows) == 1
+        assert all(isinstance(json.loads(r.message), list) for r in rows[:-1])
