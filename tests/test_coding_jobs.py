@@ -116,3 +116,10 @@ def test_out_of_range_rating_does_not_fail_the_job(spark, scratch):
     ratings = {r.user_id: r.rating for r in coding.user_ratings(spark, folder).collect()}
     ordered = {r.user_id: r.rating for r in coding.user_ratings_ordered(spark, folder).collect()}
     assert ratings == ordered == {"u1": None, "u2": 1309}
+
+
+def test_positions_on_empty_input(spark, scratch):
+    folder = write_tables(spark, scratch, coding_log=log_rows(["EOF"]))
+    for query in (coding.most_used_languages, coding.hardest_categories, coding.best_contributors,
+                  coding.competition_leaderboard, coding.user_ratings_ordered, coding.user_stats):
+        assert query(spark, folder).count() == 0
