@@ -201,3 +201,11 @@ COMPETITION_ACTIVITY = _with(_COMPETITIONS) + """SELECT comp_id, count(*) AS sub
   count(DISTINCT user_id) AS users, count(*) FILTER (WHERE status = 'Passed') AS passed,
   CAST(count(*) FILTER (WHERE status = 'Passed') AS DOUBLE) / CAST(count(*) AS DOUBLE) AS pass_ratio
 FROM competitions GROUP BY comp_id"""
+
+# The streaming forms return what the batch forms return over the whole log.
+STREAM_ROUTE_CODING_EVENTS = ROUTE_CODING_EVENTS
+STREAM_CUT_AT_EOF = _with() + "SELECT line_id, received_at, value, kind FROM cut_end"
+STREAM_REJECTED_EVENTS = REJECTED_EVENTS
+STREAM_PROBLEM_STATS = PROBLEM_REPORT
+STREAM_LEADERBOARD = _with(_COMPETITIONS, _POINTS, _BOARD) + "SELECT comp_id, user_id, points FROM board"
+STREAM_USER_STATS = USER_STATS

@@ -46,3 +46,6 @@ SOCIAL_OWNER_ACTIVITY = f"WITH {_SCAN} SELECT owner, kind, count(*) AS events FR
 LATE_SOCIAL_EVENTS = f"""WITH {_SCAN}
 SELECT kind, count(*) AS lines, min(received_at) AS first_at, max(received_at) AS last_at
 FROM lines JOIN marker ON received_at > m_at OR (received_at = m_at AND line_id >= m_id) GROUP BY kind"""
+
+# The streaming fan-out returns what the batch fan-out returns over the whole feed.
+STREAM_SOCIAL_FANOUT = SOCIAL_FANOUT
