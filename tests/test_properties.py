@@ -112,3 +112,20 @@ def test_topics_round_trip(spark, data_root, scratch):
     assert as_bag(back.collect(), cols) == as_bag(routed.collect(), cols)
     only = read_topics(spark, f"{scratch}/topics", ["solution"])
     assert "PartitionFilters: [isnotnull(topic" in _plan(only) and only.filter(F.col("topic") != "solution").count() == 0
+
+
+def test_marker_candidates_are_filtered_at_the_scan(spark, data_root):
+    out = io.StringIO()
+    with redirect_stdout(out):
+        coding.cut_at_eof(spark, f"{data_root}/sf0.001").explain()
+    assert "Contains(line" in out.getvalue()
+
+
+def test_lines_are_split_once_per_scan(spark, data_root):
+    # The validity rules read the token array many times; the split must not be inlined into them.
+    out = io.StringIO()
+    with redirect_stdout(out):
+        coding.parse_rated_submissions(spark, f"{data_root}/sf0.001").explain()
+    plan = out.getvalue()
+    scans = plan.count("FileScan parquet")
+    assert plan.count("split(") <= scans
