@@ -207,16 +207,36 @@ def _user_measures(rows: DataFrame, topics: Mapping[str, str]) -> DataFrame:
     return deltas.unionByName(votes)
 
 
-def _consume(spark, log_path, out_dir, topics_wanted, measure, keys, sums, files_per_trigger=None):
-    """Routes the log, keeps ``sums`` per ``keys`` as streaming state over the wanted topics, and
-    returns the topic rows as written plus the current totals."""
-    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router",
-               files_per_trigger=files_per_trigger)
-    stream = J.topic_lines(stream_topics(spark, f"{out_dir}/topics", topics_wanted, files_per_trigger))
-    start_totals(measure(stream), keys, {m: F.sum(m) for m in sums}, f"{out_dir}/totals",
-                 f"{out_dir}/checkpoints/totals").awaitTermination()
-    rows = J.topic_lines(read_topics(spark, f"{out_dir}/topics", topics_wanted))
-    return rows, current_totals(spark, f"{out_dir}/totals", keys, sums)
+# What each consumer keeps: the topic kinds it reads, how a line becomes measures, its keys
+# and the measures summed per key.
+CONSUMERS = {
+    "problem_stats": (("problem",), _problem_measures, ["language", "category"], ["n", "passed"]),
+    "leaderboard": (("competition",), _competition_measures, ["comp_id", "user_id"], ["points", "n"]),
+    "user_stats": (("problem", "competition", "solution"), lambda r: _user_measures(r, rules.CODING_TOPICS),
+                   ["user_id"], ["delta", "n_delta", "upvotes", "n_upvotes"]),
+}
+
+
+def start_consumer(spark: SparkSession, name: str, topics_dir: str, state_dir: str, available_now: bool = True,
+                   files_per_trigger: int | None = None) -> StreamingQuery:
+    """Starts the running totals of consumer ``name`` over the file topics in ``topics_dir``.
+
+    Run it continuously (``available_now=False``) next to the router, and build the final
+    table or report at any time with the matching ``*_result`` function.
+    """
+    kinds, measure, keys, sums = CONSUMERS[name]
+    topics = [rules.CODING_TOPICS[k] for k in kinds]
+    stream = J.topic_lines(stream_topics(spark, topics_dir, topics, files_per_trigger))
+    return start_totals(measure(stream), keys, {m: F.sum(m) for m in sums}, f"{state_dir}/totals",
+                        f"{state_dir}/checkpoint", available_now)
+
+
+def consumer_state(spark: SparkSession, name: str, topics_dir: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The consumer's topic rows as written (tokenized) and its current totals."""
+    kinds, _, keys, sums = CONSUMERS[name]
+    topics = [rules.CODING_TOPICS[k] for k in kinds]
+    rows = J.topic_lines(read_topics(spark, topics_dir, topics))
+    return rows, current_totals(spark, f"{state_dir}/totals", keys, sums)
 
 
 def _write_when_final(report: DataFrame, path: str) -> None:
@@ -225,16 +245,14 @@ def _write_when_final(report: DataFrame, path: str) -> None:
     final.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
 
 
-def _final_dir(out_dir: str, name: str) -> str:
-    return f"{out_dir}/final/{name}/{uuid.uuid4().hex}"
+def _final_dir(state_dir: str, name: str) -> str:
+    return f"{state_dir}/final/{name}/{uuid.uuid4().hex}"
 
 
-def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
-                      files_per_trigger: int | None = None) -> DataFrame:
-    """First consumer as a stream; writes and returns the report once the log is consumed."""
-    topic = rules.CODING_TOPICS["problem"]
-    keys, sums = ["language", "category"], ["n", "passed"]
-    rows, totals = _consume(spark, log_path, out_dir, [topic], _problem_measures, keys, sums, files_per_trigger)
+def problem_stats_result(spark: SparkSession, topics_dir: str, state_dir: str) -> DataFrame:
+    """The first consumer's report from its current totals, cut at the problem topic's marker."""
+    _, _, keys, sums = CONSUMERS["problem_stats"]
+    rows, totals = consumer_state(spark, "problem_stats", topics_dir, state_dir)
     marker = C.end_marker(rows)
     net = net_of(totals, _problem_measures(at_or_after(rows, marker)), keys, sums).filter(F.col("n") > 0)
     langs = net.groupBy("language").agg(F.sum("n").alias("submissions"))
@@ -247,40 +265,37 @@ def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
     report = tagged.agg(J.sorted_names("lang").alias("most_used_language"),
                         J.sorted_names("cat").alias("most_difficult_category")).withColumn(
         "is_final", marker.isNotNull())
-    _write_when_final(report, _final_dir(out_dir, "problem_report"))
+    _write_when_final(report, _final_dir(state_dir, "problem_report"))
     return report
 
 
-def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Second consumer as a stream; writes the final leaderboard table and report, returns the table."""
-    topic = rules.CODING_TOPICS["competition"]
-    keys, sums = ["comp_id", "user_id"], ["points", "n"]
-    rows, totals = _consume(spark, log_path, out_dir, [topic], _competition_measures, keys, sums, files_per_trigger)
+def leaderboard_result(spark: SparkSession, topics_dir: str, state_dir: str) -> DataFrame:
+    """The second consumer's final leaderboard table (written with its report) from its totals."""
+    _, _, keys, sums = CONSUMERS["leaderboard"]
+    rows, totals = consumer_state(spark, "leaderboard", topics_dir, state_dir)
     marker = C.end_marker(rows)
     board = net_of(totals, _competition_measures(at_or_after(rows, marker)), keys, sums)
-    final_dir = _final_dir(out_dir, "leaderboard")
+    final_dir = _final_dir(state_dir, "leaderboard")
     board.filter(F.col("n") > 0).select("comp_id", "user_id", "points").write.parquet(f"{final_dir}/table")
     final = spark.read.parquet(f"{final_dir}/table")
     _write_when_final(J.leaderboard_report_of(final, marker.isNotNull()), f"{final_dir}/report")
     return final
 
 
-def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int = rules.START_RATING,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """Third consumer as a stream over the three topics; writes the user table and report, returns the table."""
+def user_stats_result(spark: SparkSession, topics_dir: str, state_dir: str,
+                      start: int = rules.START_RATING) -> DataFrame:
+    """The third consumer's final per-user table (written with its report) from its totals."""
     topics = rules.CODING_TOPICS
-    sums = ["delta", "n_delta", "upvotes", "n_upvotes"]
-    rows, totals = _consume(spark, log_path, out_dir, list(topics.values()), lambda r: _user_measures(r, topics),
-                            ["user_id"], sums, files_per_trigger)
+    _, _, keys, sums = CONSUMERS["user_stats"]
+    rows, totals = consumer_state(spark, "user_stats", topics_dir, state_dir)
     firsts = rows.filter(F.col("kind") == rules.END_MARKER).groupBy("topic").agg(F.min(arrival()).alias("_m"))
     late = rows.join(F.broadcast(firsts), "topic").filter(arrival() >= F.col("_m"))
-    net = net_of(totals, _user_measures(late, topics), ["user_id"], sums)
+    net = net_of(totals, _user_measures(late, topics), keys, sums)
     stats = net.filter((F.col("n_delta") > 0) | (F.col("n_upvotes") > 0)).select(
         "user_id",
         F.when(F.col("n_delta") > 0, final_rating(F.lit(float(start)) + F.col("delta"))).alias("rating"),
         F.when(F.col("n_upvotes") > 0, F.col("upvotes")).alias("upvotes"))
-    final_dir = _final_dir(out_dir, "users")
+    final_dir = _final_dir(state_dir, "users")
     stats.write.parquet(f"{final_dir}/table")
     final = spark.read.parquet(f"{final_dir}/table")
     is_final = firsts.agg(F.count("*").alias("n")).scalar() == len(topics)
@@ -290,6 +305,35 @@ def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int
     return final
 
 
+def _route_and_consume(spark, log_path, out_dir, name, files_per_trigger):
+    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router",
+               files_per_trigger=files_per_trigger)
+    start_consumer(spark, name, f"{out_dir}/topics", f"{out_dir}/{name}",
+                   files_per_trigger=files_per_trigger).awaitTermination()
+    return f"{out_dir}/topics", f"{out_dir}/{name}"
+
+
+def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Router and first consumer as streams over everything the log holds now; returns the report."""
+    return problem_stats_result(spark, *_route_and_consume(spark, log_path, out_dir, "problem_stats",
+                                                           files_per_trigger))
+
+
+def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """Router and second consumer as streams over everything the log holds now; returns the table."""
+    return leaderboard_result(spark, *_route_and_consume(spark, log_path, out_dir, "leaderboard",
+                                                         files_per_trigger))
+
+
+def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int = rules.START_RATING,
+                   files_per_trigger: int | None = None) -> DataFrame:
+    """Router and third consumer as streams over everything the log holds now; returns the table."""
+    return user_stats_result(spark, *_route_and_consume(spark, log_path, out_dir, "user_stats",
+                                                        files_per_trigger), start)
+
+
 def _job(spark, data_dir, name):
     from scoreline.session import work_dir
     from scoreline.sources.tables import table_path
