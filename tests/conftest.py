@@ -14,8 +14,6 @@ from scoreline.session import local_session
 def spark():
     session = local_session(app="scoreline-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="scoreline-tests-"))
     yield session
     session.stop()
 
