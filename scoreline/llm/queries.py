@@ -1,19 +1,53 @@
-"""The operators applied to the tables of a data folder; every function takes (spark, data_dir)."""
+"""The operators applied to the tables of a data folder; every function takes (spark, data_dir).
+
+Tokenizer files are looked up in the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm.repeated_passages import remove_repeats
+from scoreline.llm import lm_scoring, packing, repeated_passages, tokens, toxicity
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces placed in as few sequences of 2048 tokens as possible."""
+    return packing.pack_documents(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeated passages of 35 words cover, and a digest of the rest."""
-    cut = remove_repeats(_read(spark, data_dir, "documents"), window=35)
+    cut = repeated_passages.remove_repeats(_read(spark, data_dir, "documents"), window=35)
     kept = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of one fold of four."""
+    docs = _read(spark, data_dir, "documents")
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").filter(fold != 2)
+    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return model.score(docs).select("doc_id", (fold == 2).alias("held_out"), "score",
+                                    (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and which exceed 512 tokens."""
+    return tokens.count_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), limit=512)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the other documents' trigrams predict every document."""
+    return lm_scoring.backoff_scores(_read(spark, data_dir, "documents"), order=3)
