@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.llm import lm_scoring, packing, repeated_passages, tokens, toxicity
+from scoreline.llm import (
+    decontamination,
+    license_scan,
+    lm_scoring,
+    packing,
+    quality_rules,
+    repeated_passages,
+    set_join,
+    tokens,
+    toxicity,
+    url_filter,
+)
+
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +40,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), 2048)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 85 % of their runs of four words."""
+    return set_join.link_similar(_read(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by the rules for hosts and paths or by what their URL looks like."""
+    return url_filter.judge_urls(_read(spark, data_dir, "pages"), URL_RULES)
+
+
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeated passages of 35 words cover, and a digest of the rest."""
     cut = repeated_passages.remove_repeats(_read(spark, data_dir, "documents"), window=35)
@@ -38,16 +62,31 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
     labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").filter(fold != 2)
-    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn(docs, labels)
     return model.score(docs).select("doc_id", (fold == 2).alias("held_out"), "score",
                                     (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item's text with at most one word in five edited."""
+    return decontamination.find_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts of every document, and whether it reads like prose of its language."""
+    return quality_rules.judge(_read(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return tokens.count_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), limit=512)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and license text blocks of every document."""
+    return license_scan.find_licenses(_read(spark, data_dir, "documents")).drop("blocks")
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the other documents' trigrams predict every document."""
     return lm_scoring.backoff_scores(_read(spark, data_dir, "documents"), order=3)

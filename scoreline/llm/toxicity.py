@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreline.llm.components import stored
 from scoreline.session import ship_package
 
 _WORD = re.compile(r"\w+")
@@ -248,17 +249,21 @@ class ToxicityModel:
         return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = 6000,
-          least: int = 4, ratio: float = 30.0, size: int = 5000) -> ToxicityModel:
-    """Learns terms, exceptions and weights from rows labelled 0 or 1; others are ignored.
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", sample: int = 6000, least: int = 4, ratio: float = 30.0,
+          size: int = 5000) -> ToxicityModel:
+    """Learns terms, exceptions and weights from documents with a label of 0 or 1.
 
-    At most ``sample`` rows of each label are used, chosen by the hash of their text; ``size``
-    bounds the stems looked at.  Without toxic rows every text scores near 0.
+    At most ``sample`` documents of each label are used, chosen by the hash of their id, so the
+    rows that training reads and the model are bounded; ``size`` bounds the stems looked at.
+    Other labels, and labels without a document, are ignored.  Without toxic documents every
+    text scores near 0.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    parts = [rows.filter(F.col("toxic") == y).orderBy(F.xxhash64("text")).limit(sample) for y in (0, 1)]
-    chosen = parts[0].unionByName(parts[1]).repartition(16, F.xxhash64("text"))
+    ship_package(docs.sparkSession)
+    marked = labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).filter(F.col(id_col).isNotNull())
+    parts = [marked.filter(F.col("toxic") == y).orderBy(F.xxhash64(id_col), id_col).limit(sample) for y in (0, 1)]
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(parts[0].unionByName(parts[1])), id_col)
+    chosen = stored(rows.select("text", "toxic"), "toxicity")
     terms = _stems(chosen, least, ratio, size)
 
     def look(batches):
