@@ -46,6 +46,11 @@ def submission_points(status: Column, difficulty: Column, runtime: Column, time_
     return (weight.cast("double") * bonus).try_cast("bigint")
 
 
+def whole_sum(name: str) -> Column:
+    """The sum of a whole-number column with room for any number of 64-bit values."""
+    return F.sum(F.col(name).cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
 def rating_delta(status: Column, difficulty: Column, runtime: Column) -> Column:
     """Rating change of one submission: K * (status * difficulty) + 10000 / runtime."""
     weight = _lookup(status, rules.RATING_STATUS, 0.0) * _lookup(difficulty, rules.RATING_DIFFICULTY, 0.0)

@@ -31,11 +31,13 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank",
+                kind: str = "int") -> DataFrame:
     """Adds ``name``: the row's position 1, 2, ... within its ``by`` group under ``order``.
 
     ``order`` must be a total order inside each group (end it with a key column) so
-    that positions are reproducible.  Null group keys form their own group.
+    that positions are reproducible.  Null group keys form their own group.  Groups of
+    more than 2**31 rows need ``kind="bigint"``.
     """
     from scoreline.session import shared_root
 
@@ -52,21 +54,21 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
     spans = ordered.groupBy("_part", *by).agg(F.min("_idx").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    s = spans.alias("_s")
+    s = (spans if by else F.broadcast(spans)).alias("_s")  # one row per partition without groups
     o = ordered.alias("_o")
     cond = F.col("_o._part") == F.col("_s._part")
     for c in by:
         cond = cond & F.col(f"_o.{c}").eqNullSafe(F.col(f"_s.{c}"))
     ranked = o.join(s, cond, "inner").select(
         *[F.col(f"_o.{c}") for c in df.columns],
-        (F.col("_s._before") + F.col("_o._idx") - F.col("_s._first") + 1).cast("int").alias(name),
+        (F.col("_s._before") + F.col("_o._idx") - F.col("_s._first") + 1).cast(kind).alias(name),
     )
     return ranked
 
 
-def position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Adds ``name``: the row's 1-based position in the whole table under ``order``."""
-    return rank_within(df, [], order, name)
+    return rank_within(df, [], order, name, kind)
 
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

@@ -32,8 +32,8 @@ from scoreline.functions.text import WHITESPACE, plain_double, plain_long
 from scoreline.operators.markers import at_or_after, before, first_position, with_marker
 from scoreline.operators.ranking import best_with_ties, position
 from scoreline.operators.routing import route
-from scoreline.sources.lines import coding_lines, kinds_only
-from scoreline.sources.tables import read_table, spread
+from scoreline.sources.lines import coding_lines
+from scoreline.sources.tables import read_table
 
 PROBLEM_FIELDS = ["user_id", "problem_id", "category", "difficulty", "submission_id", "status", "language",
                   "runtime"]
@@ -95,7 +95,7 @@ def upvotes_reason() -> Column:
 # -- scans and cuts -------------------------------------------------------------
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coding_lines(spread(read_table(spark, data_dir, "coding_log")))
+    return coding_lines(read_table(spark, data_dir, "coding_log"))
 
 
 def marker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +119,6 @@ def route_lines(lines: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPIC
     return route(lines, topics).select("topic", "line_id", "received_at", "value")
 
 
-def route_coding_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line once on the topic of its kind, or on all three topics for any other kind."""
-    return route_lines(kinds_only(spread(read_table(spark, data_dir, "coding_log"))))
-
-
 def broadcast_unrouted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines copied to every topic because their kind is none of the three known kinds."""
     lines = log_lines(spark, data_dir)
@@ -256,26 +251,6 @@ def classify(lines: DataFrame, end: Column | None = None, topic: Column | None =
             .select("line_id", "c.analysis", "c.reason", "value", "received_at"))
 
 
-def rejected_of(lines: DataFrame) -> DataFrame:
-    return classify(lines).filter(F.col("reason").isNotNull()).drop("received_at")
-
-
-def _classified(spark, data_dir):
-    candidates = marker_lines(spark, data_dir)
-    return classify(log_lines(spark, data_dir), end_marker(candidates), topic_marker(candidates))
-
-
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines an analysis cannot use, with the analysis and the reason."""
-    return _classified(spark, data_dir).filter(F.col("reason").isNotNull()).drop("received_at")
-
-
-def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted lines per analysis and rejected lines per (analysis, reason)."""
-    counts = summary_counts(_classified(spark, data_dir))
-    return summary_of(spark, counts)
-
-
 def summary_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("analysis", "reason").count()
 
@@ -325,19 +300,33 @@ def category_rates_of(problems: DataFrame) -> DataFrame:
 
 
 def exact_ratio(passed: Column, total: Column) -> Column:
-    """passed / total as a decimal with 19 fractional digits, so close fractions stay apart."""
-    return passed.cast("decimal(19,0)") / total.cast("decimal(19,0)")
+    """passed / total as three groups of 18 decimal digits, compared from the left.
+
+    Two different fractions of 64-bit counts differ within 38 digits, so equal values
+    mean equal fractions.
+    """
+    unit, total = F.lit(10 ** 18).cast("decimal(19,0)"), total.cast("decimal(19,0)")
+    rest, digits = passed.cast("decimal(19,0)"), []
+    for _ in range(3):
+        scaled = (rest * unit).cast("decimal(38,0)")
+        rest = (scaled % total).cast("decimal(19,0)")
+        digits.append(((scaled - rest) / total).cast("decimal(38,0)"))
+    return F.struct(*digits)
+
+
+def numbered(few: DataFrame, *order: Column) -> DataFrame:
+    """Adds ``position`` 1, 2, ... to a table of names that is known to be small."""
+    return few.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
 def most_used_of(counts: DataFrame) -> DataFrame:
-    best = best_with_ties(counts, F.col("submissions"), largest=True)
-    return position(best, [F.col("language").asc()])
+    return numbered(best_with_ties(counts, F.col("submissions"), largest=True), F.col("language").asc())
 
 
 def hardest_of(rates: DataFrame) -> DataFrame:
     keyed = rates.withColumn("_exact", exact_ratio(F.col("passed"), F.col("total")))
     best = best_with_ties(keyed, F.col("_exact"), largest=False)
-    return position(best.select("category", "pass_ratio"), [F.col("category").asc()])
+    return numbered(best.select("category", "pass_ratio"), F.col("category").asc())
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,14 +352,13 @@ def hardest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- leaderboard ---------------------------------------------------------------------------
 
 def leaderboard_of(points: DataFrame) -> DataFrame:
-    return points.groupBy("comp_id", "user_id").agg(F.sum("points").alias("points"))
+    return points.groupBy("comp_id", "user_id").agg(scoring.whole_sum("points").try_cast("bigint").alias("points"))
 
 
 def competition_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per (competition, user), zero totals kept, numbered by ids."""
     board = leaderboard_of(points_of(parse_competitions(spark, data_dir)))
-    numbered = position(board, [F.col("comp_id").asc(), F.col("user_id").asc()])
-    return numbered.withColumn("position", F.col("position").cast("bigint"))
+    return position(board, [F.col("comp_id").asc(), F.col("user_id").asc()], kind="bigint")
 
 
 # -- ratings and upvotes ------------------------------------------------------------------------
@@ -398,8 +386,13 @@ def ordered_ratings_of(deltas_with_position: DataFrame, start: int = rules.START
     return totals.filter("_last").select("user_id", F.col("_r").try_cast("bigint").alias("rating"))
 
 
-def upvotes_of(solutions: DataFrame) -> DataFrame:
-    return solutions.groupBy("user_id").agg(F.sum("upvotes").alias("upvotes"))
+def exact_upvotes_of(solutions: DataFrame) -> DataFrame:
+    return solutions.groupBy("user_id").agg(scoring.whole_sum("upvotes").alias("upvotes"))
+
+
+def upvotes_of(exact: DataFrame) -> DataFrame:
+    """Exact totals as 64-bit numbers; null for a total beyond them."""
+    return exact.withColumn("upvotes", F.col("upvotes").try_cast("bigint"))
 
 
 def user_ratings(spark: SparkSession, data_dir: str, start: int = rules.START_RATING) -> DataFrame:
@@ -415,13 +408,14 @@ def user_ratings_ordered(spark: SparkSession, data_dir: str, start: int = rules.
 
 def user_upvotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total upvotes per user from valid solutions."""
-    return upvotes_of(parse_solutions(spark, data_dir))
+    return upvotes_of(exact_upvotes_of(parse_solutions(spark, data_dir)))
 
 
 def best_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user tied for the most upvotes."""
-    best = best_with_ties(user_upvotes(spark, data_dir), F.col("upvotes"), largest=True)
-    return position(best, [F.col("user_id").asc()])
+    totals = exact_upvotes_of(parse_solutions(spark, data_dir))
+    best = best_with_ties(totals, F.col("upvotes"), largest=True)
+    return position(upvotes_of(best), [F.col("user_id").asc()])
 
 
 def user_stats_of(deltas: DataFrame, solutions: DataFrame, start: int = rules.START_RATING) -> DataFrame:
@@ -430,7 +424,7 @@ def user_stats_of(deltas: DataFrame, solutions: DataFrame, start: int = rules.ST
         solutions.select("user_id", F.lit(None).cast("double").alias("delta"), "upvotes"))
     return both.groupBy("user_id").agg(
         F.when(F.count("delta") > 0, final_rating(F.lit(float(start)) + F.sum("delta"))).alias("rating"),
-        F.sum("upvotes").alias("upvotes"))
+        scoring.whole_sum("upvotes").try_cast("bigint").alias("upvotes"))
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,34 @@
 """Whole coding-platform jobs: the router and the three consumers, end to end.
 
-The router writes the raw log to three file topics.  Each consumer then reads its
-topic (or all three) as written, cuts it at its end marker, sets the lines it
-cannot use aside in a quarantine table with the reason, and writes its report as
-one JSON document.  The three reports can also be produced together.
-
-Reports are one row each; the maps inside them hold one entry per competition,
-user or category, so for very large populations the leaderboard and rating
-tables (``competition_leaderboard``, ``user_stats``) are the outputs to use.
+The router writes the raw log to three file topics, each in arrival order.  A consumer reads
+its topics as written and parses every line once, into *facts*: one narrow row per line and
+analysis, accepted with its keys and amounts or set aside with a reason.  Facts are stored,
+totals per key come from them, and reports from the totals.  The streaming consumers keep the
+same facts and totals.
+
+Reports are one row each; the maps inside them hold one entry per competition, user or
+category, so for very large populations the leaderboard and rating tables
+(``competition_leaderboard``, ``user_stats``) are the outputs to use.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from scoreline import rules, schemas
-from scoreline.functions.text import tokens
-from scoreline.operators.markers import arrival, before
+from scoreline.functions import scoring
+from scoreline.functions.text import plain_double, plain_long, tokens
+from scoreline.operators.markers import arrival
 from scoreline.operators.ranking import best_with_ties
 from scoreline.plans import coding as C
-from scoreline.sources.lines import coding_lines, split_once
-from scoreline.sources.tables import spread, table_path
-from scoreline.sources.topics import read_topics
-from scoreline.streaming.router import run_router
+from scoreline.session import work_dir
+from scoreline.sources.lines import coding_lines, kinds_only, split_once
+from scoreline.sources.tables import table_path
+from scoreline.sources.topics import read_topics, write_topics
 
 PROBLEM_REPORT = T.StructType([
     T.StructField("most_used_language", T.ArrayType(T.StringType())),
@@ -45,49 +46,110 @@ USER_REPORT = T.StructType([
 ])
 REJECTED = "line_id bigint, analysis string, reason string, value string"
 
+#: What each report reads: its analyses and the kinds whose topics hold their lines.
+REPORTS = {
+    "problem_report": (("problem_stats",), ("problem",)),
+    "leaderboard_report": (("leaderboard",), ("competition",)),
+    "user_report": (("ratings", "upvotes"), ("problem", "competition", "solution")),
+}
+SCHEMAS = {"problem_report": PROBLEM_REPORT, "leaderboard_report": LEADERBOARD_REPORT, "user_report": USER_REPORT}
+FACTS = ("analysis string, reason string, key string, subkey string, amount decimal(20,0), delta double, "
+         "topic string, line_id bigint, received_at timestamp, value string")
+
+
+# -- facts and totals --------------------------------------------------------------------
 
 def topic_lines(rows: DataFrame) -> DataFrame:
     """Topic rows with their tokens and kind, as the consumers see them."""
     return split_once(rows, "tokens", tokens(F.col("value"))).withColumn("kind", F.get(F.col("tokens"), 0))
 
 
-def _rejected(cut: DataFrame, kinds, analysis: str, reason: Column) -> DataFrame:
-    return (cut.filter(F.col("kind").isin(*kinds)).withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("line_id", F.lit(analysis).alias("analysis"), "reason", "value"))
+def marks_of(rows: DataFrame) -> DataFrame:
+    """Per topic with an end marker: ``end``, its first line exactly ``EOF``, and ``first``, its
+    first line whose first token is ``EOF``."""
+    eof = topic_lines(rows.filter(F.col("value").startswith(rules.END_MARKER))).filter(F.col("kind") == rules.END_MARKER)
+    exact = F.when(F.col("value") == rules.END_MARKER, arrival())
+    return eof.groupBy("topic").agg(F.min(exact).alias("end"), F.min(arrival()).alias("first"))
+
+
+def is_before(analysis: Column) -> Column:
+    """Whether a row lies before the mark that closes its topic for the analysis."""
+    mark = F.when(analysis.isin("ratings", "upvotes"), F.col("first")).otherwise(F.col("end"))
+    return mark.isNull() | (arrival() < mark)
 
 
+def facts_of(lines: DataFrame, marks: DataFrame, analyses: Iterable[str]) -> DataFrame:
+    """One row per line and analysis that reads it, before the topic's mark (see :data:`FACTS`).
+
+    ``reason`` is null for accepted lines.  Keys and amounts: language, category and whether it
+    passed; competition, user and points; user and rating change; user and upvotes.
+    """
+    t = lambda i: F.get(F.col("tokens"), i)
+    problem, kind = F.col("kind") == "problem", F.col("kind")
+    pick = lambda a, b: F.when(problem, t(a)).otherwise(t(b))
+    none, nothing = F.lit(None).cast("string"), F.lit(None).cast("double")
+    points = scoring.submission_points(t(7), t(5), plain_long(t(9)), plain_long(t(10)))
+    change = scoring.rating_delta(pick(6, 7), pick(4, 5), plain_double(pick(8, 9)))
+    found = {
+        "problem_stats": (problem, C.problem_stats_reason(), t(7), t(3), (t(6) == "Passed").cast("int"), nothing),
+        "leaderboard": (kind == "competition", C.leaderboard_reason(), t(1), t(2), points, nothing),
+        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, F.lit(0), change),
+        "upvotes": (kind == "solution", C.upvotes_reason(), t(1), none, plain_long(t(4)), nothing),
+    }
+
+    def fact(name: str) -> Column:
+        applies, reason, *values = found[name]
+        names = ("key", "subkey", "amount", "delta")
+        kinds = ("string", "string", "decimal(20,0)", "double")
+        kept = [F.when(reason.isNull(), v).cast(k).alias(n) for v, n, k in zip(values, names, kinds)]
+        return F.when(applies & is_before(F.lit(name)), F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), *kept))
+
+    facts = F.filter(F.array(*map(fact, analyses)), lambda f: f.isNotNull())
+    marked = lines.join(F.broadcast(marks), "topic", "left")  # at most one row per topic
+    return marked.select("topic", "line_id", "received_at", "value", F.explode(facts).alias("f")).select(
+        "f.*", "topic", "line_id", "received_at", F.when(F.col("f.reason").isNotNull(), F.col("value")).alias("value"))
+
+
+def totals_of(facts: DataFrame) -> DataFrame:
+    """Number of accepted lines and sums of their amounts and rating changes per analysis and keys."""
+    accepted = facts.filter(F.col("reason").isNull())
+    return accepted.groupBy("analysis", "key", "subkey").agg(
+        F.count("*").alias("n"), F.sum("amount").cast("decimal(38,0)").alias("amount"), F.sum("delta").alias("delta"))
+
+
+# -- reports -------------------------------------------------------------------------
+
 def sorted_names(tag: str) -> Column:
     """The ``item`` values of rows tagged ``tag``, gathered and sorted by code point."""
     return F.array_sort(F.collect_list(F.when(F.col("tag") == tag, F.col("item"))))
 
 
-# -- consumers -------------------------------------------------------------------------
+def problem_report_of(totals: DataFrame, is_final: Column) -> DataFrame:
+    """Most used languages and hardest categories, as one row."""
+    stats = totals.filter("analysis = 'problem_stats'")
+    langs = best_with_ties(stats.groupBy("key").agg(F.sum("n").alias("n")), F.col("n"))
+    rates = stats.groupBy("subkey").agg(C.exact_ratio(F.sum("amount"), F.sum("n")).alias("ratio"))
+    hardest = best_with_ties(rates, F.col("ratio"), largest=False)
+    tagged = langs.select(F.lit("lang").alias("tag"), F.col("key").alias("item")).unionByName(
+        hardest.select(F.lit("cat").alias("tag"), F.col("subkey").alias("item")))
+    return tagged.agg(sorted_names("lang").alias("most_used_language"),
+                      sorted_names("cat").alias("most_difficult_category")).withColumn("is_final", is_final)
+
 
-def problem_consumer(problem_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report, rejected) of the first consumer over the problem topic."""
-    lines = topic_lines(problem_rows)
-    marker = C.end_marker(lines)
-    cut = before(lines, marker)
-    rejected = _rejected(cut, ["problem"], "problem_stats", C.problem_stats_reason())
-    problems = C.problems_of(cut)
-    langs = best_with_ties(C.language_counts_of(problems), F.col("submissions"))
-    rates = C.category_rates_of(problems).withColumn("_exact", C.exact_ratio(F.col("passed"), F.col("total")))
-    cats = best_with_ties(rates, F.col("_exact"), largest=False)
-    tagged = langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
-        cats.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
-    report = tagged.agg(sorted_names("lang").alias("most_used_language"),
-                        sorted_names("cat").alias("most_difficult_category"))
-    return report.withColumn("is_final", marker.isNotNull()), rejected
+def leaderboard_from(totals: DataFrame) -> DataFrame:
+    """``comp_id, user_id, points``; null for a total beyond 64 bits."""
+    return totals.filter("analysis = 'leaderboard'").select(
+        F.col("key").alias("comp_id"), F.col("subkey").alias("user_id"), F.col("amount").try_cast("bigint").alias("points"))
 
 
-def leaderboard_consumer(competition_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report, rejected) of the second consumer over the competition topic."""
-    lines = topic_lines(competition_rows)
-    marker = C.end_marker(lines)
-    cut = before(lines, marker)
-    rejected = _rejected(cut, ["competition"], "leaderboard", C.leaderboard_reason())
-    board = C.leaderboard_of(C.points_of(C.competitions_of(cut)))
-    return leaderboard_report_of(board, marker.isNotNull()), rejected
+def ratings_from(totals: DataFrame, start: int = rules.START_RATING) -> DataFrame:
+    return totals.filter("analysis = 'ratings'").select(
+        F.col("key").alias("user_id"), scoring.final_rating(F.lit(float(start)) + F.col("delta")).alias("rating"))
+
+
+def upvotes_from(totals: DataFrame) -> DataFrame:
+    """Exact upvote totals per user."""
+    return totals.filter("analysis = 'upvotes'").select(F.col("key").alias("user_id"), F.col("amount").alias("upvotes"))
 
 
 def leaderboard_report_of(board: DataFrame, is_final: Column) -> DataFrame:
@@ -102,25 +164,6 @@ def leaderboard_report_of(board: DataFrame, is_final: Column) -> DataFrame:
     return report.withColumn("is_final", is_final)
 
 
-def user_consumer(rows: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS,
-                  start: int = rules.START_RATING) -> tuple[DataFrame, DataFrame]:
-    """(report, rejected) of the third consumer over all three topics, each cut at its own marker."""
-    spark = rows.sparkSession
-    lines = topic_lines(rows)
-    firsts = lines.filter(F.col("kind") == rules.END_MARKER).groupBy("topic").agg(F.min(arrival()).alias("_m"))
-    names = spark.createDataFrame([(t,) for t in topics.values()], "topic string")
-    markers = names.join(firsts, "topic", "left")
-    final = markers.agg(F.count("_m").alias("n")).scalar() == len(topics)
-    cut = lines.join(F.broadcast(markers), "topic", "left").filter(F.col("_m").isNull() | (arrival() < F.col("_m")))
-    submissions = cut.filter(F.col("topic").isin(topics["problem"], topics["competition"]))
-    solution_rows = cut.filter(F.col("topic") == topics["solution"])
-    rejected = _rejected(submissions, ["problem", "competition"], "ratings", C.ratings_reason()).unionByName(
-        _rejected(solution_rows, ["solution"], "upvotes", C.upvotes_reason()))
-    ratings = C.ratings_of(C.deltas_of(C.rated_of(submissions)), start)
-    upvotes = C.upvotes_of(C.solutions_of(solution_rows))
-    return user_report_of(ratings, upvotes, final), rejected
-
-
 def user_report_of(ratings: DataFrame, upvotes: DataFrame, is_final: Column) -> DataFrame:
     """Users tied for the most upvotes, and the map of final ratings, as one row."""
     best = best_with_ties(upvotes, F.col("upvotes"))
@@ -133,121 +176,110 @@ def user_report_of(ratings: DataFrame, upvotes: DataFrame, is_final: Column) ->
     return report.withColumn("is_final", is_final)
 
 
-# -- writing and whole jobs -------------------------------------------------------------
+def report_of(name: str, totals: DataFrame, is_final: Column, start: int = rules.START_RATING) -> DataFrame:
+    """The report ``name`` as one row, from the totals of its analyses."""
+    if name == "problem_report":
+        return problem_report_of(totals, is_final)
+    if name == "leaderboard_report":
+        return leaderboard_report_of(leaderboard_from(totals), is_final)
+    return user_report_of(ratings_from(totals, start), upvotes_from(totals), is_final)
 
-def write_json_report(report: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Writes a one-row report as one JSON document and returns it read back."""
-    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
-    return report.sparkSession.read.schema(schema).json(path)
 
+def is_final(name: str, marks: DataFrame) -> Column:
+    """Whether every topic of the report has the mark that closes it."""
+    kinds = REPORTS[name][1]
+    mark = "first" if name == "user_report" else "end"
+    return marks.agg((F.count(mark) == len(kinds)).alias("all")).scalar()
 
-def _route(spark, log_path, out_dir, topics):
-    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router", topics)
-    return read_topics(spark, f"{out_dir}/topics", topics.values())
 
+# -- writing and whole jobs -------------------------------------------------------------
 
-def run_problem_report(spark: SparkSession, log_path: str, out_dir: str,
-                       topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
-    """Router, then the first consumer; writes topics, quarantine and report under ``out_dir``."""
-    rows = _route(spark, log_path, out_dir, topics)
-    report, rejected = problem_consumer(rows.filter(F.col("topic") == topics["problem"]))
-    rejected.write.parquet(f"{out_dir}/rejected/problem_stats")
-    return write_json_report(report, f"{out_dir}/reports/problem_report", PROBLEM_REPORT)
+def run_router(spark: SparkSession, log_path: str, topics_dir: str, topics: Mapping[str, str] = rules.CODING_TOPICS) -> None:
+    """Writes every line of the log to its topic, each topic in arrival order."""
+    log = spark.read.schema(schemas.EVENT_LOG).parquet(log_path)
+    write_topics(C.route_lines(kinds_only(log), topics), topics_dir)
 
 
-def run_leaderboard_report(spark: SparkSession, log_path: str, out_dir: str,
-                           topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
-    """Router, then the second consumer; writes topics, quarantine and report under ``out_dir``."""
-    rows = _route(spark, log_path, out_dir, topics)
-    report, rejected = leaderboard_consumer(rows.filter(F.col("topic") == topics["competition"]))
-    rejected.write.parquet(f"{out_dir}/rejected/leaderboard")
-    return write_json_report(report, f"{out_dir}/reports/leaderboard_report", LEADERBOARD_REPORT)
+def run_reports(spark: SparkSession, log_path: str, out_dir: str, names: Iterable[str],
+                topics: Mapping[str, str] = rules.CODING_TOPICS, start: int = rules.START_RATING) -> dict[str, DataFrame]:
+    """Router, then the consumers of the named reports; returns each report read back.
+
+    Writes ``topics/``, ``facts/`` (``rejected=true`` is the quarantine) and one JSON document
+    per report under ``reports/``.
+    """
+    run_router(spark, log_path, f"{out_dir}/topics", topics)
+    names = list(names)
+    used = {topics[kind] for name in names for kind in REPORTS[name][1]}
+    rows = read_topics(spark, f"{out_dir}/topics", used)
+    marks_of(rows).coalesce(1).write.parquet(f"{out_dir}/marks")
+    marks = spark.read.parquet(f"{out_dir}/marks")
+    facts = facts_of(topic_lines(rows), marks, [a for name in names for a in REPORTS[name][0]])
+    facts.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(f"{out_dir}/facts")
+    totals = totals_of(spark.read.schema(f"{FACTS}, rejected boolean").parquet(f"{out_dir}/facts").filter("not rejected"))
+    found = {}
+    for name in names:
+        own = marks.filter(F.col("topic").isin([topics[kind] for kind in REPORTS[name][1]]))
+        found[name] = write_json_report(report_of(name, totals, is_final(name, own), start),
+                                        f"{out_dir}/reports/{name}", SCHEMAS[name])
+    return found
 
 
-def run_user_report(spark: SparkSession, log_path: str, out_dir: str,
-                    topics: Mapping[str, str] = rules.CODING_TOPICS, start: int = rules.START_RATING) -> DataFrame:
-    """Router, then the third consumer; writes topics, quarantine and report under ``out_dir``."""
-    rows = _route(spark, log_path, out_dir, topics)
-    report, rejected = user_consumer(rows, topics, start)
-    rejected.write.parquet(f"{out_dir}/rejected/user_stats")
-    return write_json_report(report, f"{out_dir}/reports/user_report", USER_REPORT)
+def write_json_report(report: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Writes a one-row report as one JSON document and returns it read back."""
+    report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
+    return report.sparkSession.read.schema(schema).json(path)
 
 
 def run_coding_platform(spark: SparkSession, log_path: str, out_dir: str,
                         topics: Mapping[str, str] = rules.CODING_TOPICS, start: int = rules.START_RATING) -> DataFrame:
-    """Router and all three consumers in one run; returns the three reports as one row.
-
-    Writes ``topics/``, ``rejected/`` (one table, partitioned by analysis) and one
-    JSON document per report under ``reports/``.
-    """
-    rows = _route(spark, log_path, out_dir, topics)
-    problem, rej_p = problem_consumer(rows.filter(F.col("topic") == topics["problem"]))
-    board, rej_l = leaderboard_consumer(rows.filter(F.col("topic") == topics["competition"]))
-    users, rej_u = user_consumer(rows, topics, start)
-    rej_p.unionByName(rej_l).unionByName(rej_u).write.partitionBy("analysis").parquet(f"{out_dir}/rejected")
-    docs = []
-    for name, report in (("problem_report", problem), ("leaderboard_report", board), ("user_report", users)):
-        path = f"{out_dir}/reports/{name}"
-        report.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
-        docs.append(spark.read.text(path).select(F.lit(name).alias("doc"), "value"))
-    merged = docs[0].unionByName(docs[1]).unionByName(docs[2]).agg(
-        *[F.max(F.when(F.col("doc") == n, F.col("value"))).alias(n)
-          for n in ("problem_report", "leaderboard_report", "user_report")])
-    p = F.from_json("problem_report", PROBLEM_REPORT)
-    lb = F.from_json("leaderboard_report", LEADERBOARD_REPORT)
-    u = F.from_json("user_report", USER_REPORT)
-    return merged.select(
-        p["most_used_language"].alias("most_used_language"),
-        p["most_difficult_category"].alias("most_difficult_category"),
-        lb["leaderboard"].alias("leaderboard"), u["best_contributor"].alias("best_contributor"),
-        u["user_elo_rating"].alias("user_elo_rating"),
-        (p["is_final"] & lb["is_final"] & u["is_final"]).alias("is_final"))
-
-
-def _job_dir(spark, name):
-    from scoreline.session import work_dir
-    return work_dir(spark, name)
+    """Router and all three consumers in one run; returns the three reports as one row."""
+    found = run_reports(spark, log_path, out_dir, REPORTS, topics, start)
+    rows = [report.withColumnRenamed("is_final", f"final_{i}") for i, report in enumerate(found.values())]
+    joined = rows[0].join(rows[1], F.lit(True)).join(rows[2], F.lit(True))  # one row each
+    return joined.select("most_used_language", "most_difficult_category", "leaderboard", "best_contributor",
+                         "user_elo_rating", (F.col("final_0") & F.col("final_1") & F.col("final_2")).alias("is_final"))
 
 
 def routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router job over ``data_dir``: writes the three topics, returns them read back."""
-    out = _job_dir(spark, "route_coding_events")
-    return _route(spark, table_path(data_dir, "coding_log"), out, rules.CODING_TOPICS)
+    out = f"{work_dir(spark, 'route_coding_events')}/topics"
+    run_router(spark, table_path(data_dir, "coding_log"), out)
+    return read_topics(spark, out, rules.CODING_TOPICS.values())
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return run_reports(spark, table_path(data_dir, "coding_log"), work_dir(spark, name), [name])[name]
 
 
 def problem_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most used languages and hardest categories, from the routed problem topic."""
-    return run_problem_report(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "problem_report"))
+    return _report(spark, data_dir, "problem_report")
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competition points per user as a nested map, from the routed competition topic."""
-    return run_leaderboard_report(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "leaderboard_report"))
+    return _report(spark, data_dir, "leaderboard_report")
 
 
 def user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best contributors and final ratings, from all three routed topics."""
-    return run_user_report(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "user_report"))
+    return _report(spark, data_dir, "user_report")
 
 
 def coding_platform_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router and all three consumers in one run, as one row."""
-    return run_coding_platform(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "coding_platform"))
+    return run_coding_platform(spark, table_path(data_dir, "coding_log"), work_dir(spark, "coding_platform"))
 
 
 def run_quarantine(spark: SparkSession, log_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Classifies every line once and writes ``rejected/`` (the quarantine, partitioned by
-    analysis) and ``summary/`` beside it; returns both tables read back."""
+    """Writes ``rejected/``, the lines that an analysis cannot use, partitioned by analysis, and
+    ``summary/`` beside it; returns both tables read back."""
     log = spark.read.schema(schemas.EVENT_LOG).parquet(log_path)
     candidates = coding_lines(log.filter(F.col("line").contains(rules.END_MARKER)))
-    classified = C.classify(coding_lines(spread(log)), C.end_marker(candidates), C.topic_marker(candidates))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (classified.filter(F.col("reason").isNotNull()).select("line_id", "analysis", "reason", "value")
-         .write.partitionBy("analysis").parquet(f"{out_dir}/rejected"))
-        C.summary_of(spark, C.summary_counts(classified)).coalesce(1).write.parquet(f"{out_dir}/summary")
-    finally:
-        classified.unpersist()
+    classified = C.classify(coding_lines(log), C.end_marker(candidates), C.topic_marker(candidates))
+    (classified.filter(F.col("reason").isNotNull()).select("line_id", "analysis", "reason", "value")
+     .write.partitionBy("analysis").parquet(f"{out_dir}/rejected"))
+    C.summary_of(spark, C.summary_counts(classified)).coalesce(1).write.parquet(f"{out_dir}/summary")
     rejected = spark.read.schema(REJECTED).parquet(f"{out_dir}/rejected").select(
         "line_id", "analysis", "reason", "value")
     return rejected, spark.read.parquet(f"{out_dir}/summary")
@@ -255,11 +287,11 @@ def run_quarantine(spark: SparkSession, log_path: str, out_dir: str) -> tuple[Da
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine job over ``data_dir``: writes the rejected lines as a table, returns it."""
-    rejected, _ = run_quarantine(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "quarantine"))
+    rejected, _ = run_quarantine(spark, table_path(data_dir, "coding_log"), work_dir(spark, "quarantine"))
     return rejected
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine job over ``data_dir``: writes the summary beside the table, returns it."""
-    _, summary = run_quarantine(spark, table_path(data_dir, "coding_log"), _job_dir(spark, "quarantine"))
+    _, summary = run_quarantine(spark, table_path(data_dir, "coding_log"), work_dir(spark, "quarantine"))
     return summary

@@ -23,7 +23,7 @@ from scoreline import rules
 from scoreline.functions.text import without_outer_chars
 from scoreline.operators.markers import at_or_after, before, first_position
 from scoreline.sources.lines import social_lines
-from scoreline.sources.tables import read_table, spread
+from scoreline.sources.tables import read_table
 
 PAYLOAD = T.ArrayType(T.StringType())
 
@@ -51,22 +51,6 @@ def events_of(feed: DataFrame) -> DataFrame:
                     F.when(is_comment, without_outer_chars(rest)).otherwise(rest).alias("rest")))
 
 
-def comments_of(events: DataFrame) -> DataFrame:
-    return events.filter(F.col("kind") == "comment").select(
-        "line_id", "received_at", F.array("owner", "post_id", "rest").alias("payload"))
-
-
-def likes_of(feed: DataFrame) -> DataFrame:
-    return feed.filter(F.col("kind") == "like").select(
-        "line_id", "received_at", F.slice(F.col("parts"), 3, F.size(F.col("parts"))).alias("payload"))
-
-
-def all_events_of(events: DataFrame) -> DataFrame:
-    unquoted = F.concat(F.slice(F.col("parts"), 1, 4), F.array(F.col("rest")))
-    return events.select("line_id", "received_at", F.when(F.col("kind") == "comment", unquoted)
-                         .otherwise(F.col("parts")).alias("payload"))
-
-
 def fanout_of(log: DataFrame, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
     """Every message of the fan-out: ``topic, line_id, received_at, payload, is_stop``."""
     lines = social_lines(log)
@@ -75,13 +59,22 @@ def fanout_of(log: DataFrame, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -
 
 
 def messages_before(lines: DataFrame, marker: Column, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
-    """Event messages of the lines before ``marker`` (all lines when it is null)."""
-    feed = before(lines, marker)
-    events = events_of(feed)
-    return (comments_of(events).withColumn("topic", F.lit(topics["comment"]))
-            .unionByName(likes_of(feed).withColumn("topic", F.lit(topics["like"])))
-            .unionByName(all_events_of(events).withColumn("topic", F.lit(topics["all"])))
-            .withColumn("is_stop", F.lit(False)))
+    """Event messages of the lines before ``marker`` (all lines when it is null).
+
+    Each line gives its one or two messages at once: comments without text none, comments and
+    likes one for their own topic, and every event one for the all-events topic.
+    """
+    parts, rest = F.col("parts"), F.get(F.col("parts"), 4)
+    is_comment, is_like = F.col("kind") == "comment", F.col("kind") == "like"
+    text = F.when(is_comment, without_outer_chars(rest)).otherwise(rest)
+    whole = F.when(is_comment, F.concat(F.slice(parts, 1, 4), F.array(text))).otherwise(parts)
+    message = lambda name, payload: F.struct(F.lit(topics[name]).alias("topic"), payload.alias("payload"))
+    messages = F.array(
+        F.when(is_comment & rest.isNotNull(), message("comment", F.array(F.get(parts, 2), F.get(parts, 3), text))),
+        F.when(is_like, message("like", F.slice(parts, 3, F.size(parts)))),
+        F.when(~is_comment | rest.isNotNull(), message("all", whole)))
+    sent = before(lines, marker).select("line_id", "received_at", F.explode(F.filter(messages, lambda m: m.isNotNull())).alias("m"))
+    return sent.select("line_id", "received_at", "m.payload", "m.topic", F.lit(False).alias("is_stop"))
 
 
 def stops_at(spark: SparkSession, marker: Column, topics: Mapping[str, str] = rules.SOCIAL_TOPICS) -> DataFrame:
@@ -99,7 +92,7 @@ def message_of(payload: Column, is_stop: Column) -> Column:
 
 
 def _log(spark, data_dir):
-    return spread(read_table(spark, data_dir, "social_log"))
+    return read_table(spark, data_dir, "social_log")
 
 
 def scan_social_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +105,21 @@ def parse_social_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_of(feed_of(_log(spark, data_dir))).select("line_id", "kind", "actor", "owner", "post_id", "rest")
 
 
+def _payloads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    lines = social_lines(_log(spark, data_dir))
+    topic = rules.SOCIAL_TOPICS[kind]
+    messages = messages_before(lines.filter(F.col("kind") == kind), feed_marker(lines))
+    return messages.filter(F.col("topic") == topic).select("line_id", "payload")
+
+
 def comment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the comments topic: owner, post and unquoted text."""
-    return comments_of(events_of(feed_of(_log(spark, data_dir)))).select("line_id", "payload")
+    return _payloads(spark, data_dir, "comment")
 
 
 def like_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the likes topic: the parts from the owner on."""
-    return likes_of(feed_of(_log(spark, data_dir))).select("line_id", "payload")
+    return _payloads(spark, data_dir, "like")
 
 
 def social_stop_markers(spark: SparkSession, data_dir: str) -> DataFrame:

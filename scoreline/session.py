@@ -32,14 +32,12 @@ def shared_root(spark: SparkSession) -> str:
     local session without the setting gets a fresh folder, once per session.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="scoreline-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="scoreline-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

@@ -30,18 +30,44 @@ def create_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructT
     spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
 
 
+class Attempt:
+    """One run of a micro-batch: tables are appended one by one and count only once committed."""
+
+    def __init__(self, spark: SparkSession, root: str, batch_id: int):
+        self._spark, self._root, self._batch = spark, root, batch_id
+        self._id = uuid.uuid4().hex
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Appends rows to a table and returns them as written, so they are computed once."""
+        tagged = rows.withColumn("_batch", F.lit(self._batch).cast("bigint")).withColumn("_attempt", F.lit(self._id))
+        tagged.write.mode("append").parquet(f"{self._root}/{name}")
+        written = self._spark.read.schema(tagged.schema).parquet(f"{self._root}/{name}")
+        return written.filter(F.col("_attempt") == self._id).select(*rows.columns)
+
+    def commit(self) -> None:
+        row = self._spark.createDataFrame([(self._batch, self._id)], _COMMITS)
+        row.coalesce(1).write.mode("append").parquet(f"{self._root}/_commits")
+
+
 def append_batch(spark: SparkSession, root: str, batch_id: int, frames: Mapping[str, DataFrame]) -> None:
     """Appends one micro-batch's rows to each named table, then commits them together."""
-    attempt = uuid.uuid4().hex
+    attempt = Attempt(spark, root, batch_id)
     for name, rows in frames.items():
-        (rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).withColumn("_attempt", F.lit(attempt))
-         .write.mode("append").parquet(f"{root}/{name}"))
-    spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
+        attempt.append(name, rows)
+    attempt.commit()
+
 
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 before: int | None = None, batch_col: str | None = None) -> DataFrame:
+    """The committed rows of one table, every micro-batch once.
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of one table, every micro-batch once."""
+    ``before`` leaves out that batch and later ones, which a repeated run must not see;
+    ``batch_col`` adds the batch's number under that name.
+    """
     rows = spark.read.schema(_with_tags(schema)).parquet(f"{root}/{name}")
     commits = spark.read.schema(_COMMITS).parquet(f"{root}/_commits").groupBy("_batch").agg(
         F.min("_attempt").alias("_attempt"))
-    return rows.join(commits, ["_batch", "_attempt"], "left_semi").select(*schema.fieldNames())
+    if before is not None:
+        commits = commits.filter(F.col("_batch") < before)
+    number = [F.col("_batch").alias(batch_col)] if batch_col else []
+    return rows.join(commits, ["_batch", "_attempt"], "left_semi").select(*schema.fieldNames(), *number)

@@ -6,7 +6,7 @@ line share their position.  The kind of a line is its first token, case-sensitiv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions.text import head_parts, tokens, trimmed
@@ -49,12 +49,17 @@ def social_lines(log: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
-    """A plain text log as an event log: one row per line, numbered in file order.
+    """Plain text logs as an event log: one row per line, in order of file path and line.
 
-    The line number is the file position (path, block start, row) turned into one
-    increasing id, and ``received_at`` is left null, so arrival order is file order.
+    Spark reads blocks of files in any order, so blocks are numbered by path and start, and
+    a line's id is its block's number followed by its place in the block.  ``received_at`` is
+    left null, so arrival order is the order of the ids.
     """
-    raw = spark.read.text(path)
-    return raw.select(F.monotonically_increasing_id().alias("line_id"),
-                      F.lit(None).cast("timestamp").alias("received_at"),
-                      F.col("value").alias("line"))
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_place"), F.col("value").alias("line"))
+    blocks = rows.select("_file", "_start").distinct()  # a row per file split
+    blocks = blocks.withColumn("_block", F.row_number().over(Window.orderBy("_file", "_start")).cast("bigint"))
+    return rows.join(blocks, ["_file", "_start"]).select(
+        F.shiftleft("_block", 33).bitwiseOR(F.col("_place")).alias("line_id"),
+        F.lit(None).cast("timestamp").alias("received_at"), "line")

@@ -16,17 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deals the rows over two tasks per core when the read yields fewer splits than cores.
-
-    A few large unsplittable inputs (one row group, a compressed text file) would
-    otherwise leave the per-line parsing to a few tasks.  Inputs with enough
-    splits are left as they are, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(2 * cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A CSV file with a header; types come from ``schema`` or, without one, are inferred."""
     reader = spark.read.option("header", True)

@@ -1,42 +1,28 @@
-"""The coding-platform router and consumers as Structured Streaming jobs.
+"""The coding log as a stream: its router, its accepted lines and its quarantine.
 
 Router: raw log stream -> scan -> route -> file topics, through Spark's file sink,
 whose commit log makes the output exactly-once across restarts.
 
 End markers arrive out of order: lines that lie after ``EOF`` in arrival order can
-reach the stream before it.  Two patterns handle that without rewriting output:
-
-* row outputs (accepted lines, the quarantine) are appended per micro-batch,
-  filtered by the markers seen so far, through :mod:`scoreline.sources.batches`;
-  a marker log is kept beside them and the final table is read through the
-  earliest marker, which hides rows written before it arrived;
-* running totals (language and category counts, leaderboard points, ratings and
-  upvotes) are kept in Spark's state store over every valid line, and upserted
-  into a totals table each micro-batch; the final table subtracts the
-  contribution of lines at or after the marker, read back from the topic files.
+reach the stream before it.  Accepted and rejected lines are appended per micro-batch,
+filtered by the markers seen so far, through :mod:`scoreline.sources.batches`; a marker
+log is kept beside them and the tables are read through the earliest marker, which
+hides rows written before it arrived.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from scoreline import rules, schemas
-from scoreline.functions.scoring import final_rating
-from scoreline.operators.markers import arrival, at_or_after, before
-from scoreline.operators.ranking import best_with_ties
+from scoreline.operators.markers import arrival, before
 from scoreline.plans import coding as C
-from scoreline.plans import coding_jobs as J
 from scoreline.sources.batches import append_batch, create_tables, read_batches
 from scoreline.sources.lines import coding_lines
-from scoreline.sources.tables import spread
-from scoreline.sources.topics import read_topics, stream_topics
+from scoreline.sources.topics import read_topics
 from scoreline.streaming.router import run_router
 from scoreline.streaming.sources import stream_files
 
@@ -89,21 +75,16 @@ def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: s
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # The parsed batch feeds three writes; keep it for the duration of this batch.
-        lines = coding_lines(spread(batch)).select("line_id", "received_at", "value", "tokens", "kind")
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            own = batch_markers(lines)
-            known = read_batches(session, out_dir, "markers", MARKERS).unionByName(own)
-            end, topic = _earliest(known, "end"), _earliest(known, "topic")
-            quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
-            append_batch(session, out_dir, batch_id, {
-                "markers": own,
-                "accepted": before(lines, end).select(*ACCEPTED.fieldNames()),
-                "quarantine": quarantine.select(*QUARANTINE.fieldNames()),
-            })
-        finally:
-            lines.unpersist()
+        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind")
+        own = batch_markers(lines)
+        known = read_batches(session, out_dir, "markers", MARKERS, before=batch_id).unionByName(own)
+        end, topic = _earliest(known, "end"), _earliest(known, "topic")
+        quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
+        append_batch(session, out_dir, batch_id, {
+            "markers": own,
+            "accepted": before(lines, end).select(*ACCEPTED.fieldNames()),
+            "quarantine": quarantine.select(*QUARANTINE.fieldNames()),
+        })
 
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -153,203 +134,3 @@ def stream_route_coding_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_router")
     run_router(spark, table_path(data_dir, "coding_log"), f"{out}/topics", f"{out}/checkpoint")
     return read_topics(spark, f"{out}/topics", rules.CODING_TOPICS.values())
-
-
-# -- consumers: running totals in the state store, upserted into a totals table ----------------
-
-def start_totals(rows: DataFrame, keys: list[str], measures: dict[str, Column], table: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Keeps ``measures`` per ``keys`` as streaming state; each micro-batch appends the changed
-    totals with its batch id, so the latest version of a key is its current total."""
-    totals = rows.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def current_totals(spark: SparkSession, table: str, keys: list[str], measures: list[str]) -> DataFrame:
-    """The latest upserted total of every key (a repeated batch wrote identical rows)."""
-    latest = spark.read.parquet(table).groupBy(*keys).agg(
-        F.max_by(F.struct(*measures), "_batch").alias("_t"))
-    return latest.select(*keys, *[F.col(f"_t.{m}").alias(m) for m in measures])
-
-
-def net_of(totals: DataFrame, late: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Totals minus the contribution of lines at or after the marker (one grouping, no join)."""
-    both = totals.select(*keys, *measures).unionByName(late.select(*keys, *[(-F.col(m)).alias(m) for m in measures]))
-    return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
-def _problem_measures(rows: DataFrame) -> DataFrame:
-    problems = C.problems_of(rows)
-    return problems.select("language", "category", F.lit(1).cast("bigint").alias("n"),
-                           (F.col("status") == "Passed").cast("bigint").alias("passed"))
-
-
-def _competition_measures(rows: DataFrame) -> DataFrame:
-    return C.points_of(C.competitions_of(rows)).select("comp_id", "user_id", "points",
-                                                       F.lit(1).cast("bigint").alias("n"))
-
-
-def _user_measures(rows: DataFrame, topics: Mapping[str, str]) -> DataFrame:
-    subs = rows.filter(F.col("topic").isin(topics["problem"], topics["competition"]))
-    sols = rows.filter(F.col("topic") == topics["solution"])
-    deltas = C.deltas_of(C.rated_of(subs)).select(
-        "user_id", "delta", F.lit(1).cast("bigint").alias("n_delta"),
-        F.lit(None).cast("bigint").alias("upvotes"), F.lit(0).cast("bigint").alias("n_upvotes"))
-    votes = C.solutions_of(sols).select(
-        "user_id", F.lit(None).cast("double").alias("delta"), F.lit(0).cast("bigint").alias("n_delta"),
-        "upvotes", F.lit(1).cast("bigint").alias("n_upvotes"))
-    return deltas.unionByName(votes)
-
-
-# What each consumer keeps: the topic kinds it reads, how a line becomes measures, its keys
-# and the measures summed per key.
-CONSUMERS = {
-    "problem_stats": (("problem",), _problem_measures, ["language", "category"], ["n", "passed"]),
-    "leaderboard": (("competition",), _competition_measures, ["comp_id", "user_id"], ["points", "n"]),
-    "user_stats": (("problem", "competition", "solution"), lambda r: _user_measures(r, rules.CODING_TOPICS),
-                   ["user_id"], ["delta", "n_delta", "upvotes", "n_upvotes"]),
-}
-
-
-def start_consumer(spark: SparkSession, name: str, topics_dir: str, state_dir: str, available_now: bool = True,
-                   files_per_trigger: int | None = None) -> StreamingQuery:
-    """Starts the running totals of consumer ``name`` over the file topics in ``topics_dir``.
-
-    Run it continuously (``available_now=False``) next to the router, and build the final
-    table or report at any time with the matching ``*_result`` function.
-    """
-    kinds, measure, keys, sums = CONSUMERS[name]
-    topics = [rules.CODING_TOPICS[k] for k in kinds]
-    stream = J.topic_lines(stream_topics(spark, topics_dir, topics, files_per_trigger))
-    return start_totals(measure(stream), keys, {m: F.sum(m) for m in sums}, f"{state_dir}/totals",
-                        f"{state_dir}/checkpoint", available_now)
-
-
-def consumer_state(spark: SparkSession, name: str, topics_dir: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The consumer's topic rows as written (tokenized) and its current totals."""
-    kinds, _, keys, sums = CONSUMERS[name]
-    topics = [rules.CODING_TOPICS[k] for k in kinds]
-    rows = J.topic_lines(read_topics(spark, topics_dir, topics))
-    return rows, current_totals(spark, f"{state_dir}/totals", keys, sums)
-
-
-def _write_when_final(report: DataFrame, path: str) -> None:
-    """Writes the report's JSON document only once its markers are seen (else an empty folder)."""
-    final = report.filter(F.col("is_final"))
-    final.select(F.to_json(F.struct(*report.columns)).alias("value")).coalesce(1).write.text(path)
-
-
-def _final_dir(state_dir: str, name: str) -> str:
-    return f"{state_dir}/final/{name}/{uuid.uuid4().hex}"
-
-
-def problem_stats_result(spark: SparkSession, topics_dir: str, state_dir: str) -> DataFrame:
-    """The first consumer's report from its current totals, cut at the problem topic's marker."""
-    _, _, keys, sums = CONSUMERS["problem_stats"]
-    rows, totals = consumer_state(spark, "problem_stats", topics_dir, state_dir)
-    marker = C.end_marker(rows)
-    net = net_of(totals, _problem_measures(at_or_after(rows, marker)), keys, sums).filter(F.col("n") > 0)
-    langs = net.groupBy("language").agg(F.sum("n").alias("submissions"))
-    rates = net.groupBy("category").agg(F.sum("passed").alias("passed"), F.sum("n").alias("total"))
-    best_langs = best_with_ties(langs, F.col("submissions"))
-    hardest = best_with_ties(rates.withColumn("_exact", C.exact_ratio(F.col("passed"), F.col("total"))),
-                             F.col("_exact"), largest=False)
-    tagged = best_langs.select(F.lit("lang").alias("tag"), F.col("language").alias("item")).unionByName(
-        hardest.select(F.lit("cat").alias("tag"), F.col("category").alias("item")))
-    report = tagged.agg(J.sorted_names("lang").alias("most_used_language"),
-                        J.sorted_names("cat").alias("most_difficult_category")).withColumn(
-        "is_final", marker.isNotNull())
-    _write_when_final(report, _final_dir(state_dir, "problem_report"))
-    return report
-
-
-def leaderboard_result(spark: SparkSession, topics_dir: str, state_dir: str) -> DataFrame:
-    """The second consumer's final leaderboard table (written with its report) from its totals."""
-    _, _, keys, sums = CONSUMERS["leaderboard"]
-    rows, totals = consumer_state(spark, "leaderboard", topics_dir, state_dir)
-    marker = C.end_marker(rows)
-    board = net_of(totals, _competition_measures(at_or_after(rows, marker)), keys, sums)
-    final_dir = _final_dir(state_dir, "leaderboard")
-    board.filter(F.col("n") > 0).select("comp_id", "user_id", "points").write.parquet(f"{final_dir}/table")
-    final = spark.read.parquet(f"{final_dir}/table")
-    _write_when_final(J.leaderboard_report_of(final, marker.isNotNull()), f"{final_dir}/report")
-    return final
-
-
-def user_stats_result(spark: SparkSession, topics_dir: str, state_dir: str,
-                      start: int = rules.START_RATING) -> DataFrame:
-    """The third consumer's final per-user table (written with its report) from its totals."""
-    topics = rules.CODING_TOPICS
-    _, _, keys, sums = CONSUMERS["user_stats"]
-    rows, totals = consumer_state(spark, "user_stats", topics_dir, state_dir)
-    firsts = rows.filter(F.col("kind") == rules.END_MARKER).groupBy("topic").agg(F.min(arrival()).alias("_m"))
-    late = rows.join(F.broadcast(firsts), "topic").filter(arrival() >= F.col("_m"))
-    net = net_of(totals, _user_measures(late, topics), keys, sums)
-    stats = net.filter((F.col("n_delta") > 0) | (F.col("n_upvotes") > 0)).select(
-        "user_id",
-        F.when(F.col("n_delta") > 0, final_rating(F.lit(float(start)) + F.col("delta"))).alias("rating"),
-        F.when(F.col("n_upvotes") > 0, F.col("upvotes")).alias("upvotes"))
-    final_dir = _final_dir(state_dir, "users")
-    stats.write.parquet(f"{final_dir}/table")
-    final = spark.read.parquet(f"{final_dir}/table")
-    is_final = firsts.agg(F.count("*").alias("n")).scalar() == len(topics)
-    report = J.user_report_of(final.filter(F.col("rating").isNotNull()).select("user_id", "rating"),
-                              final.filter(F.col("upvotes").isNotNull()).select("user_id", "upvotes"), is_final)
-    _write_when_final(report, f"{final_dir}/report")
-    return final
-
-
-def _route_and_consume(spark, log_path, out_dir, name, files_per_trigger):
-    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router",
-               files_per_trigger=files_per_trigger)
-    start_consumer(spark, name, f"{out_dir}/topics", f"{out_dir}/{name}",
-                   files_per_trigger=files_per_trigger).awaitTermination()
-    return f"{out_dir}/topics", f"{out_dir}/{name}"
-
-
-def run_problem_stats(spark: SparkSession, log_path: str, out_dir: str,
-                      files_per_trigger: int | None = None) -> DataFrame:
-    """Router and first consumer as streams over everything the log holds now; returns the report."""
-    return problem_stats_result(spark, *_route_and_consume(spark, log_path, out_dir, "problem_stats",
-                                                           files_per_trigger))
-
-
-def run_leaderboard(spark: SparkSession, log_path: str, out_dir: str,
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Router and second consumer as streams over everything the log holds now; returns the table."""
-    return leaderboard_result(spark, *_route_and_consume(spark, log_path, out_dir, "leaderboard",
-                                                         files_per_trigger))
-
-
-def run_user_stats(spark: SparkSession, log_path: str, out_dir: str, start: int = rules.START_RATING,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """Router and third consumer as streams over everything the log holds now; returns the table."""
-    return user_stats_result(spark, *_route_and_consume(spark, log_path, out_dir, "user_stats",
-                                                        files_per_trigger), start)
-
-
-def _job(spark, data_dir, name):
-    from scoreline.session import work_dir
-    from scoreline.sources.tables import table_path
-    return table_path(data_dir, "coding_log"), work_dir(spark, name)
-
-
-def stream_problem_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming first consumer over the whole log: its final report."""
-    return run_problem_stats(spark, *_job(spark, data_dir, "stream_problem_stats"))
-
-
-def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming second consumer over the whole log: its final leaderboard table."""
-    return run_leaderboard(spark, *_job(spark, data_dir, "stream_leaderboard"))
-
-
-def stream_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The streaming third consumer over the whole log: its final per-user table."""
-    return run_user_stats(spark, *_job(spark, data_dir, "stream_user_stats"))

@@ -8,9 +8,9 @@ from scoreline.plans import coding, coding_sql
 from tests.helpers import assert_same_as_sql
 
 QUERIES = [
-    "scan_coding_lines", "tokenize_coding_lines", "route_coding_events", "broadcast_unrouted", "cut_at_eof",
+    "scan_coding_lines", "tokenize_coding_lines", "broadcast_unrouted", "cut_at_eof",
     "late_events_after_eof", "eof_barrier", "parse_problems", "parse_competitions", "parse_solutions",
-    "parse_rated_submissions", "rejected_events", "rejection_summary", "submission_points", "rating_deltas",
+    "parse_rated_submissions", "submission_points", "rating_deltas",
     "language_counts", "category_pass_rates", "most_used_languages", "hardest_categories",
     "competition_leaderboard", "user_ratings", "user_ratings_ordered", "user_upvotes", "best_contributors",
     "user_stats", "language_pass_rates", "competition_activity",

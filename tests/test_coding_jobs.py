@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoreline.plans import coding, coding_jobs, coding_sql
 from tests.helpers import as_bag, assert_same_as_sql, log_rows, write_tables
@@ -62,7 +63,7 @@ def test_hand_worked_reports(spark, hand_log):
 
 
 def test_hand_worked_routing_counts(spark, hand_log):
-    counts = {r.topic: r["count"] for r in coding.route_coding_events(spark, hand_log).groupBy("topic").count().collect()}
+    counts = {r.topic: r["count"] for r in coding_jobs.routed_topics(spark, hand_log).groupBy("topic").count().collect()}
     assert counts == {"problem": 6, "competition": 6, "solution": 4}
 
 
@@ -71,7 +72,7 @@ def test_report_documents_are_json(spark, hand_log, scratch):
     coding_jobs.run_coding_platform(spark, f"{hand_log}/coding_log.parquet", out).collect()
     text = spark.read.text(f"{out}/reports/leaderboard_report").collect()[0].value
     assert json.loads(text) == {"leaderboard": {"c1": {"u1": 28800, "u2": 173}, "c2": {"u10": 0}}, "is_final": True}
-    rejected = spark.read.parquet(f"{out}/rejected").collect()
+    rejected = spark.read.parquet(f"{out}/facts").filter("rejected = 'true'").collect()
     assert {(r.line_id, r.analysis, r.reason) for r in rejected} == {(9, "leaderboard", "bad_number"),
                                                                     (9, "ratings", "bad_number")}
 
@@ -100,7 +101,7 @@ def test_edge_cases(spark, scratch):
     ordered = {r.user_id: r.rating for r in coding.user_ratings_ordered(spark, folder).collect()}
     assert (ratings["u6"], ordered["u6"]) == (1298, 1297)
     assert ratings["u5"] == 1300
-    reasons = as_bag(coding.rejected_events(spark, folder).collect(), ["line_id", "analysis", "reason"])
+    reasons = as_bag(coding_jobs.quarantine(spark, folder).collect(), ["line_id", "analysis", "reason"])
     assert reasons == as_bag([
         {"line_id": 1, "analysis": "problem_stats", "reason": "token_count"},
         {"line_id": 2, "analysis": "ratings", "reason": "bad_number"},
@@ -123,3 +124,26 @@ def test_positions_on_empty_input(spark, scratch):
     for query in (coding.most_used_languages, coding.hardest_categories, coding.best_contributors,
                   coding.competition_leaderboard, coding.user_ratings_ordered, coding.user_stats):
         assert query(spark, folder).count() == 0
+
+
+def test_largest_votes_and_close_fractions(spark, scratch):
+    # Made-up lines: totals beyond 64 bits must not stop the job, and equal fractions must tie.
+    big = 9_000_000_000_000_000_000
+    lines = [f"solution u1 p1 s1 {big}", f"solution u1 p1 s2 {big}", f"solution u2 p1 s3 {big}"]
+    lines += [f"problem u3 p1 {c} Easy s4 {status} C 100" for c, statuses in (
+        ("A", "PFF"), ("B", "PPFFFF"), ("C", "PPFFF")) for status in statuses.replace("P", "Passed ").replace("F", "Failed ").split()]
+    folder = write_tables(spark, scratch, coding_log=log_rows([*lines, "EOF"]))
+    assert {r.user_id: r.upvotes for r in coding.user_upvotes(spark, folder).collect()} == {"u1": None, "u2": big}
+    assert [r.user_id for r in coding.best_contributors(spark, folder).collect()] == ["u1"]
+    assert [r.category for r in coding.hardest_categories(spark, folder).orderBy("position").collect()] == ["A", "B"]
+    report = coding_jobs.coding_platform_reports(spark, folder).first()
+    assert (report["best_contributor"], report["most_difficult_category"]) == (["u1"], ["A", "B"])
+
+
+def test_topics_are_written_in_arrival_order(spark, data_root):
+    rows = coding_jobs.routed_topics(spark, f"{data_root}/odd")
+    files = rows.select("*", F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"))
+    parts = {}
+    for r in files.orderBy("at").collect():
+        parts.setdefault(r["file"], []).append((r["received_at"], r["line_id"]))
+    assert all(part == sorted(part) for part in parts.values())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline import schemas
-from scoreline.plans import coding, medals, social
+from scoreline.plans import coding, coding_jobs, medals, social
 from scoreline.sources.lines import read_text_lines, social_lines
 from scoreline.sources.tables import read_csv
 from scoreline.sources.topics import read_topics, write_topics
@@ -24,7 +24,7 @@ def _plan(df) -> str:
 
 
 def test_routing_copies_each_line_once_or_three_times(spark, data_root):
-    routed = coding.route_coding_events(spark, f"{data_root}/odd")
+    routed = coding_jobs.routed_topics(spark, f"{data_root}/odd")
     copies = {r["count"] for r in routed.groupBy("line_id", "received_at", "value").count().collect()}
     scanned = coding.scan_coding_lines(spark, f"{data_root}/odd")
     dup = {r["count"] for r in scanned.groupBy("line_id", "received_at", "value").count().collect()}
@@ -32,7 +32,7 @@ def test_routing_copies_each_line_once_or_three_times(spark, data_root):
 
 
 def test_accepted_plus_rejected_is_the_input_of_each_analysis(spark, data_root):
-    summary = coding.rejection_summary(spark, f"{data_root}/odd").collect()
+    summary = coding_jobs.quarantine_summary(spark, f"{data_root}/odd").collect()
     accepted = {r.analysis: r.accepted for r in summary if r.reason is None}
     rejected = {}
     for r in summary:
@@ -59,7 +59,7 @@ def test_repartitioned_input_changes_no_result(spark, data_root, scratch):
 
 
 @pytest.mark.parametrize("query", [
-    medals.athlete_rank, medals.medal_report, coding.rejected_events, coding.user_ratings_ordered,
+    medals.athlete_rank, medals.medal_report, coding_jobs.quarantine, coding.user_ratings_ordered,
     coding.competition_leaderboard, social.parse_social_events,
 ])
 def test_plans_have_no_python_udfs(spark, data_root, query):
@@ -104,8 +104,18 @@ def test_text_log_lines_in_file_order(spark, scratch):
     assert fan.filter("is_stop").count() == 3
 
 
+def test_text_logs_follow_the_order_of_their_files(spark, scratch):
+    # Made-up feed lines; Spark reads the larger second file first.
+    with open(f"{scratch}/a.txt", "w", encoding="utf-8") as f:
+        f.write("like @a @b 1\n")
+    with open(f"{scratch}/b.txt", "w", encoding="utf-8") as f:
+        f.write("like @a @b 2\nEOF\n" + "like @a @b 3\n" * 50)
+    likes = social.fanout_of(read_text_lines(spark, scratch)).filter("topic = 'likes' and not is_stop").collect()
+    assert sorted(r.payload[1] for r in likes) == ["1", "2"]
+
+
 def test_topics_round_trip(spark, data_root, scratch):
-    routed = coding.route_coding_events(spark, f"{data_root}/sf0.001")
+    routed = coding_jobs.routed_topics(spark, f"{data_root}/sf0.001")
     write_topics(routed, f"{scratch}/topics")
     back = read_topics(spark, f"{scratch}/topics", ["problem", "competition", "solution"])
     cols = ["topic", "line_id", "received_at", "value"]

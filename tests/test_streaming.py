@@ -7,12 +7,16 @@ added only after a first run, which then resumes from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline import schemas
 from scoreline.plans import coding, coding_jobs, social
 from scoreline.sources.tables import table_path
 from scoreline.streaming import coding as stream_coding
+from scoreline.streaming import consumers
 from scoreline.streaming import social as stream_social
 from tests.helpers import as_bag
 
@@ -60,7 +64,7 @@ def test_ingest_equals_batch(spark, coding_split):
         coding.cut_at_eof(spark, folder).collect(), cols)
     cols = ["line_id", "analysis", "reason", "value"]
     assert as_bag(stream_coding.read_quarantine(spark, out).collect(), cols) == as_bag(
-        coding.rejected_events(spark, folder).collect(), cols)
+        coding_jobs.quarantine(spark, folder).collect(), cols)
 
 
 def test_router_equals_batch(spark, coding_split):
@@ -74,34 +78,63 @@ def test_router_equals_batch(spark, coding_split):
     _twice(run, add_rest)
     got = coding_jobs.read_topics(spark, f"{out}/topics", ["problem", "competition", "solution"])
     cols = ["topic", "line_id", "received_at", "value"]
-    assert as_bag(got.collect(), cols) == as_bag(coding.route_coding_events(spark, folder).collect(), cols)
+    assert as_bag(got.collect(), cols) == as_bag(coding_jobs.routed_topics(spark, folder).collect(), cols)
 
 
-def test_problem_stats_equal_batch(spark, coding_split):
-    folder, add_rest = coding_split
-    out = f"{folder}/problems"
-    [got] = _twice(lambda: stream_coding.run_problem_stats(spark, table_path(folder, "coding_log"), out,
-                                                           files_per_trigger=1).collect(), add_rest)
-    [want] = coding_jobs.problem_report(spark, folder).collect()
-    assert got == want
+TOPICS = {"problem": "tasks", "competition": "contests", "solution": "answers"}
 
 
-def test_leaderboard_equals_batch(spark, coding_split):
+def test_consumers_equal_batch_with_other_topic_names(spark, coding_split):
     folder, add_rest = coding_split
-    out = f"{folder}/board"
-    got = _twice(lambda: stream_coding.run_leaderboard(spark, table_path(folder, "coding_log"), out,
-                                                       files_per_trigger=1).collect(), add_rest)
+    run = lambda: consumers.run_platform(spark, table_path(folder, "coding_log"), f"{folder}/live", topics=TOPICS,
+                                         files_per_trigger=1)
+    state = _twice(run, add_rest)
+    for name, batch in (("problem_report", coding_jobs.problem_report), ("leaderboard_report", coding_jobs.leaderboard_report),
+                        ("user_report", coding_jobs.user_report)):
+        written = consumers.read_report(spark, name, f"{state}/{name}").collect()
+        assert written == batch(spark, folder).collect() and written[0]["is_final"]
     cols = ["comp_id", "user_id", "points"]
-    assert as_bag(got, cols) == as_bag(coding.competition_leaderboard(spark, folder).collect(), cols)
-
-
-def test_user_stats_equal_batch(spark, coding_split):
-    folder, add_rest = coding_split
-    out = f"{folder}/users"
-    got = _twice(lambda: stream_coding.run_user_stats(spark, table_path(folder, "coding_log"), out,
-                                                      files_per_trigger=1).collect(), add_rest)
+    assert as_bag(consumers.leaderboard_table(spark, f"{state}/leaderboard_report").collect(), cols) == as_bag(
+        coding.competition_leaderboard(spark, folder).collect(), cols)
     cols = ["user_id", "rating", "upvotes"]
-    assert as_bag(got, cols) == as_bag(coding.user_stats(spark, folder).collect(), cols)
+    assert as_bag(consumers.user_table(spark, f"{state}/user_report").collect(), cols) == as_bag(
+        coding.user_stats(spark, folder).collect(), cols)
+    cols = ["line_id", "analysis", "reason", "value"]
+    rejected = [r for name in coding_jobs.REPORTS for r in consumers.read_rejected(spark, f"{state}/{name}").collect()]
+    assert as_bag(rejected, cols) == as_bag(coding_jobs.quarantine(spark, folder).collect(), cols)
+
+
+def _add(spark, folder, lines, first):
+    """Made-up log lines, appended as one file; ``first`` is the first line's number."""
+    rows = [(first + i, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=first + i), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, schemas.EVENT_LOG).coalesce(1).write.mode("append").parquet(f"{folder}/coding_log.parquet")
+
+
+@pytest.mark.parametrize("runtime", ["1e-15", "1e-308", "100"])
+def test_a_marker_that_arrives_late_leaves_no_trace_of_later_lines(spark, scratch, runtime):
+    run = lambda: consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live")
+    _add(spark, scratch, ["problem u1 p1 DP Easy s1 Passed C 1000", "competition c1 u1 p1 DP Easy s2 Passed C 100 10"], 0)
+    _add(spark, scratch, [f"problem u1 p1 DP Hard s3 Passed C {runtime}", "competition c1 u2 p1 DP Easy s4 Passed C 100 10",
+                          "solution u3 p1 s5 7"], 10)
+    state = run()
+    assert consumers.user_table(spark, f"{state}/user_report").count() == 3
+    assert not consumers.read_report(spark, "user_report", f"{state}/user_report").first()["is_final"]
+    _add(spark, scratch, ["EOF"], 5)
+    state = run()
+    users = {r["user_id"]: (r["rating"], r["upvotes"]) for r in consumers.user_table(spark, f"{state}/user_report").collect()}
+    assert users == {"u1": (1329, None)}  # 1200 + (32 * 0.3 + 10) + (32 * 0.3 + 100)
+    assert [r["user_id"] for r in consumers.leaderboard_table(spark, f"{state}/leaderboard_report").collect()] == ["u1"]
+    assert consumers.read_report(spark, "user_report", f"{state}/user_report").first()["is_final"]
+
+
+def test_lines_routed_but_not_consumed_change_nothing(spark, scratch):
+    _add(spark, scratch, ["competition c1 u1 p1 DP Easy s2 Passed C 100 10", "EOF"], 0)
+    state = consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live")
+    before = consumers.leaderboard_table(spark, f"{state}/leaderboard_report").collect()
+    _add(spark, scratch, ["competition c1 u1 p1 DP Easy s9 Passed C 100 10"], 10)
+    stream_coding.run_router(spark, table_path(scratch, "coding_log"), f"{scratch}/live/topics",
+                             f"{scratch}/live/checkpoints/router")
+    assert consumers.leaderboard_table(spark, f"{state}/leaderboard_report").collect() == before
 
 
 def test_social_fanout_equals_batch(spark, social_split):
