@@ -165,9 +165,9 @@ def eof_barrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- typed submissions ----------------------------------------------------------
 
-def problems_of(cut: DataFrame) -> DataFrame:
+def problems_of(cut: DataFrame, *extra: str) -> DataFrame:
     rows = cut.filter((F.col("kind") == "problem") & problem_stats_reason().isNull())
-    return rows.select("line_id", *[_t(i + 1).alias(c) for i, c in enumerate(PROBLEM_FIELDS)])
+    return rows.select("line_id", *extra, *[_t(i + 1).alias(c) for i, c in enumerate(PROBLEM_FIELDS)])
 
 
 def competitions_of(cut: DataFrame) -> DataFrame:
@@ -176,9 +176,9 @@ def competitions_of(cut: DataFrame) -> DataFrame:
                        plain_long(_t(9)).alias("runtime"), plain_long(_t(10)).alias("time_taken"))
 
 
-def solutions_of(cut: DataFrame) -> DataFrame:
+def solutions_of(cut: DataFrame, *extra: str) -> DataFrame:
     rows = cut.filter((F.col("kind") == "solution") & upvotes_reason().isNull())
-    return rows.select("line_id", _t(1).alias("user_id"), _t(2).alias("problem_id"),
+    return rows.select("line_id", *extra, _t(1).alias("user_id"), _t(2).alias("problem_id"),
                        _t(3).alias("submission_id"), plain_long(_t(4)).alias("upvotes"))
 
 
@@ -193,32 +193,34 @@ def rated_of(cut: DataFrame, *extra: str) -> DataFrame:
         plain_double(_rated_runtime_token()).alias("runtime"))
 
 
-def _end_cut(spark, data_dir):
+def end_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines before the log's end marker."""
     return before(log_lines(spark, data_dir), end_marker(marker_lines(spark, data_dir)))
 
 
-def _topic_cut(spark, data_dir):
+def topic_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines before the marker that ends every topic."""
     return before(log_lines(spark, data_dir), topic_marker(marker_lines(spark, data_dir)))
 
 
 def parse_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem lines of exactly 9 tokens before the end marker, as text fields."""
-    return problems_of(_end_cut(spark, data_dir))
+    return problems_of(end_cut(spark, data_dir))
 
 
 def parse_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competition lines with integer runtime and time taken, before the end marker."""
-    return competitions_of(_end_cut(spark, data_dir))
+    return competitions_of(end_cut(spark, data_dir))
 
 
 def parse_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solution lines with integer upvotes, before the solution topic's marker."""
-    return solutions_of(_topic_cut(spark, data_dir))
+    return solutions_of(topic_cut(spark, data_dir))
 
 
 def parse_rated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problem and competition submissions with a finite, non-zero float runtime."""
-    return rated_of(_topic_cut(spark, data_dir))
+    return rated_of(topic_cut(spark, data_dir))
 
 
 # -- quarantine -------------------------------------------------------------------
@@ -402,7 +404,7 @@ def user_ratings(spark: SparkSession, data_dir: str, start: int = rules.START_RA
 
 def user_ratings_ordered(spark: SparkSession, data_dir: str, start: int = rules.START_RATING) -> DataFrame:
     """Final rating per user, summed in arrival order exactly as a running float total."""
-    rated = rated_of(_topic_cut(spark, data_dir), "received_at")
+    rated = rated_of(topic_cut(spark, data_dir), "received_at")
     return ordered_ratings_of(deltas_of(rated, "received_at"), start)
 
 
@@ -429,7 +431,7 @@ def user_stats_of(deltas: DataFrame, solutions: DataFrame, start: int = rules.ST
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and total upvotes per user, from one pass over the cut log."""
-    cut = _topic_cut(spark, data_dir)
+    cut = topic_cut(spark, data_dir)
     return user_stats_of(deltas_of(rated_of(cut)), solutions_of(cut))
 
 

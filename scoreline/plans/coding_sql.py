@@ -209,3 +209,30 @@ STREAM_REJECTED_EVENTS = REJECTED_EVENTS
 STREAM_PROBLEM_STATS = PROBLEM_REPORT
 STREAM_LEADERBOARD = _with(_COMPETITIONS, _POINTS, _BOARD) + "SELECT comp_id, user_id, points FROM board"
 STREAM_USER_STATS = USER_STATS
+
+# Daily and per-problem views.
+CONTRIBUTOR_ACTIVITY = _with(f"""daily AS (
+  SELECT tokens[2] AS user_id, CAST(received_at AS DATE) AS day, count(*) AS solutions,
+         CAST(sum({_int('tokens[5]')}) AS DECIMAL(38, 0)) AS upvotes
+  FROM cut_top WHERE kind = 'solution' AND len(tokens) >= 5 AND {_int('tokens[5]')} IS NOT NULL GROUP BY ALL)""") + """
+SELECT d.*, (SELECT CAST(sum(upvotes) AS DECIMAL(38, 0)) FROM daily e WHERE e.user_id = d.user_id AND e.day <= d.day)
+       AS total_upvotes FROM daily d"""
+USER_RATING_HISTORY = _with(_RATED, _DELTAS) + """
+SELECT user_id, day, count(*) FILTER (WHERE on_day = day) AS submissions,
+       CAST(trunc(round(CAST(1200 AS DOUBLE) + sum(delta), 6)) AS BIGINT) AS rating
+FROM (SELECT user_id, CAST(received_at AS DATE) AS on_day, delta FROM deltas) x
+JOIN (SELECT DISTINCT user_id, CAST(received_at AS DATE) AS day FROM deltas) y USING (user_id)
+WHERE on_day <= day GROUP BY user_id, day"""
+SEASON_STANDINGS = _with(_COMPETITIONS, _POINTS, _BOARD) + """
+SELECT user_id, count(*) AS competitions, count(*) FILTER (WHERE place = 1) AS wins,
+       count(*) FILTER (WHERE place <= 3) AS podiums, min(place) AS best_place
+FROM (SELECT user_id, rank() OVER (PARTITION BY comp_id ORDER BY points DESC) AS place FROM board) p GROUP BY user_id"""
+PROBLEM_DIFFICULTY = _with(f"""tries AS (
+  SELECT DISTINCT tokens[3] AS problem_id, tokens[2] AS user_id, tokens[7] AS status, received_at, line_id
+  FROM cut_end WHERE kind = 'problem' AND len(tokens) = 9),
+counted AS (SELECT *, row_number() OVER (PARTITION BY problem_id, user_id ORDER BY received_at, line_id) AS attempt
+            FROM tries),
+users AS (SELECT problem_id, user_id, min(attempt) FILTER (WHERE status = 'Passed') AS needed FROM counted GROUP BY ALL)""") + """
+SELECT problem_id, count(*) AS users, count(needed) AS solvers,
+       CAST(count(needed) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS solve_rate, avg(needed) AS mean_attempts
+FROM users GROUP BY problem_id"""

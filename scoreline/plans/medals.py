@@ -15,12 +15,14 @@ adaptive execution splits the hot coach's partition when a sort-merge join skews
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline import rules
 from scoreline.functions.scoring import medal_points, uppercase_strings
+from scoreline.functions.text import trimmed
 from scoreline.operators.ranking import position, rank_within, top_k
 from scoreline.sources.tables import read_table
 
@@ -297,3 +299,31 @@ def run_medal_job_from_csv(spark: SparkSession, athlete_csvs: Mapping[int, str],
                              read_csv(spark, coaches_csv, schemas.COACHES), countries, k)
     report.coalesce(1).write.text(output_path)
     return spark.read.text(output_path).select(F.col("value").alias("report"))
+
+
+#: Other names of countries, upper-cased.
+COUNTRY_ALIASES = {"U.S.A.": "USA", "UNITED STATES": "USA", "PR CHINA": "CHINA", "BHARAT": "INDIA"}
+
+
+def country_medal_table(spark: SparkSession, data_dir: str,
+                        aliases: Mapping[str, str] = MappingProxyType(COUNTRY_ALIASES)) -> DataFrame:
+    """Medals and points of every athlete country at each of the Games, best country first.
+
+    Texts are compared upper-cased and without outer white space.  A medal counts once for each
+    country of the entries that it was won in, however often its row is repeated.
+    """
+    neat = lambda name: trimmed(F.col(name)).alias(name)
+    keys = [neat("id"), neat("sport"), neat("event"), "year"]
+    medals, entries = _inputs(spark, data_dir)
+    won = medals.select(*keys, neat("medal")).distinct()
+    won = won.withColumn("points", medal_points(F.col("year"), F.col("medal"))).filter("points is not null")
+    country = trimmed(F.col("country"))
+    for other, name in aliases.items():
+        country = F.when(trimmed(F.col("country")) == other, F.lit(name)).otherwise(country)
+    homes = entries.select(*keys, country.alias("country")).filter("country <> ''").distinct()
+    count = lambda medal: F.count_if(F.col("medal") == medal)
+    table = won.join(homes, ["id", "sport", "event", "year"]).groupBy("year", "country").agg(
+        count("GOLD").alias("golds"), count("SILVER").alias("silvers"), count("BRONZE").alias("bronzes"),
+        F.sum("points").alias("total_points"))
+    best = [F.desc(c) for c in ("total_points", "golds", "silvers", "bronzes")]
+    return table.withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy(*best, "country")))

@@ -112,3 +112,23 @@ COACH_COUNTRY_SPREAD = (f"WITH {_ENTRIES}, {_MEDALS}, {_COACHES}, {_MATCHED}, {_
                         """SELECT coach_id, coach_name, list_sort(list_distinct(list(country))) AS countries,
   CAST(count(DISTINCT country) AS INTEGER) AS n_countries, CAST(sum(points) AS BIGINT) AS total_points
 FROM with_coaches GROUP BY coach_id, coach_name HAVING count(DISTINCT country) > 1""")
+
+
+def _neat(col: str) -> str:
+    return rf"regexp_replace({_u(col)}, '^[\t\n\x0B\f\r\p{{Zs}}]+|[\t\n\x0B\f\r\p{{Zs}}]+$', '', 'g')"
+
+
+COUNTRY_MEDAL_TABLE = f"""WITH won AS (
+  SELECT DISTINCT {_neat('id')} AS id, {_neat('sport')} AS sport, {_neat('event')} AS event, year, {_neat('medal')} AS medal
+  FROM medals),
+named AS (SELECT {_neat('id')} AS id, {_neat('sport')} AS sport, {_neat('event')} AS event, year,
+                 {_neat('country')} AS country FROM athletes),
+homes AS (SELECT DISTINCT id, sport, event, year, CASE country WHEN 'U.S.A.' THEN 'USA' WHEN 'UNITED STATES' THEN 'USA'
+            WHEN 'PR CHINA' THEN 'CHINA' WHEN 'BHARAT' THEN 'INDIA' ELSE country END AS country
+          FROM named WHERE country <> ''),
+totals AS (
+  SELECT year, country, count(*) FILTER (WHERE medal = 'GOLD') AS golds, count(*) FILTER (WHERE medal = 'SILVER') AS silvers,
+         count(*) FILTER (WHERE medal = 'BRONZE') AS bronzes, CAST(sum({_POINTS}) AS BIGINT) AS total_points
+  FROM won JOIN homes USING (id, sport, event, year) WHERE {_POINTS} IS NOT NULL GROUP BY year, country)
+SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY total_points DESC, golds DESC, silvers DESC, bronzes DESC,
+                                  country) AS INTEGER) AS rank FROM totals"""

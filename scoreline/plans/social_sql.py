@@ -49,3 +49,13 @@ FROM lines JOIN marker ON received_at > m_at OR (received_at = m_at AND line_id
 
 # The streaming fan-out returns what the batch fan-out returns over the whole feed.
 STREAM_SOCIAL_FANOUT = SOCIAL_FANOUT
+
+POST_ENGAGEMENT = f"""WITH {_SCAN},
+reactions AS (SELECT * FROM events WHERE kind IN ('comment', 'like', 'share') AND owner IS NOT NULL AND post_id IS NOT NULL),
+recipients AS (SELECT owner, post_id, unnest(string_split_regex(rest, '{_WS}+')) AS recipient
+               FROM reactions WHERE kind = 'share'),
+reached AS (SELECT owner, post_id, count(DISTINCT recipient) AS reached FROM recipients WHERE recipient <> '' GROUP BY ALL)
+SELECT r.owner, r.post_id, count(*) FILTER (WHERE kind = 'comment') AS comments,
+       count(*) FILTER (WHERE kind = 'like') AS likes, count(*) FILTER (WHERE kind = 'share') AS shares,
+       count(DISTINCT actor) AS actors, coalesce(max(reached), 0) AS reached
+FROM reactions r LEFT JOIN reached s ON r.owner = s.owner AND r.post_id = s.post_id GROUP BY r.owner, r.post_id"""
