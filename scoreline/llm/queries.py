@@ -63,7 +63,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
     labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").filter(fold != 2)
     model = toxicity.learn(docs, labels)
-    return model.score(docs).select("doc_id", (fold == 2).alias("held_out"), "score",
+    return model.add_score(docs.select("doc_id", "text")).select("doc_id", (fold == 2).alias("held_out"), "score",
                                     (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

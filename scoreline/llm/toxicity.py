@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scoreline.llm.components import stored
 from scoreline.session import ship_package
@@ -28,7 +29,8 @@ _OPENING, _CLOSING = "\"“„«‘‹", "\"”“»’›"
 #: Words that announce reported speech or talk about a word, in English, German, French and Spanish.
 REPORTING = frozenset("said says called calls word term quote quoted quotes wrote sagte nannte wort zitat "
                       "schrieb dit mot terme citation dijo palabra término cita escribió".split())
-FEATURES = 4
+FEATURES = 2
+EDIT_WEIGHT, QUOTED_WEIGHT = 0.6, 0.2  # of a match, for every edit and for standing in a quotation
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ class Lexicon:
 
 
 class Matcher:
-    """Features of a text: exact, misspelled and quoted matches, and their share of the words."""
+    """Finds the terms in a text and weighs them by spelling and context."""
 
     def __init__(self, terms: list[Term], clean: frozenset[str]):
         self._lexicon, self._clean = Lexicon(terms), clean
@@ -141,18 +143,14 @@ class Matcher:
         return len(chunks), found
 
     def features(self, text: str | None) -> list[float]:
+        """Logarithms of the weighted matches, and of the matches per hundred words."""
         text = (text or "").lower()
         n, found = self.matches(text)
-        exact = fuzzy = quoted = 0
+        total = 0.0
         for word, edits in found.items():
             for m in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text):
-                if _is_quoted(text, m.start(), m.end()):
-                    quoted += 1
-                elif edits:
-                    fuzzy += 1
-                else:
-                    exact += 1
-        return [math.log1p(exact), math.log1p(fuzzy), math.log1p(quoted), math.log1p(100 * exact / max(n, 1))]
+                total += EDIT_WEIGHT ** edits * (QUOTED_WEIGHT if _is_quoted(text, m.start(), m.end()) else 1.0)
+        return [math.log1p(total), math.log1p(100 * total / max(n, 1))]
 
 
 def _is_quoted(text: str, start: int, end: int, reach: int = 80) -> bool:
@@ -228,8 +226,8 @@ class ToxicityModel:
     clean: frozenset[str]
     weights: np.ndarray
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id_col`` and ``score`` (0 to 1, likelier toxic when higher), one row per input row.
+    def add_score(self, docs: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
+        """The rows with a new column ``name``: 0 to 1, likelier toxic when higher.
 
         Null and empty texts have no match and get the score of such texts.
         """
@@ -241,12 +239,11 @@ class ToxicityModel:
             terms, clean, weights = model.value
             matcher = Matcher(terms, clean)
             for batch in batches:
-                x = np.array([matcher.features(t) for t in batch.column(1).to_pylist()]).reshape(-1, FEATURES)
+                x = np.array([matcher.features(t) for t in batch[text_col].to_pylist()]).reshape(-1, FEATURES)
                 p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p, pa.float64())], [id_col, "score"])
+                yield batch.append_column(name, pa.array(p, pa.float64()))
 
-        kind = docs.schema[id_col].dataType.simpleString()
-        return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
+        return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
