@@ -24,13 +24,15 @@ SENT = "bin int, chunk long, pass int, width int, keys binary, counts binary"
 TOTALS = "chunk long, pass int, bin int, totals binary"
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """Documents as (id, text, chunk) and the number of chunks, from the bytes of all texts."""
+def chunked(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES,
+            carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """Documents as (id, text, chunk, carried columns) and the number of chunks, from the bytes of all texts."""
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length(text_col)).alias("n")).first()["n"] or 0
     chunks = int(total // chunk_bytes) + 1
     dealt = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).alias("chunk"))
+                        F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).alias("chunk"),
+                        *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
     return dealt, chunks
 
 
@@ -44,26 +46,54 @@ def cells(keys: np.ndarray, bins: int) -> np.ndarray:
     return (bins_of(keys, bins) << np.uint64(32)) | (keys & np.uint64(0xFFFFFFFF))
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """An order that sorts the keys; equal keys may come in any order.
+
+    Sorting values is much faster than sorting places, so each place is written into the low
+    bits of its key.  That is only an order by the high bits; if it isn't right, places are sorted.
+    """
+    bits = np.uint64(max(len(keys) - 1, 1).bit_length())
+    place = np.arange(len(keys), dtype=np.uint64)
+    low = (np.uint64(1) << bits) - np.uint64(1)
+    if len(keys) and not keys.max() >> (np.uint64(64) - bits):
+        return (np.sort(keys << bits | place) & low).astype(np.int64)
+    order = (np.sort(keys & ~low | place) & low).astype(np.int64)
+    ranked = keys[order]
+    return np.argsort(keys) if (ranked[1:] < ranked[:-1]).any() else order
+
+
 def distinct(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys (rows of one or two columns), each key's place there, and counts."""
     if keys.ndim == 1:
-        order = np.argsort(keys, kind="stable")
+        order = _order(keys)
         ranked = keys[order]
         new = ranked[1:] != ranked[:-1]
     else:
-        order = np.lexsort((keys[:, 1], keys[:, 0]))
+        order = _order(keys[:, 0])
         ranked = keys[order]
+        same = ranked[1:, 0] == ranked[:-1, 0]
+        if (same & (ranked[1:, 1] != ranked[:-1, 1])).any():
+            order = np.lexsort((keys[:, 1], keys[:, 0]))
+            ranked = keys[order]
         new = (ranked[1:] != ranked[:-1]).any(axis=1)
     heads = np.flatnonzero(np.concatenate([[True], new])) if len(keys) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(heads, len(keys)))
     place = np.empty(len(keys), np.int64)
-    place[order] = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(keys))))
-    if weights is None:
-        counts = np.diff(np.append(heads, len(keys)))
-    else:
-        counts = np.add.reduceat(weights[order].astype(np.int64), heads) if len(keys) else heads
+    place[order] = np.repeat(np.arange(len(heads)), sizes)
+    counts = sizes if weights is None or not len(keys) else np.add.reduceat(weights[order].astype(np.int64), heads)
     return ranked[heads], place, counts
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers as all first bytes, all second bytes, and so on, which compresses far better."""
+    rows = np.ascontiguousarray(values)
+    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+
+
+def _numbers(data: pa.Buffer, width: int, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)
+
+
 def pack(chunk: int, step: int, keys: np.ndarray, counts: np.ndarray, bins: int, as_cells: bool = False) -> pa.Table:
     """One row per key range that occurs among the sorted distinct ``keys``."""
     lead = keys if keys.ndim == 1 else keys[:, 0]
@@ -77,21 +107,21 @@ def pack(chunk: int, step: int, keys: np.ndarray, counts: np.ndarray, bins: int,
         "chunk": pa.array(np.full(len(used), chunk), pa.int64()),
         "pass": pa.array(np.full(len(used), step), pa.int32()),
         "width": pa.array(np.full(len(used), wire.itemsize * (1 if wire.ndim == 1 else 2)), pa.int32()),
-        "keys": pa.array([wire[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
-        "counts": pa.array([small[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
+        "keys": pa.array([_planes(wire[cuts[b]:cuts[b + 1]]) for b in used], pa.binary()),
+        "counts": pa.array([_planes(small[cuts[b]:cuts[b + 1]]) for b in used], pa.binary()),
     })
 
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Totals over all chunks of one bin and pass, cut to what each chunk sent."""
     width = table["width"][0].as_py()
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), "<u4" if width == 4 else "<u8") for x in table["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table["counts"]])
-    _, place, totals = distinct(keys.reshape(-1, 2) if width == 16 else keys, counts)
+    keys = np.concatenate([_numbers(x.as_buffer(), width, "<u4" if width == 4 else "<u8") for x in table["keys"]])
+    counts = np.concatenate([_numbers(x.as_buffer(), 4, "<u4")[:, 0] for x in table["counts"]])
+    _, place, totals = distinct(keys if width == 16 else keys[:, 0].astype(np.uint64), counts)
     totals = np.minimum(totals, 0xFFFFFFFF).astype("<u4")[place]
     cuts = np.cumsum([0] + [len(x.as_buffer()) // 4 for x in table["counts"]])
     return pa.table({"chunk": table["chunk"], "pass": table["pass"], "bin": table["bin"],
-                     "totals": pa.array([totals[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                     "totals": pa.array([_planes(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def totals_of(sent: DataFrame) -> DataFrame:
@@ -103,7 +133,7 @@ def received(answers: pa.Table, step: int) -> np.ndarray:
     """One chunk's totals of a pass, in the order of its sorted distinct keys."""
     rows = sorted((b.as_py(), t.as_buffer()) for p, b, t in zip(answers["pass"], answers["bin"], answers["totals"])
                   if p.as_py() == step)
-    return np.concatenate([np.frombuffer(t, "<u4") for _, t in rows]) if rows else np.zeros(0, np.uint32)
+    return np.concatenate([_numbers(t, 4, "<u4")[:, 0] for _, t in rows]) if rows else np.zeros(0, np.uint32)
 
 
 def send(dealt: DataFrame, make: Callable[[int, pa.Table], pa.Table]) -> DataFrame:

@@ -24,16 +24,17 @@ def _estimated(first: np.ndarray, prints: np.ndarray, bins: int, answers: pa.Tab
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35,
-                   chunk_bytes: int = key_counts.CHUNK_BYTES) -> DataFrame:
+                   carry: tuple[str, ...] = (), chunk_bytes: int = key_counts.CHUNK_BYTES) -> DataFrame:
     """Texts without the words that a repeated run of ``window`` words covers.
 
-    Returns ``id_col``, ``text`` (line breaks and spacing between kept words stay), ``n_words``
-    and ``n_removed``, one row per input row.  Windows are judged on the input texts; a
+    Returns ``id_col``, ``text`` (line breaks and spacing between kept words stay), ``n_words``,
+    ``n_removed`` and the columns named in ``carry``, one row per input row.  Windows are judged on the input texts; a
     repetition inside one text counts too.  Null text counts as empty and comes back empty;
     texts shorter than a window are unchanged; equal texts lose the same words.  Ids only
     carry rows through: they may be null or repeat.  An empty table gives an empty table.
     """
-    dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
+    dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes, carry)
+    types = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def sketch(chunk: int, part: pa.Table) -> pa.Table:
@@ -61,12 +62,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         gone = np.cumsum(edge)[:-1] > 0
         removed = np.bincount(found.doc[gone], minlength=found.rows)
         texts = _without(part["text"], found, gone, removed)
-        return pa.table({id_col: part["id"], "text": texts, "n_words": found.counts(), "n_removed": removed})
+        carried = [part[f"carried_{i}"] for i in range(len(carry))]
+        return pa.table([part["id"], texts, pa.array(found.counts()), pa.array(removed), *carried],
+                        [id_col, "text", "n_words", "n_removed", *carry])
 
     totals = key_counts.totals_of(key_counts.send(dealt, sketch))
     repeats = key_counts.totals_of(key_counts.answer(dealt, totals, exact, key_counts.SENT))
     return key_counts.answer(dealt, totals.unionByName(repeats), cut,
-                             f"`{id_col}` {id_type}, text string, n_words long, n_removed long")
+                             f"`{id_col}` {id_type}, text string, n_words long, n_removed long{types}")
 
 
 def _without(texts: pa.ChunkedArray, found: hashing.Words, gone: np.ndarray, removed: np.ndarray) -> pa.Array:
