@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -153,6 +154,12 @@ class Matcher:
         return [math.log1p(total), math.log1p(100 * total / max(n, 1))]
 
 
+@lru_cache(maxsize=2)
+def _matcher(terms: tuple[Term, ...], clean: frozenset[str]) -> Matcher:
+    """The worker's matcher for a lexicon; kept between tasks with the words it has seen."""
+    return Matcher(list(terms), clean)
+
+
 def _is_quoted(text: str, start: int, end: int, reach: int = 80) -> bool:
     """Whether a match stands in quotation marks on its line, or right after a reporting word."""
     before = text[max(0, start - reach):start].rpartition("\n")[2]
@@ -163,8 +170,9 @@ def _is_quoted(text: str, start: int, end: int, reach: int = 80) -> bool:
     return bool(REPORTING.intersection(_WORD.findall(before)[-3:]))
 
 
-def _stems(labelled: DataFrame, least: int, ratio: float, size: int) -> list[Term]:
-    """Stems that at least ``least`` toxic texts hold, ``ratio`` times as often as clean ones."""
+def _stems(labelled: DataFrame, least: int, share: float, ratio: float, size: int) -> list[Term]:
+    """Stems that at least ``least`` toxic texts and a ``share`` of them hold, ``ratio`` times as
+    often as clean ones.  The share keeps out rare words that are in toxic texts by chance."""
 
     def count(batches):
         for batch in batches:
@@ -182,10 +190,12 @@ def _stems(labelled: DataFrame, least: int, ratio: float, size: int) -> list[Ter
 
     counts = (labelled.select("text", "toxic").mapInArrow(count, "stem string, clean long, toxic long")
               .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    top = counts.filter(F.col("toxic") >= least).orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem")
+    counts = stored(counts.filter(F.col("toxic") >= least), "toxicity")
     total = counts.filter("stem = ''").first()
-    if total is None or not total["toxic"]:
+    if total is None:
         return []
+    top = counts.filter(F.col("toxic") >= share * total["toxic"]).orderBy(
+        F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem")
     odds = ratio * total["toxic"] / max(total["clean"], 1)
     rows = {r["stem"]: r["toxic"] for r in top.limit(size).collect()
             if r["stem"] and r["toxic"] >= odds * (r["clean"] + 0.5)}
@@ -233,11 +243,11 @@ class ToxicityModel:
         """
         spark = docs.sparkSession
         ship_package(spark)
-        model = spark.sparkContext.broadcast((self.terms, self.clean, self.weights))
+        model = spark.sparkContext.broadcast((tuple(self.terms), self.clean, self.weights))
 
         def score(batches):
-            terms, clean, weights = model.value
-            matcher = Matcher(terms, clean)
+            *lexicon, weights = model.value
+            matcher = _matcher(*lexicon)
             for batch in batches:
                 x = np.array([matcher.features(t) for t in batch[text_col].to_pylist()]).reshape(-1, FEATURES)
                 p = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
@@ -247,12 +257,13 @@ class ToxicityModel:
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", sample: int = 6000, least: int = 4, ratio: float = 30.0,
-          size: int = 5000) -> ToxicityModel:
+          label_col: str = "toxic", sample: int = 6000, least: int = 4, share: float = 0.02,
+          ratio: float = 30.0, size: int = 5000) -> ToxicityModel:
     """Learns terms, exceptions and weights from documents with a label of 0 or 1.
 
     At most ``sample`` documents of each label are used, chosen by the hash of their id, so the
     rows that training reads and the model are bounded; ``size`` bounds the stems looked at.
+    Equal texts count once.  Stems must be in a ``share`` of the toxic texts.
     Other labels, and labels without a document, are ignored.  Without toxic documents every
     text scores near 0.
     """
@@ -260,8 +271,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     marked = labels.select(id_col, F.col(label_col).cast("int").alias("toxic")).filter(F.col(id_col).isNotNull())
     parts = [marked.filter(F.col("toxic") == y).orderBy(F.xxhash64(id_col), id_col).limit(sample) for y in (0, 1)]
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(parts[0].unionByName(parts[1])), id_col)
-    chosen = stored(rows.select("text", "toxic"), "toxicity")
-    terms = _stems(chosen, least, ratio, size)
+    chosen = stored(rows.select("text", "toxic").dropDuplicates(), "toxicity")
+    terms = _stems(chosen, least, share, ratio, size)
 
     def look(batches):
         matcher = Matcher(terms, frozenset())
