@@ -132,7 +132,7 @@ class Matcher:
 
     def matches(self, text: str) -> tuple[int, dict[str, int]]:
         """Number of words of a lower-case text, and the matched words with their edits."""
-        if len(self._seen) > 400_000:
+        if len(self._seen) > 120_000:
             self._seen.clear()
         chunks, seen, found = text.split(), self._seen, {}
         for chunk in set(chunks):
@@ -154,7 +154,7 @@ class Matcher:
         return [math.log1p(total), math.log1p(100 * total / max(n, 1))]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _matcher(terms: tuple[Term, ...], clean: frozenset[str]) -> Matcher:
     """The worker's matcher for a lexicon; kept between tasks with the words it has seen."""
     return Matcher(list(terms), clean)
