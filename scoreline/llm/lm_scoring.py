@@ -8,6 +8,8 @@ both of its shorter parts are; the others are never sent.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +17,21 @@ from pyspark.sql import DataFrame
 from scoreline.llm import hashing, key_counts
 
 
+def key_mask(corpus_bytes: int) -> np.uint64:
+    """Bits of a fingerprint that n-grams are counted by, in whole bytes.
+
+    They grow with the corpus, so that less than one n-gram in 65,000 shares its key with any
+    other at every size.
+    """
+    bits = min(64, 8 * math.ceil((math.log2(max(corpus_bytes, 2)) + 16) / 8))
+    return np.uint64((1 << 64) - (1 << (64 - bits)))
+
+
 class _Grams:
     """How often other documents hold the n-grams of one chunk."""
 
-    def __init__(self, part: pa.Table, answers: pa.Table | None):
+    def __init__(self, part: pa.Table, answers: pa.Table | None, mask: np.uint64):
+        self.mask = mask
         self.words = hashing.words(part["text"])
         self.answers = answers
         self.known = np.ones(len(self.words.doc), bool)  # by first word: worth asking for
@@ -29,6 +42,7 @@ class _Grams:
         if n > 1:
             asked = self.known[first] & self.known[first + 1]
             first, prints = first[asked], prints[asked]
+        prints = prints & self.mask
         weights = np.ones(len(prints) + (n == 1), np.int64)
         if n == 1:  # key 0 carries the number of words
             prints, weights[-1] = np.append(np.maximum(prints, np.uint64(1)), np.uint64(0)), len(first)
@@ -58,11 +72,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text counts as empty; ids only carry rows through; an empty table gives an empty table.
     """
     dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
+    mask = key_mask(bins * chunk_bytes)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def ask(n: int):
         def make(chunk: int, part: pa.Table, answers: pa.Table | None = None) -> pa.Table:
-            grams = _Grams(part, answers)
+            grams = _Grams(part, answers, mask)
             for shorter in range(1, n):
                 grams.others(shorter)
             _, keys, _, counts = grams.keys(n)
@@ -70,7 +85,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return make
 
     def score(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(part, answers)
+        grams = _Grams(part, answers, mask)
         doc = grams.words.doc
         counts, total = grams.others(1)
         lengths = grams.words.counts()
