@@ -6,9 +6,11 @@ difference; each part is dealt again into three, and at least two of these are t
 every way to leave out one third of a part gives a signature, and similar sets share at least one.
 Signatures are counted over the corpus first, and only repeated ones are looked at.
 
-Equal sets are joined before anything else and represented by their smallest id.  A set is first
-compared with the smallest id that it shares a signature with; that connects most copies.  Then
-every remaining pair that shares a signature, but is not yet connected, is compared.
+Equal sets are joined before anything else and represented by their smallest id.  Elements that
+no other candidate holds cannot be shared, so sets with too many of them are let go.  A signature's
+leader is its smallest id; a set is first compared with its most frequent leader, which connects
+most copies.  Then every remaining pair that shares a signature is compared, unless it is connected
+already or its differences from a common leader prove it too far apart.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import hashing, key_counts
 from scoreline.llm.components import components, stored
 
-_SIGNATURES = 1
+_SIGNATURES, _ELEMENTS = 1, 2
 _VALUE_BITS = np.uint64(48)  # of an element's fingerprint; the row within a block has the rest
 _BAND_GROWTH = 1.6
 
@@ -45,6 +47,11 @@ class Bands:
         near = (100 * sizes >= self.percent * above) & (own + 1 < len(self.parts))
         return [np.where(sizes > 0, own, -1), np.where(near & (sizes > 0), own + 1, -1)]
 
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many parts suffice: one more than can hold two differences from any similar set."""
+        apart = (100 - self.percent) * (sizes + 100 * sizes // self.percent) // (100 + self.percent)
+        return apart // 2 + 1
+
 
 def shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word n-grams of every text, one text after the other, and where each one starts.
@@ -81,11 +88,12 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     third, rest = (spread % np.uint64(3)).astype(np.int64), spread >> np.uint64(8)
     rows, found = [], []
     for band in bands.of(sizes):
-        parts = np.where(band >= 0, bands.parts[band], 0)
+        dealt = np.where(band >= 0, bands.parts[band], 0)
+        parts = np.minimum(dealt, bands.needed(sizes))
         offset = np.concatenate([[0], np.cumsum(parts)])
-        inside = parts[row_of] > 0
-        at = row_of[inside]
-        cell = 3 * (offset[at] + (rest[inside] % parts[at].astype(np.uint64)).astype(np.int64)) + third[inside]
+        part = (rest % np.maximum(dealt, 1)[row_of].astype(np.uint64)).astype(np.int64)
+        inside = part < parts[row_of]
+        cell = 3 * (offset[row_of[inside]] + part[inside]) + third[inside]
         sums = np.zeros(3 * offset[-1], np.uint64)
         np.add.at(sums, cell, hashing.mix(values[inside]))
         held = np.bincount(cell, minlength=len(sums)).reshape(-1, 3)
@@ -101,24 +109,23 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _is_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """Adds to pairs (a, b) in how many elements they differ, and whether they are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("elements").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("elements").alias("y"))
 
-    def check(batches):
+    def differences(batches):
         for batch in batches:
-            ok = [_is_linked(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
-                  for x, y in zip(batch["x"], batch["y"])]
-            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint64) for v in batch[c]] for c in ("x", "y"))
+            apart = np.array([len(np.setxor1d(*xy, assume_unique=True)) for xy in zip(x, y)], np.int64)
+            total = np.array([len(u) + len(v) for u, v in zip(x, y)], np.int64)
+            linked = (100 + percent) * apart <= (100 - percent) * total
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart), pa.array(linked)],
+                                             ["a", "b", "apart", "linked"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, f"a {kind}, b {kind}")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
+        differences, f"a {kind}, b {kind}, apart long, linked boolean")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -178,11 +185,15 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     answers = totals.withColumn("id", F.lit(None).cast(kind)).unionByName(chosen)
     sets = stored(key_counts.answer(dealt, answers, candidates, f"id {kind}, n long, signs array<long>, elements binary"), "set-join")
 
-    members = sets.select("id", "n", F.explode("signs").alias("sign"))
+    members = _with_shared_elements(sets, bins).filter(100 * F.col("shared") >= percent * F.col("n"))
+    members = stored(members, "set-join").select("id", "n", "shared", F.explode("signs").alias("sign"))
     leaders = members.groupBy("sign").agg(F.min("id").alias("b"))
-    nearest = members.join(leaders, "sign").filter("b < id").groupBy("id").agg(F.min("b").alias("b"))
-    links = stored(_compare(nearest.select(F.col("id").alias("a"), "b"), sets, percent), "set-join")
-    links = stored(links.unionByName(_compare(_unconnected(members, components(links), percent), sets, percent)), "set-join")
+    common = members.join(leaders, "sign").filter("b < id").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("times"))
+    nearest = common.groupBy("a").agg(F.min_by("b", F.struct(-F.col("times"), F.col("b"))).alias("b"))
+    compared = stored(_compare(nearest, sets, percent), "set-join")
+    links = compared.filter("linked").select("a", "b")
+    rest = _compare(_unconnected(members, compared, components(links), percent), sets, percent)
+    links = stored(links.unionByName(rest.filter("linked").select("a", "b")), "set-join")
 
     groups = first.join(components(links).withColumnRenamed("component", "c"), "id", "left")
     groups = groups.select("n", "p", "q", F.coalesce("c", "id").alias("c"))
@@ -191,15 +202,49 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                          F.coalesce("c", "id").alias("component_id"))
 
 
-def _unconnected(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a signature and may be similar by size, but are not connected yet."""
-    placed = members.join(found, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+def _with_shared_elements(sets: DataFrame, chunks: int) -> DataFrame:
+    """``id, n, signs`` and ``shared``, how many elements of the set some other set holds too."""
+    dealt = sets.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+
+    def elements(part: pa.Table):
+        values = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["elements"]]
+        return key_counts.distinct(hashing.mix(np.concatenate(values)))
+
+    def send(chunk: int, part: pa.Table) -> pa.Table:
+        keys, _, counts = elements(part)
+        return key_counts.pack(chunk, _ELEMENTS, keys, np.minimum(counts, 2), chunks)
+
+    def count(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(part):
+            return part.select(["id", "n", "signs"]).append_column("shared", pa.array([], pa.int64()))
+        twice = key_counts.received(answers, _ELEMENTS)[elements(part)[1]] >= 2
+        starts = np.cumsum(part["n"].to_numpy()) - part["n"].to_numpy()
+        return part.select(["id", "n", "signs"]).append_column("shared", pa.array(np.add.reduceat(twice.astype(np.int64), starts)))
+
+    totals = key_counts.totals_of(key_counts.send(dealt, send))
+    kind = sets.schema["id"].dataType.simpleString()
+    return key_counts.answer(dealt, totals, count, f"id {kind}, n long, signs array<long>, shared long")
+
+
+def _unconnected(members: DataFrame, compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a signature and may be similar, but are not connected yet."""
+    leaders = compared.select(F.col("a").alias("id"), F.col("b").alias("leader"), "apart")
+    placed = members.join(found, "id", "left").join(leaders, "id", "left").select(
+        "id", "sign", F.coalesce("component", "id").alias("c"), F.struct(
+            "n", "shared", F.coalesce("leader", "id").alias("leader"), F.coalesce("apart", F.lit(0)).alias("apart")).alias("s"))
     by_group = placed.groupBy("sign", "c").agg(F.count("*").alias("n"))
     mixed = by_group.groupBy("sign").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("groups"))
     mixed = placed.join(mixed.filter("groups > 1"), "sign")
     # all but the largest connected group of a signature meet everyone else there
-    others = mixed.filter("c <> main").select("sign", F.col("id").alias("a"), F.col("c").alias("ca"), F.col("n").alias("na"))
-    everyone = mixed.select("sign", F.col("id").alias("b"), F.col("c").alias("cb"), F.col("n").alias("nb"), "main")
+    others = mixed.filter("c <> main").select("sign", F.col("id").alias("a"), F.col("c").alias("ca"), F.col("s").alias("x"))
+    everyone = mixed.select("sign", F.col("id").alias("b"), F.col("c").alias("cb"), F.col("s").alias("y"), "main")
+    x, y = F.col("x"), F.col("y")
+    total = x["n"] + y["n"]
+    # differences from the leader cancel out only where both sets have them, so unshared ones never do
+    cancelling = lambda s: F.greatest(s["apart"] - (s["n"] - s["shared"]), F.lit(0))
+    apart = x["apart"] + y["apart"] - 2 * F.least(cancelling(x), cancelling(y))
     fits = ((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
-            & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")))
+            & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
+            & ((100 + percent) * F.least(x["shared"], y["shared"]) >= percent * total)
+            & ((x["leader"] != y["leader"]) | ((100 + percent) * apart <= (100 - percent) * total)))
     return others.join(everyone, "sign").filter(fits).select("a", "b").distinct()
