@@ -5,7 +5,9 @@ Candidates come from locality-sensitive hashing.  The CGK embedding walks throug
 sequence, and at every step a random bit of the current word decides whether to move on;
 sequences at a small edit distance meet again after an edit, so their walks agree at most
 steps.  A signature is the words read at a few sampled steps; independent walks are repeated
-until nearly every true match shares one.  Candidates are then verified by exact alignment.
+until nearly every true match shares one.  Walks start all along an item and at every word of a
+document, so a match is found wherever its edits are.  Candidates are then verified by exact
+alignment.
 
 Signatures are only taken where enough runs of a few words also stand in some item.  Every edit
 breaks a bounded number of an item's runs, so a true match always keeps that many of them close
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.llm import hashing
+from scoreline.llm.components import stored
 from scoreline.session import ship_package
 
 MAP_BITS = 24  # of the bitmaps of item runs and item signatures: 2 MB each at any number of items
@@ -29,12 +32,17 @@ MAP_BITS = 24  # of the bitmaps of item runs and item signatures: 2 MB each at a
 
 @dataclass(frozen=True)
 class Walks:
-    """The random walks: how many, how long, and at which steps each reads a word."""
+    """The random walks: how many, how long, at which steps each reads a word, and where they start in items."""
 
     repeats: int = 24
     samples: int = 3
     steps: int = 30
     seed: int = 7
+    spacing: int = 4  # words between two starts in an item
+
+    def starts(self, size: int) -> np.ndarray:
+        """Starts in an item of ``size`` words; the last ones leave a walk some words to read."""
+        return np.arange(0, max(size - 2 * self.spacing, 1), self.spacing)
 
     def signatures(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One 64-bit signature for every start (row) and walk (column)."""
@@ -133,12 +141,13 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
             found = hashing.words(batch.column(1), fold_case=True)
             cuts = np.searchsorted(found.doc, np.arange(found.rows + 1))
             texts = [found.hashes[0][a:b] for a, b in zip(cuts, cuts[1:])]
-            marks = [walks.signatures(t, np.zeros(1, np.int64))[0] if len(t) else np.zeros(0, np.uint64) for t in texts]
+            marks = [np.unique(walks.signatures(t, walks.starts(len(t)))) if len(t) else t for t in texts]
             lists = [pa.array([x.view(np.int64) for x in column], pa.list_(pa.int64())) for column in (texts, marks)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["item", "item_words", "marks"])
 
     known = items.select(item_col, item_text_col).mapInArrow(
         read_items, f"item {item_kind}, item_words array<long>, marks array<long>").filter(F.size("item_words") > 0)
+    known = known.withColumn("entry", F.xxhash64("item", "item_words"))
     sizes = known.agg(F.min(F.size("item_words")).alias("low"), F.max(F.size("item_words")).alias("high")).first()
     low, high = sizes["low"] or 1, sizes["high"] or 1
     run, least = _shared_runs(low, high, allowed)
@@ -182,9 +191,13 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     places = docs.select(id_col, text_col).mapInArrow(
         read_docs, f"id {kind}, begin long, words array<long>, marks array<long>")
-    pairs = (places.withColumn("mark", F.explode("marks")).drop("marks")
-             .join(known.select("item", "item_words", F.explode("marks").alias("mark")), "mark")
-             .drop("mark").distinct())
+    places = stored(places.withColumn("place", F.xxhash64("id", "begin", "words")), "passages")
+    # a match shares many marks, so the words only join once its pair is known
+    pairs = (places.select("place", F.explode("marks").alias("mark"))
+             .join(known.select("entry", F.explode("marks").alias("mark")), "mark")
+             .select("place", "entry").distinct()
+             .join(known.select("entry", "item", "item_words"), "entry")
+             .join(places.drop("marks"), "place").select("id", "begin", "words", "item", "item_words"))
 
     def verify(batches):
         for batch in batches:

@@ -77,6 +77,23 @@ def test_edited_benchmark_passages_are_found(spark):
     assert all(r["edits"] == 0 and r["first_word"] == r["doc_id"] for r in found if r["doc_id"] % 5 == 0)
 
 
+def test_passages_are_found_wherever_their_edits_are(spark):
+    """Items and documents are made up; a fifth of the item's words is replaced or missing in one place."""
+    random = np.random.default_rng(6)
+    items = [(i, " ".join(_prose(random, n))) for i, n in enumerate([20, 40, 60, 100, 300] * 4)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        k = len(words) // 5
+        for at in (0, (len(words) - k) // 2, len(words) - k):
+            for new in ([], ["xyz"] * k):
+                docs.append((i, " ".join([*_prose(random, 25), *words[:at], *new, *words[at + k:], *_prose(random, 25)])))
+    table = spark.createDataFrame([(100 * k + i, t) for k, (i, t) in enumerate(docs)], "doc_id long, text string")
+    found = decontamination.find_passages(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r["doc_id"] % 100 == r["item_id"] for r in found)
+    assert len(found) >= 0.98 * len(docs)
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text here")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
