@@ -118,7 +118,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys = np.concatenate([_numbers(x.as_buffer(), width, "<u4" if width == 4 else "<u8") for x in table["keys"]])
     counts = np.concatenate([_numbers(x.as_buffer(), 4, "<u4")[:, 0] for x in table["counts"]])
     _, place, totals = distinct(keys if width == 16 else keys[:, 0].astype(np.uint64), counts)
-    totals = np.minimum(totals, 0xFFFFFFFF).astype("<u4")[place]
+    totals = totals.astype("<u8")[place]
     cuts = np.cumsum([0] + [len(x.as_buffer()) // 4 for x in table["counts"]])
     return pa.table({"chunk": table["chunk"], "pass": table["pass"], "bin": table["bin"],
                      "totals": pa.array([_planes(totals[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
@@ -133,7 +133,7 @@ def received(answers: pa.Table, step: int) -> np.ndarray:
     """One chunk's totals of a pass, in the order of its sorted distinct keys."""
     rows = sorted((b.as_py(), t.as_buffer()) for p, b, t in zip(answers["pass"], answers["bin"], answers["totals"])
                   if p.as_py() == step)
-    return np.concatenate([_numbers(t, 4, "<u4")[:, 0] for _, t in rows]) if rows else np.zeros(0, np.uint32)
+    return np.concatenate([_numbers(t, 8, "<u8")[:, 0] for _, t in rows]) if rows else np.zeros(0, np.uint64)
 
 
 def send(dealt: DataFrame, make: Callable[[int, pa.Table], pa.Table]) -> DataFrame:

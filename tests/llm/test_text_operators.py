@@ -9,10 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from scoreline.llm import license_scan, lm_scoring, packing, quality_rules, repeated_passages, set_join, tokens
+from scoreline.llm import key_counts, license_scan, lm_scoring, packing, quality_rules, repeated_passages, set_join, tokens
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "lang string, doc_id long, text string, chunk string, n_words string"  # the last two clash on purpose
@@ -86,6 +87,13 @@ def test_similar_documents_are_linked_completely(docs, texts, words, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_totals_exceed_32_bits():
+    keys = np.array([0, 1 << 40], np.uint64)
+    sent = pa.concat_tables([key_counts.pack(chunk, 1, keys, np.array([3_000_000_000, 2]), 1) for chunk in range(3)])
+    answers = key_counts._add_up(sent)
+    assert key_counts.received(answers.slice(1, 1), 1).tolist() == [9_000_000_000, 6]
+
+
 def test_backoff_scores(docs, texts):
     words = {i: WORDS.findall(t or "") for i, t in texts.items()}
     grams = lambda w: Counter(tuple(w[j:j + n]) for n in (1, 2, 3) for j in range(len(w) - n + 1))
