@@ -135,8 +135,9 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Elements are the distinct runs of ``words`` words (split at ASCII white space, A-Z read as
     a-z).  Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to, its own included; one row per input row.  Null and empty texts have no elements
-    and link with nothing; shorter texts count as one element.  Ids must be unique and not
-    null.  An empty table gives an empty table.
+    and link with nothing; shorter texts count as one element.  Ids must be unique.
+    Rows without an id link nothing; they get the component of their exact copies, or null.
+    An empty table gives an empty table.
     """
     dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -153,7 +154,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     largest = measured.agg(F.max("n")).first()[0] or 0
     bands = Bands(percent, largest)
     # the smallest id stands for all equal sets; it lies in the chunk that its own hash names
-    first = measured.filter("n > 0").groupBy("n", "p", "q").agg(F.min(F.struct("id", "chunk")).alias("f"))
+    first = measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(F.min(F.struct("id", "chunk")).alias("f"))
     first = stored(first.select("n", "p", "q", "f.id", "f.chunk"), "set-join")
     chosen = first.select("chunk", F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
 

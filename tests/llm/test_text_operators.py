@@ -87,6 +87,14 @@ def test_similar_documents_are_linked_completely(docs, texts, words, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_copy_without_id_leaves_its_group_together(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (3, text), (4, text), (5, f"{text} more"), (None, "some other text"), (None, None)]
+    got = set_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {r["doc_id"]: r["component_id"] for r in got if r["doc_id"]} == {3: 3, 4: 3, 5: 3}
+
+
 def test_totals_exceed_32_bits():
     keys = np.array([0, 1 << 40], np.uint64)
     sent = pa.concat_tables([key_counts.pack(chunk, 1, keys, np.array([3_000_000_000, 2]), 1) for chunk in range(3)])
