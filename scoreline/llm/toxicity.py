@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -170,9 +170,12 @@ def _is_quoted(text: str, start: int, end: int, reach: int = 80) -> bool:
     return bool(REPORTING.intersection(_WORD.findall(before)[-3:]))
 
 
-def _stems(labelled: DataFrame, least: int, share: float, ratio: float, size: int) -> list[Term]:
-    """Stems that at least ``least`` toxic texts and a ``share`` of them hold, ``ratio`` times as
-    often as clean ones.  The share keeps out rare words that are in toxic texts by chance."""
+def _stems(labelled: DataFrame, least: int, chance: float, ratio: float) -> list[Term]:
+    """Stems that at least ``least`` toxic texts hold, ``ratio`` times as often as clean ones.
+
+    A word that has nothing to do with toxicity is in so many toxic texts with a probability of
+    at most ``chance`` (Chernoff's bound of the binomial tail), however rare it is.
+    """
 
     def count(batches):
         for batch in batches:
@@ -194,17 +197,22 @@ def _stems(labelled: DataFrame, least: int, share: float, ratio: float, size: in
     total = counts.filter("stem = ''").first()
     if total is None:
         return []
-    top = counts.filter(F.col("toxic") >= share * total["toxic"]).orderBy(
-        F.desc(F.col("toxic") / (F.col("clean") + 1)), "stem")
     odds = ratio * total["toxic"] / max(total["clean"], 1)
-    rows = {r["stem"]: r["toxic"] for r in top.limit(size).collect()
-            if r["stem"] and r["toxic"] >= odds * (r["clean"] + 0.5)}
+    expected = (total["toxic"] + 0.5) / (total["toxic"] + total["clean"] + 1)  # toxic share of a neutral word's texts
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = toxic * F.log(toxic / (toxic + clean) / expected) + F.when(
+        clean > 0, clean * F.log(clean / (toxic + clean) / (1 - expected))).otherwise(0.0)
+    kept = counts.filter((F.col("stem") != "") & (toxic >= odds * (clean + 0.5)) & (evidence >= -math.log(chance)))
+    rows = {r["stem"]: r["toxic"] for r in kept.orderBy("stem").collect()}
+    longer_by_one = defaultdict(list)
+    for stem in rows:
+        longer_by_one[stem[:-1]].append(stem)
     terms = set()
     for stem in rows:
         if stem[:-1] in rows or stem.endswith("$"):
             continue  # a shorter stem covers it
         while True:  # lengthen it while nearly all its texts still hold the longer form
-            longer = [s for s in rows if len(s) == len(stem) + 1 and s.startswith(stem) and rows[s] >= 0.9 * rows[stem]]
+            longer = [s for s in longer_by_one[stem] if rows[s] >= 0.9 * rows[stem]]
             if not longer:
                 break
             if longer[0].endswith("$"):
@@ -257,13 +265,13 @@ class ToxicityModel:
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", sample: int = 6000, least: int = 4, share: float = 0.02,
-          ratio: float = 30.0, size: int = 5000) -> ToxicityModel:
+          label_col: str = "toxic", sample: int = 6000, least: int = 4, chance: float = 1e-6,
+          ratio: float = 30.0) -> ToxicityModel:
     """Learns terms, exceptions and weights from documents with a label of 0 or 1.
 
     At most ``sample`` documents of each label are used, chosen by the hash of their id, so the
-    rows that training reads and the model are bounded; ``size`` bounds the stems looked at.
-    Equal texts count once.  Stems must be in a ``share`` of the toxic texts.
+    rows that training reads and the model are bounded.  Equal texts count once.  Stems must be
+    in more toxic texts than a neutral word would be with a probability of ``chance``.
     Other labels, and labels without a document, are ignored.  Without toxic documents every
     text scores near 0.
     """
@@ -272,7 +280,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     parts = [marked.filter(F.col("toxic") == y).orderBy(F.xxhash64(id_col), id_col).limit(sample) for y in (0, 1)]
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(parts[0].unionByName(parts[1])), id_col)
     chosen = stored(rows.select("text", "toxic").dropDuplicates(), "toxicity")
-    terms = _stems(chosen, least, share, ratio, size)
+    terms = _stems(chosen, least, chance, ratio)
 
     def look(batches):
         matcher = Matcher(terms, frozenset())

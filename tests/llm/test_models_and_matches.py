@@ -35,6 +35,16 @@ def test_toxicity_finds_held_out_and_misspelled_terms(spark):
     assert scores[1000] > scores[1003] and max(scores[1001], scores[1002], scores[1003]) < 0.3
 
 
+def test_rare_terms_are_learned_from_many_labels(spark):
+    """All texts are invented; 'snarkit' is in 30 of 2000 toxic texts, 'grumblefoot' in the others."""
+    rows = [(i, f"plain words number{i} " + ("" if i % 2 else "snarkit" if i < 60 else "grumblefoot"), 1 - i % 2)
+            for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    lexicon = toxicity.Lexicon(model.terms)
+    assert lexicon.edits("snarkit") == lexicon.edits("grumblefoot") == 0 and lexicon.edits("plain") == 9
+
+
 def test_quoted_terms_weigh_less():
     matcher = toxicity.Matcher([toxicity.Term("snarkit", False)], frozenset())
     plain, quoted, reported = ("he is a snarkit today", 'he wrote "a snarkit" there', "she said snarkit")
