@@ -4,6 +4,8 @@ Sets of similar size share a band.  Two sets of a band that are similar enough d
 k elements.  The domain of elements is dealt into so few parts that some part holds at most one
 difference; each part is dealt again into three, and at least two of these are then equal.  So
 every way to leave out one third of a part gives a signature, and similar sets share at least one.
+Where nothing is left of a part, that would match every set; such sets also give their first few
+elements in a common order, of which similar sets share one (prefix filter).
 Signatures are counted over the corpus first, and only repeated ones are looked at.
 
 Equal sets are joined before anything else and represented by their smallest id.  Elements that
@@ -81,12 +83,16 @@ def shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.nda
 
 
 def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Row and signature for every part and every third left out; parts without elements have none."""
+    """Row and signature for every part and every third left out.
+
+    Sets that have no element in one of these selections also give one more of their first
+    elements, by hash, than a similar set may lack.
+    """
     sizes = np.diff(starts)
     row_of = np.repeat(np.arange(len(sizes)), sizes)
     spread = hashing.mix(values + np.uint64(0x5851F42D4C957F2D))
     third, rest = (spread % np.uint64(3)).astype(np.int64), spread >> np.uint64(8)
-    rows, found = [], []
+    rows, found, bare = [], [], np.zeros(len(sizes), bool)
     for band in bands.of(sizes):
         dealt = np.where(band >= 0, bands.parts[band], 0)
         parts = np.minimum(dealt, bands.needed(sizes))
@@ -104,8 +110,16 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
             kept = held.sum(axis=1) > held[:, left_out]
             sign = hashing.mix(sums.sum(axis=1, dtype=np.uint64) - sums[:, left_out]
                                + hashing.mix(place + np.uint64(left_out + 1)))
+            bare[owner[~kept]] = True
             rows.append(owner[kept])
             found.append(sign[kept])
+    held = np.flatnonzero(bare[row_of])
+    held = held[np.lexsort((spread[held], row_of[held]))]
+    owner = row_of[held]
+    rank = np.arange(len(held)) - np.searchsorted(owner, owner)
+    early = rank <= (100 - bands.percent) * sizes[owner] // 100
+    rows.append(owner[early])
+    found.append(hashing.mix(spread[held[early]] + np.uint64(1)))
     return np.concatenate(rows), np.concatenate(found)
 
 

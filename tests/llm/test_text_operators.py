@@ -87,6 +87,20 @@ def test_similar_documents_are_linked_completely(docs, texts, words, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("size,percent", [(7, 80), (11, 85), (4, 80), (40, 85)])
+def test_similar_sets_always_share_a_signature(size, percent):
+    random = np.random.default_rng(8)
+    pairs = 3000
+    larger = random.integers(1, 1 << 48, (pairs, size + 1), np.uint64)
+    values = np.concatenate([np.concatenate([np.sort(x), np.sort(x[1:])]) for x in larger])
+    starts = np.concatenate([[0], np.cumsum([size + 1, size] * pairs)])
+    rows, signs = set_join.signatures(values, starts, set_join.Bands(percent, 100))
+    given = [set() for _ in range(2 * pairs)]
+    for row, sign in zip(rows.tolist(), signs.tolist()):
+        given[row].add(sign)
+    assert all(given[k] & given[k + 1] for k in range(0, 2 * pairs, 2))
+
+
 def test_a_copy_without_id_leaves_its_group_together(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (3, text), (4, text), (5, f"{text} more"), (None, "some other text"), (None, None)]
