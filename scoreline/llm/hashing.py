@@ -52,6 +52,11 @@ def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def span_prints(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Fingerprints of the byte spans ``starts`` to ``ends`` of one array of bytes."""
+    return _runs(_byte_values(seed + 1, False)[chars], starts, ends)
+
+
 @dataclass
 class Words:
     """Words of a text column in order: row index, byte span within the row, fingerprints."""

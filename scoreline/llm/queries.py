@@ -18,6 +18,7 @@ from scoreline.llm import (
     quality_rules,
     repeated_passages,
     set_join,
+    token_alignment,
     tokens,
     toxicity,
     url_filter,
@@ -90,3 +91,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the other documents' trigrams predict every document."""
     return lm_scoring.backoff_scores(_read(spark, data_dir, "documents"), order=3)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer overlap in every document."""
+    return token_alignment.align_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                        _tokenizer("piece_bpe_32k.model"))

@@ -27,14 +27,14 @@ _SEGMENT = re.compile(r"\s*\S+|\s+")
 _LATIN_END = "ɐ"
 
 
-def _printable_bytes() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The visible character that byte-level vocabularies write for each byte value."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-_BYTES = _printable_bytes()
+_BYTES = byte_characters()
 
 
 def _visible(piece: str) -> str:
