@@ -7,8 +7,9 @@ the product of the two token-group matrices holds all pairs of tokens in one gro
 
 Neither tokenizer merges across a space that follows a visible ASCII character.  Texts are cut
 there into segments, and each distinct segment of a chunk of documents is encoded and multiplied
-once.  How many documents of the corpus link a pair of token ids is summed up in Spark from one
-row per chunk and pair; every chunk then gets the totals of its own pairs.
+once; a document-segment matrix times a segment-link matrix gives the links of every document.  How
+many documents of the corpus link a pair of token ids is summed up in Spark from one row per chunk
+and pair; every chunk then gets the totals of its own pairs.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import hashlib
 import json
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,10 @@ from scoreline.llm.sparse import Rows
 from scoreline.llm.tokens import byte_characters
 from scoreline.session import ship_package
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
+ALIGNED_AT_ONCE = 20_000  # distinct segments, which bounds the size of the matrices
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+COUNTED_AT_ONCE = 200_000  # segments of documents whose links are counted together
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
 
 
@@ -48,9 +52,17 @@ class ByteTokens:
         self.spelling = [b""] * (max(ranks.values()) + 1)
         for spelling, i in ranks.items():
             self.spelling[i] = spelling
+        self.sizes = np.array([len(x) for x in self.spelling])
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(s) for s in segments]
+    def encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the segment of each."""
+        # white space at an end would merge with the next segment, so such segments stand alone
+        alone = [i for i, s in enumerate(segments) if not "!" <= s[-1] <= "~"]
+        cuts = [0, *(c for i in alone for c in (i, i + 1)), len(segments)]
+        ids = [self._encoding.encode_to_numpy("".join(segments[x:y])) for x, y in zip(cuts, cuts[1:]) if x < y]
+        ids = np.concatenate(ids or [np.zeros(0)]).astype(np.int64)
+        ends = np.cumsum([len(s.encode()) for s in segments])
+        return ids, np.searchsorted(ends, np.cumsum(self.sizes[ids]))
 
 
 class PieceTokens:
@@ -61,10 +73,14 @@ class PieceTokens:
         ids = range(self._model.get_piece_size())
         self.spelling = [bytes([int(self._model.id_to_piece(i)[3:5], 16)]) if self._model.is_byte(i)
                          else self._model.id_to_piece(i).replace("▁", " ").encode() for i in ids]
+        self.sizes = np.array([len(x) for x in self.spelling])
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
+    def encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the segment of each."""
         alone = [self._model.piece_to_id("▁")]  # the library gives no token for an empty text
-        return [ids or alone for ids in self._model.encode([s[1:] for s in segments], num_threads=1)]
+        lists = [ids or alone for ids in self._model.encode([s[1:] for s in segments], num_threads=1)]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), np.repeat(np.arange(len(lists)), sizes)
 
 
 @lru_cache(maxsize=1)
@@ -73,13 +89,6 @@ def tokenizers(definition: str, model: bytes) -> tuple[ByteTokens, PieceTokens]:
     return ByteTokens(definition), PieceTokens(model)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in one array, and the list that each comes from."""
-    sizes = np.array([len(x) for x in lists], np.int64)
-    ids = np.fromiter((i for x in lists for i in x), np.int64, int(sizes.sum()))
-    return ids, np.repeat(np.arange(len(lists)), sizes)
-
-
 @dataclass
 class Aligned:
     """Distinct segments: counts per segment, links as id pairs, and the groups as text."""
@@ -91,42 +100,57 @@ class Aligned:
     groups: list[bytes]
 
 
-def _digits(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, segment: np.ndarray,
-            segments: int) -> list[bytes]:
+@lru_cache(maxsize=1)
+def _written(ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every id followed by each of the three marks, and how long that is."""
+    words = np.array([f"{i}{mark}".encode() for mark in ",|;" for i in range(ids)], object)
+    return words, np.fromiter(map(len, words), np.int64, len(words))
+
+
+def _spelt_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, segment: np.ndarray,
+                  segments: int, ids: int) -> list[bytes]:
     """``a1,a2|b1;a3|b2`` of every segment; ``segment`` is that of each group."""
-    side = np.concatenate([np.zeros(len(a), np.int64), np.ones(len(b), np.int64)])
-    key = np.concatenate([group_a, group_b]) * 2 + side
+    key = np.concatenate([group_a * 2, group_b * 2 + 1])
     order = np.argsort(key, kind="stable")
-    key, ids = key[order], np.concatenate([a, b])[order]
-    ends = np.append(key[1:] != key[:-1], True)
-    marks = np.where(ends, np.where(key % 2 == 0, "|", ";"), ",")
-    words = [f"{i}{m}" for i, m in zip(ids.tolist(), marks.tolist())]
-    cuts = np.searchsorted(segment[key // 2], np.arange(segments + 1)).tolist()
-    return ["".join(words[x:y])[:-1].encode() for x, y in zip(cuts, cuts[1:])]
+    key = key[order]
+    mark = np.where(np.append(key[1:] != key[:-1], True), key % 2 + 1, 0)
+    words, sizes = _written(ids)
+    at = mark * ids + np.concatenate([a, b])[order]
+    text, ends = b"".join(words[at].tolist()), np.concatenate([[0], np.cumsum(sizes[at])])
+    cuts = ends[np.searchsorted(segment[key // 2], np.arange(segments + 1))].tolist()
+    return [text[x:y - 1] if y > x else b"" for x, y in zip(cuts, cuts[1:])]
 
 
 def align(segments: list[str], first: ByteTokens, second: PieceTokens) -> Aligned:
+    """Aligns the tokens of every segment, some thousand segments at a time."""
+    lows = range(0, max(len(segments), 1), ALIGNED_AT_ONCE)
+    parts = [_align(segments[low:low + ALIGNED_AT_ONCE], first, second) for low in lows]
+    return Aligned(np.concatenate([p.whole for p in parts]), np.concatenate([p.counts for p in parts], axis=1),
+                   np.concatenate([p.link_segment + low for p, low in zip(parts, lows)]),
+                   np.concatenate([p.link_pair for p in parts]), [g for p in parts for g in p.groups])
+
+
+def _align(segments: list[str], first: ByteTokens, second: PieceTokens) -> Aligned:
     """Aligns the tokens of every segment; each one starts with a space.
 
     Segments that one of the tokenizers does not spell out unchanged are not ``whole`` and have no
     tokens.
     """
-    lists = [t.encode(segments) for t in (first, second)]
-    spelt = [s.encode() for s in segments]
+    (a, in_a), (b, in_b) = first.encode(segments), second.encode(segments)
     whole = np.ones(len(segments), bool)
-    for tokenizer, ids in zip((first, second), lists):
-        spelling = tokenizer.spelling
-        whole &= np.array([b"".join([spelling[i] for i in x]) == s for x, s in zip(ids, spelt)], bool)
-    lists = [[x if w else [] for x, w in zip(ids, whole.tolist())] for ids in lists]
-    (a, in_a), (b, in_b) = map(_flat, lists)
-    long_a = np.array([len(first.spelling[i]) for i in a.tolist()], np.int64)
-    long_b = np.array([len(second.spelling[i]) for i in b.tolist()], np.int64)
+    for tokenizer, ids, owner in ((first, a, in_a), (second, b, in_b)):
+        spelling = [tokenizer.spelling[i] for i in ids.tolist()]
+        if b"".join(spelling) != "".join(segments).encode():
+            cuts = np.searchsorted(owner, np.arange(len(segments) + 1)).tolist()
+            whole &= np.array([b"".join(spelling[x:y]) == s.encode() for x, y, s in zip(cuts, cuts[1:], segments)], bool)
+    a, in_a, b, in_b = a[whole[in_a]], in_a[whole[in_a]], b[whole[in_b]], in_b[whole[in_b]]
+    long_a, long_b = first.sizes[a], second.sizes[b]
     size = int(long_a.sum())
     bytes_a, bytes_b = (Rows.of_ones(x, np.arange(size), size) for x in (long_a, long_b))
     links = bytes_a.times(bytes_b.transposed())
 
     ends_a, ends_b = np.cumsum(long_a), np.cumsum(long_b)
-    ends = np.intersect1d(ends_a, ends_b)
+    ends = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
     group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
     one = lambda group: Rows.of_ones(np.ones(len(group), np.int64), group, len(ends))
     shared = one(group_a).times(one(group_b).transposed())
@@ -136,7 +160,7 @@ def align(segments: list[str], first: ByteTokens, second: PieceTokens) -> Aligne
     per = lambda x: np.bincount(x, minlength=len(segments))
     counts = np.stack([per(in_a), per(in_b), per(segment), per(in_a[owner]), per(in_a[shared.owners()])])
     return Aligned(whole, counts, in_a[owner], a[owner] << 32 | b[links.columns],
-                   _digits(a, b, group_a, group_b, segment, len(segments)))
+                   _spelt_groups(a, b, group_a, group_b, segment, len(segments), max(len(first.sizes), len(second.sizes))))
 
 
 @dataclass
@@ -185,17 +209,24 @@ class Chunk:
         """Documents of which some tokenizer does not keep every byte."""
         return self.per_doc((~self.aligned.whole).astype(np.int64)) > 0
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct linked id pairs, and how many documents link each."""
+    def links(self) -> tuple[np.ndarray, Rows]:
+        """Distinct linked id pairs, and how often every document links each."""
         pairs, pair = np.unique(self.aligned.link_pair, return_inverse=True)
-        kept = ~self.broken()[self.doc]
-        used = np.unique(self.doc[kept] * len(self.aligned.whole) + self.code[kept])
-        doc, code = np.divmod(used, max(len(self.aligned.whole), 1))
-        starts = np.searchsorted(self.aligned.link_segment, np.arange(len(self.aligned.whole) + 1))
-        links = Rows(starts, pair, np.ones(len(pair), np.int64), len(pairs))
-        segments = Rows.of_ones(np.bincount(doc, minlength=self.rows), code, len(starts) - 1)
-        counts = np.bincount(segments.times(links).columns, minlength=len(pairs))
-        return pairs[counts > 0], counts[counts > 0]
+        segments = len(self.aligned.whole)
+        links = Rows(np.searchsorted(self.aligned.link_segment, np.arange(segments + 1)), pair, np.ones(len(pair), np.int64), len(pairs))
+        kept = np.flatnonzero(~self.broken()[self.doc])
+        turns = np.flatnonzero(np.diff(self.doc[kept], prepend=-1))  # where the next document begins
+        breaks = turns[np.flatnonzero(np.diff(turns // COUNTED_AT_ONCE, prepend=0))]
+        parts = []
+        for part in np.split(kept, breaks):
+            used, times = np.unique(self.doc[part] * segments + self.code[part], return_counts=True)
+            doc, code = np.divmod(used, max(segments, 1))
+            low = int(doc[0]) if len(doc) else 0
+            sizes = np.bincount(doc - low)
+            held = Rows(np.concatenate([[0], np.cumsum(sizes)]), code, times, segments).times(links)
+            parts.append((held.owners() + low, held.columns, held.values))
+        doc, columns, values = (np.concatenate(x) for x in zip(*parts))
+        return pairs, Rows(np.searchsorted(doc, np.arange(self.rows + 1)), columns, values, len(pairs))
 
     def digests(self, broken: np.ndarray) -> list[str]:
         cuts = np.searchsorted(self.doc, np.arange(self.rows + 1)).tolist()
@@ -225,33 +256,42 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     dealt = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col) != "", F.concat(F.lit(" "), text_col)).alias("text"),
                         F.pmod(F.xxhash64(id_col, text_col), F.lit(int(size // chunk_bytes) + 1)).alias("chunk"))
 
-    def count(part: pa.Table) -> pa.Table:
-        pairs, counts = Chunk.of(part["text"], *tokenizers(*model.value)).pairs()
-        chunk = np.full(len(pairs), part["chunk"][0].as_py())
-        return pa.table({"chunk": chunk, "pair": pairs, "docs": counts})
+    def encode(part: pa.Table) -> pa.Table:
+        """A row for every document, then one that lists the chunk's pairs and how many documents hold each."""
+        chunk = Chunk.of(part["text"], *tokenizers(*model.value))
+        broken, (pairs, links) = chunk.broken(), chunk.links()
+        counts = [pa.array(np.append(np.where(broken, 0, chunk.per_doc(x)), 0)) for x in chunk.aligned.counts]
+        lists = lambda cuts, values: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))
+        ends = np.append(links.starts, links.starts[-1] + len(pairs))
+        docs = np.bincount(links.columns, minlength=len(pairs))
+        return pa.table([
+            pa.array(np.full(chunk.rows + 1, part["chunk"][0].as_py())), pa.array([False] * chunk.rows + [True]),
+            pa.chunked_array([*part["id"].chunks, pa.nulls(1, part["id"].type)]), *counts,
+            pa.array([*chunk.digests(broken), ""], pa.string()),
+            lists(ends, np.concatenate([links.columns, pairs])), lists(ends, np.concatenate([links.values, docs]))],
+            ["chunk", "is_list", "id", *COUNTS, "groups_sha256", "pairs", "times"])
 
     def finish(part: pa.Table, totals: pa.Table) -> pa.Table:
-        chunk = Chunk.of(part["text"], *tokenizers(*model.value))
-        found, broken = chunk.aligned, chunk.broken()
-        order = np.argsort(totals["pair"].to_numpy())
-        known = totals["pair"].to_numpy()[order]
-        # pairs that only broken documents hold have no total
-        place = np.minimum(np.searchsorted(known, found.link_pair), max(len(known) - 1, 0))
+        totals = totals.sort_by("pair")
+        pairs, times = part["pairs"].combine_chunks(), part["times"].combine_chunks().flatten().to_numpy()
+        held, cuts = pairs.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pa.compute.list_value_length(pairs))])
         sums = []
         for name in ("best", "docs"):
-            value = totals[name].to_numpy()[order].astype(np.float64)[place] if len(known) else np.zeros(len(place))
-            sums.append(np.bincount(found.link_segment, value, len(found.whole)).astype(np.int64))
-        columns = [np.where(broken, 0, chunk.per_doc(x)) for x in (*found.counts, *sums)]
-        return pa.table([part["id"], *map(pa.array, columns), pa.array(chunk.digests(broken), pa.string())],
+            running = np.concatenate([[0], np.cumsum(totals[name].to_numpy()[held] * times)]) if len(held) else np.zeros(1, np.int64)
+            sums.append(pa.array(running[cuts[1:]] - running[cuts[:-1]]))
+        return pa.table([part["id"], *[part[c] for c in COUNTS], *sums, part["groups_sha256"]],
                         [id_col, *COUNTS, "n_best", "count_sum", "groups_sha256"])
 
-    held = stored(dealt.groupBy("chunk").applyInArrow(count, "chunk long, pair long, docs long"), "token-alignment")
+    kind = docs.schema[id_col].dataType.simpleString()
+    counts = "".join(f", {c} long" for c in COUNTS)
+    encoded = stored(dealt.groupBy("chunk").applyInArrow(encode, (
+        f"chunk long, is_list boolean, id {kind}{counts}, groups_sha256 string, pairs array<long>, times array<long>")), "token-alignment")
+    held = encoded.filter("is_list").select("chunk", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select(
+        "chunk", F.col("p.pairs").alias("pair"), F.col("p.times").alias("docs"))
     held = stored(held.withColumn("docs", F.sum("docs").over(Window.partitionBy("pair"))), "token-alignment")
     first_id = F.shiftright("pair", 32).alias("a")
     most = held.groupBy(first_id).agg(F.max("docs").alias("most"))  # as many rows as the vocabulary at most
     totals = held.withColumn("a", first_id).join(F.broadcast(most), "a").select(
         "chunk", "pair", "docs", (F.col("docs") == F.col("most")).cast("long").alias("best"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    counts = "".join(f", {c} long" for c in [*COUNTS, "n_best", "count_sum"])
-    return dealt.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
-        finish, f"`{id_col}` {kind}{counts}, groups_sha256 string")
+    return encoded.filter("not is_list").groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        finish, f"`{id_col}` {kind}{counts}, n_best long, count_sum long, groups_sha256 string")
