@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -274,7 +275,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     def finish(part: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("pair")
         pairs, times = part["pairs"].combine_chunks(), part["times"].combine_chunks().flatten().to_numpy()
-        held, cuts = pairs.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pa.compute.list_value_length(pairs))])
+        held, cuts = pairs.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(pairs))])
         sums = []
         for name in ("best", "docs"):
             running = np.concatenate([[0], np.cumsum(totals[name].to_numpy()[held] * times)]) if len(held) else np.zeros(1, np.int64)
