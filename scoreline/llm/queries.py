@@ -14,6 +14,7 @@ from scoreline.llm import (
     decontamination,
     license_scan,
     lm_scoring,
+    near_duplicates,
     packing,
     quality_rules,
     repeated_passages,
@@ -97,3 +98,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer overlap in every document."""
     return token_alignment.align_tokens(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
                                         _tokenizer("piece_bpe_32k.model"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 85 % of their runs of three words."""
+    return near_duplicates.group_near_duplicates(_read(spark, data_dir, "documents"), words=3, percent=85)
