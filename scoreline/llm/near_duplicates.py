@@ -13,31 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm import hashing
-from scoreline.llm.components import stored
-from scoreline.llm.linked_sets import connect, led
 from scoreline.llm.minhash import Signatures
-from scoreline.llm.set_join import shingle_sets
-from scoreline.session import ship_package
-
-_READ_BYTES = 2 << 20
-
-
-def _slices(batches):
-    """Batches of (id, text) cut so that the texts of each part have few megabytes."""
-    for batch in batches:
-        _, limits = hashing.raw(batch.column(1))
-        low = 0
-        while low < batch.num_rows:
-            high = max(low + 1, int(np.searchsorted(limits, limits[low] + _READ_BYTES, "right")) - 1)
-            yield batch.slice(low, high - low)
-            low = high
-
-
-def _sums(values: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
-    """A fingerprint of every whole set."""
-    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(values * np.uint64(2) + np.uint64(salt)), dtype=np.uint64)])
-    return (running[starts[1:]] - running[starts[:-1]]).view(np.int64)
+from scoreline.llm.shingles import group_similar
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -51,38 +28,14 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an id link nothing; they get the component of their exact copies, or null, and are not kept.
     Different texts must not share an id; repeated rows are fine.  An empty table gives an empty table.
     """
-    ship_package(docs.sparkSession)
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signatures = Signatures(percent)
 
-    def measure(batches):
-        for part in _slices(batches):
-            values, starts = shingle_sets(pa.chunked_array([part.column(1)]), words)
-            sizes = np.diff(starts)
-            used = np.flatnonzero(sizes)
-            signed = np.zeros((len(sizes), signatures.length), np.uint16)
-            signed[used] = signatures.of(values, np.append(starts[used], starts[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), *[pa.array(_sums(values, starts, salt)) for salt in (1, 2)],
-                 pa.array([row.tobytes() for row in signed], pa.binary())], ["id", "n", "p", "q", "signature"])
-
-    measured = stored(texts.mapInArrow(measure, f"id {kind}, n long, p long, q long, signature binary"), "near-duplicates")
-    equal = measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(
-        F.min("id").alias("id"), F.any_value("signature").alias("signature"))
-    equal = stored(equal, "near-duplicates")
-    spokes = stored(led(equal.select("id", F.explode(signatures.keys(F.col("signature"))).alias("key"))), "near-duplicates")
-
-    def elements(batches):
-        for part in _slices(batches):
-            values, starts = shingle_sets(pa.chunked_array([part.column(1)]), words)
-            sets = [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(starts)), pa.array(sets, pa.binary())],
-                                             ["id", "n", "elements"])
+    def sign(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        used = np.flatnonzero(np.diff(starts))
+        symbols = np.zeros((len(starts) - 1, signatures.length), np.uint16)
+        symbols[used] = signatures.of(values, np.append(starts[used], starts[-1]))
+        return pa.array([row.tobytes() for row in symbols], pa.binary())
 
-    candidates = texts.join(spokes.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sets = stored(candidates.mapInArrow(elements, f"id {kind}, n long, elements binary"), "near-duplicates")
-    groups = equal.join(connect(spokes, sets, percent), "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("c"))
-    joined = measured.join(groups, ["n", "p", "q"], "left").withColumn("c", F.coalesce("c", "id"))
-    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("c").alias("component_id"),
-                         F.coalesce(F.col("id") == F.col("c"), F.lit(False)).alias("kept"))
+    found = group_similar(docs, id_col, text_col, words, percent, sign, "binary", signatures.keys)
+    kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
+    return found.withColumn("kept", kept).withColumnRenamed("id", id_col)

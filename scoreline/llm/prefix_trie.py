@@ -192,13 +192,12 @@ def _hash_in_order(batches):
                 if state:
                     done.append((name, state.hexdigest()))
                 name, state, between = key, hashlib.sha256(), b""
-            if piece:
-                state.update(between + piece.encode())
-                between = b","
+            state.update(between + piece.encode())
+            between = b","
         yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in done], pa.binary()), pa.array([d for _, d in done], pa.string())],
-                                         ["name", "ends_sha256"])
+                                         ["name", "digest"])
     if state:
-        yield pa.RecordBatch.from_arrays([pa.array([name], pa.binary()), pa.array([state.hexdigest()])], ["name", "ends_sha256"])
+        yield pa.RecordBatch.from_arrays([pa.array([name], pa.binary()), pa.array([state.hexdigest()])], ["name", "digest"])
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col: str = "conv_id", turn_col: str = "turn",
@@ -240,12 +239,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, id_col
     # two paths per shard, whatever the number of conversations
     merged = spines.drop("ends").groupBy().applyInArrow(_merged_spines, f"{_NODE}, name binary")
     merged = stored(merged, "prefix-trie")
-    digests = spines.select("name", "shard", "side", "ends").repartition("name").sortWithinPartitions("name", "shard", "side")
-    digests = digests.mapInArrow(_hash_in_order, "name binary, ends_sha256 string")
+    digests = spines.filter("ends <> ''").select("name", "shard", "side", "ends").repartition("name").sortWithinPartitions("name", "shard", "side")
+    digests = digests.mapInArrow(_hash_in_order, "name binary, digest string")
+    digest = F.coalesce("digest", F.lit(hashlib.sha256().hexdigest()))
 
     columns = ["conv_id", "depth", "parent_conv_id", *_PARTS, "ends_sha256"]
     done = done.withColumnRenamed("ends", "ends_sha256")
     parents = merged.select(F.col("name").alias("above"), F.col("conv_id").alias("parent"))
     hanging = done.filter("above is not null").join(parents, "above").withColumn("parent_conv_id", F.col("parent"))
     return (done.filter("above is null").select(columns).unionByName(hanging.select(columns))
-            .unionByName(merged.join(digests, "name").select(columns)))
+            .unionByName(merged.join(digests, "name", "left").withColumn("ends_sha256", digest).select(columns)))

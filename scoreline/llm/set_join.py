@@ -6,13 +6,8 @@ difference; each part is dealt again into three, and at least two of these are t
 every way to leave out one third of a part gives a signature, and similar sets share at least one.
 Where nothing is left of a part, that would match every set; such sets also give their first few
 elements in a common order, of which similar sets share one (prefix filter).
-Signatures are counted over the corpus first, and only repeated ones are looked at.
 
-Equal sets are joined before anything else and represented by their smallest id.  Elements that
-no other candidate holds cannot be shared, so sets with too many of them are let go.  A signature's
-leader is its smallest id; a set is first compared with its most frequent leader, which connects
-most copies.  Then every remaining pair that shares a signature is compared, unless it is connected
-already or its differences from a common leader prove it too far apart.
+Sets that share a signature are compared exactly, in blocks (:mod:`scoreline.llm.linked_sets`).
 """
 
 from __future__ import annotations
@@ -22,18 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm import hashing, key_counts
-from scoreline.llm.components import components, stored
+from scoreline.llm import hashing
+from scoreline.llm.shingles import group_similar
 
-_SIGNATURES, _ELEMENTS = 1, 2
-_VALUE_BITS = np.uint64(48)  # of an element's fingerprint; the row within a block has the rest
 _BAND_GROWTH = 1.6
 
 
 class Bands:
     """Size bands and the number of domain parts that each needs for a similarity in percent."""
 
-    def __init__(self, percent: int, largest: int):
+    def __init__(self, percent: int, largest: int = 1 << 40):
         self.percent = percent
         edges = [1]
         while edges[-1] <= largest:
@@ -55,33 +48,6 @@ class Bands:
         return apart // 2 + 1
 
 
-def shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word n-grams of every text, one text after the other, and where each one starts.
-
-    A text with fewer words has its whole sequence as the only element.
-    """
-    found = hashing.words(texts, fold_case=True)
-    first, prints = found.windows(words)
-    counts = found.counts()
-    short = np.flatnonzero((counts > 0) & (counts < words))
-    begin = np.searchsorted(found.doc, short)
-    whole = np.array([hashing.mix(np.bitwise_xor.reduce(hashing.mix(found.hashes[0][b:b + n] + np.arange(n, dtype=np.uint64))))
-                      for b, n in zip(begin, counts[short])], np.uint64)
-    doc = np.concatenate([found.doc[first], short])
-    values = np.concatenate([prints, whole]) >> (np.uint64(64) - _VALUE_BITS)
-    order = np.argsort(doc, kind="stable") if len(short) else slice(None)
-    doc, values = doc[order], values[order]
-    sets, sizes, block = [], np.zeros(found.rows, np.int64), 1 << 16
-    for low in range(0, found.rows, block):
-        a, b = np.searchsorted(doc, [low, low + block])
-        keyed = np.sort((doc[a:b] - low).astype(np.uint64) << _VALUE_BITS | values[a:b])
-        keyed = keyed[np.concatenate([[True], keyed[1:] != keyed[:-1]])] if len(keyed) else keyed
-        sets.append(keyed & ((np.uint64(1) << _VALUE_BITS) - np.uint64(1)))
-        rows = min(block, found.rows - low)
-        sizes[low:low + rows] = np.bincount((keyed >> _VALUE_BITS).astype(np.int64), minlength=rows)
-    return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(sizes)])
-
-
 def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Row and signature for every part and every third left out.
 
@@ -123,143 +89,23 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds to pairs (a, b) in how many elements they differ, and whether they are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("elements").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("elements").alias("y"))
-
-    def differences(batches):
-        for batch in batches:
-            x, y = ([np.frombuffer(v.as_buffer(), np.uint64) for v in batch[c]] for c in ("x", "y"))
-            apart = np.array([len(np.setxor1d(*xy, assume_unique=True)) for xy in zip(x, y)], np.int64)
-            total = np.array([len(u) + len(v) for u, v in zip(x, y)], np.int64)
-            linked = (100 + percent) * apart <= (100 - percent) * total
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(apart), pa.array(linked)],
-                                             ["a", "b", "apart", "linked"])
-
-    kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
-        differences, f"a {kind}, b {kind}, apart long, linked boolean")
-
-
-def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                 percent: int = 80, chunk_bytes: int = key_counts.CHUNK_BYTES) -> DataFrame:
+def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` hundredths.
 
     Elements are the distinct runs of ``words`` words (split at ASCII white space, A-Z read as
     a-z).  Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to, its own included; one row per input row.  Null and empty texts have no elements
-    and link with nothing; shorter texts count as one element.  Ids must be unique.
-    Rows without an id link nothing; they get the component of their exact copies, or null.
-    An empty table gives an empty table.
+    and link with nothing; shorter texts count as one element.  Different texts must not share an
+    id; repeated rows are fine.  Rows without an id link nothing; they get the component of their
+    exact copies, or null.  An empty table gives an empty table.
     """
-    dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
-    kind = docs.schema[id_col].dataType.simpleString()
-
-    def measure(part: pa.Table) -> pa.Table:
-        values, starts = shingle_sets(part["text"], words)
-        prints = []
-        for salt in (1, 2):
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(values * np.uint64(2) + np.uint64(salt)), dtype=np.uint64)])
-            prints.append(pa.array((sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)))
-        return pa.table([part["id"], part["chunk"], pa.array(np.diff(starts)), *prints], ["id", "chunk", "n", "p", "q"])
+    bands = Bands(percent)
 
-    measured = stored(dealt.groupBy("chunk").applyInArrow(measure, f"id {kind}, chunk long, n long, p long, q long"), "set-join")
-    largest = measured.agg(F.max("n")).first()[0] or 0
-    bands = Bands(percent, largest)
-    # the smallest id stands for all equal sets; it lies in the chunk that its own hash names
-    first = measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(F.min(F.struct("id", "chunk")).alias("f"))
-    first = stored(first.select("n", "p", "q", "f.id", "f.chunk"), "set-join")
-    chosen = first.select("chunk", F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
-
-    def own_signatures(part: pa.Table, answers: pa.Table):
-        ids = answers["id"].filter(pa.compute.equal(answers["pass"], 0))
-        part = part.filter(pa.compute.is_in(part["id"], value_set=ids.combine_chunks()))
-        values, starts = shingle_sets(part["text"], words)
+    def sign(values: np.ndarray, starts: np.ndarray) -> pa.Array:
         rows, signs = signatures(values, starts, bands)
-        return part, values, starts, rows, key_counts.distinct(signs), signs
-
-    def send(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        *_, (keys, _, counts), _ = own_signatures(part, answers)
-        return key_counts.pack(chunk, _SIGNATURES, keys, np.minimum(counts, 2), bins)
-
-    def candidates(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        part, values, starts, rows, (_, place, _), signs = own_signatures(part, answers)
-        twice = key_counts.received(answers, _SIGNATURES)[place] >= 2 if len(place) else np.zeros(0, bool)
-        rows, signs = rows[twice], signs[twice].view(np.int64)
         order = np.argsort(rows, kind="stable")
-        rows, signs = rows[order], signs[order]
-        used = np.unique(rows)
-        cuts = np.searchsorted(rows, np.append(used, len(starts)))
-        return pa.table({
-            "id": part["id"].take(pa.array(used, pa.int64())), "n": pa.array(np.diff(starts)[used]),
-            "signs": pa.array([signs[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64())),
-            "elements": pa.array([values[starts[r]:starts[r + 1]].tobytes() for r in used], pa.binary())})
-
-    totals = key_counts.totals_of(key_counts.answer(dealt, chosen, send, key_counts.SENT))
-    answers = totals.withColumn("id", F.lit(None).cast(kind)).unionByName(chosen)
-    sets = stored(key_counts.answer(dealt, answers, candidates, f"id {kind}, n long, signs array<long>, elements binary"), "set-join")
-
-    members = _with_shared_elements(sets, bins).filter(100 * F.col("shared") >= percent * F.col("n"))
-    members = stored(members, "set-join").select("id", "n", "shared", F.explode("signs").alias("sign"))
-    leaders = members.groupBy("sign").agg(F.min("id").alias("b"))
-    common = members.join(leaders, "sign").filter("b < id").groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("times"))
-    nearest = common.groupBy("a").agg(F.min_by("b", F.struct(-F.col("times"), F.col("b"))).alias("b"))
-    compared = stored(_compare(nearest, sets, percent), "set-join")
-    links = compared.filter("linked").select("a", "b")
-    rest = _compare(_unconnected(members, compared, components(links), percent), sets, percent)
-    links = stored(links.unionByName(rest.filter("linked").select("a", "b")), "set-join")
-
-    groups = first.join(components(links).withColumnRenamed("component", "c"), "id", "left")
-    groups = groups.select("n", "p", "q", F.coalesce("c", "id").alias("c"))
-    joined = measured.join(groups, ["n", "p", "q"], "left")
-    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                         F.coalesce("c", "id").alias("component_id"))
-
-
-def _with_shared_elements(sets: DataFrame, chunks: int) -> DataFrame:
-    """``id, n, signs`` and ``shared``, how many elements of the set some other set holds too."""
-    dealt = sets.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
-
-    def elements(part: pa.Table):
-        values = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["elements"]]
-        return key_counts.distinct(hashing.mix(np.concatenate(values)))
-
-    def send(chunk: int, part: pa.Table) -> pa.Table:
-        keys, _, counts = elements(part)
-        return key_counts.pack(chunk, _ELEMENTS, keys, np.minimum(counts, 2), chunks)
-
-    def count(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(part):
-            return part.select(["id", "n", "signs"]).append_column("shared", pa.array([], pa.int64()))
-        twice = key_counts.received(answers, _ELEMENTS)[elements(part)[1]] >= 2
-        starts = np.cumsum(part["n"].to_numpy()) - part["n"].to_numpy()
-        return part.select(["id", "n", "signs"]).append_column("shared", pa.array(np.add.reduceat(twice.astype(np.int64), starts)))
-
-    totals = key_counts.totals_of(key_counts.send(dealt, send))
-    kind = sets.schema["id"].dataType.simpleString()
-    return key_counts.answer(dealt, totals, count, f"id {kind}, n long, signs array<long>, shared long")
-
+        cuts = np.searchsorted(rows[order], np.arange(len(starts)))
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signs[order].view(np.int64)))
 
-def _unconnected(members: DataFrame, compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a signature and may be similar, but are not connected yet."""
-    leaders = compared.select(F.col("a").alias("id"), F.col("b").alias("leader"), "apart")
-    placed = members.join(found, "id", "left").join(leaders, "id", "left").select(
-        "id", "sign", F.coalesce("component", "id").alias("c"), F.struct(
-            "n", "shared", F.coalesce("leader", "id").alias("leader"), F.coalesce("apart", F.lit(0)).alias("apart")).alias("s"))
-    by_group = placed.groupBy("sign", "c").agg(F.count("*").alias("n"))
-    mixed = by_group.groupBy("sign").agg(F.max_by("c", F.struct("n", "c")).alias("main"), F.count("*").alias("groups"))
-    mixed = placed.join(mixed.filter("groups > 1"), "sign")
-    # all but the largest connected group of a signature meet everyone else there
-    others = mixed.filter("c <> main").select("sign", F.col("id").alias("a"), F.col("c").alias("ca"), F.col("s").alias("x"))
-    everyone = mixed.select("sign", F.col("id").alias("b"), F.col("c").alias("cb"), F.col("s").alias("y"), "main")
-    x, y = F.col("x"), F.col("y")
-    total = x["n"] + y["n"]
-    # differences from the leader cancel out only where both sets have them, so unshared ones never do
-    cancelling = lambda s: F.greatest(s["apart"] - (s["n"] - s["shared"]), F.lit(0))
-    apart = x["apart"] + y["apart"] - 2 * F.least(cancelling(x), cancelling(y))
-    fits = ((F.col("ca") != F.col("cb")) & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b")))
-            & (100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"]))
-            & ((100 + percent) * F.least(x["shared"], y["shared"]) >= percent * total)
-            & ((x["leader"] != y["leader"]) | ((100 + percent) * apart <= (100 - percent) * total)))
-    return others.join(everyone, "sign").filter(fits).select("a", "b").distinct()
+    found = group_similar(docs, id_col, text_col, words, percent, sign, "array<long>", F.array_distinct)
+    return found.withColumnRenamed("id", id_col)

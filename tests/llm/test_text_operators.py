@@ -83,7 +83,7 @@ def test_similar_documents_are_linked_completely(docs, texts, words, percent):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    got = _by_id(set_join.link_similar(docs, words=words, percent=percent, chunk_bytes=20_000))
+    got = _by_id(set_join.link_similar(docs, words=words, percent=percent))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
