@@ -5,6 +5,8 @@ frequent leader, which connects most copies.  Groups that are still in several p
 blocks: all sets outside the largest part with every set of the group.  Within a block, bitmaps rule
 out most pairs and the rest are compared exactly, skipping sets that are connected by then.  Only
 links leave a block, so neither pairs nor a whole group are ever in one place.
+
+Leaders, candidates and their sets grow with the corpus, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
@@ -91,7 +93,7 @@ def _compared(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int,
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": rows["id"].take(pa.array(a)), "b": rows["id"].take(pa.array(b))})
 
-    filled = placed.join(sets.select("id", "elements"), "id").withColumn("bin", F.pmod("block", F.lit(bins)))
+    filled = placed.join(sets.select("id", "elements").hint("merge"), "id").withColumn("bin", F.pmod("block", F.lit(bins)))
     return filled.groupBy("bin").applyInArrow(link, f"a {kind}, b {kind}")
 
 
@@ -125,4 +127,4 @@ def connect(spokes: DataFrame, sets: DataFrame, percent: int, block_elements: in
 def led(keys: DataFrame) -> DataFrame:
     """From rows ``id, key``, the smallest id with each key that ids share: ``id, leader, times``."""
     leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-    return keys.join(leaders, "key").groupBy("id", "leader").agg(F.count("*").alias("times"))
+    return keys.join(leaders.hint("merge"), "key").groupBy("id", "leader").agg(F.count("*").alias("times"))

@@ -91,7 +91,7 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, words: int, perce
             sets = [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), pa.array(sets, pa.binary())], ["id", "n", "elements"])
 
-    candidates = texts.join(spokes.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    candidates = texts.join(spokes.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     sets = stored(candidates.mapInArrow(elements, f"id {kind}, n long, elements binary"), "similar")
     groups = equal.join(connect(spokes, sets, percent), "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("c"))
     return measured.join(groups, ["n", "p", "q"], "left").select(
