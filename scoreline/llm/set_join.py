@@ -7,19 +7,26 @@ every way to leave out one third of a part gives a signature, and similar sets s
 Where nothing is left of a part, that would match every set; such sets also give their first few
 elements in a common order, of which similar sets share one (prefix filter).
 
-Sets that share a signature are compared exactly, in blocks (:mod:`scoreline.llm.linked_sets`).
+Signatures are counted over the corpus first, and only repeated ones are looked at.
+
+Equal sets are represented by their smallest id.  Sets that share a signature are compared exactly,
+in blocks (:mod:`scoreline.llm.linked_sets`).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm import hashing
-from scoreline.llm.shingles import group_similar
+from scoreline.llm import hashing, key_counts
+from scoreline.llm.components import stored
+from scoreline.llm.linked_sets import connect, led
+from scoreline.llm.shingles import fingerprints, shingle_sets
 
+_SIGNATURES = 1
 _BAND_GROWTH = 1.6
 
 
@@ -89,23 +96,63 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(rows), np.concatenate(found)
 
 
-def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
+                 percent: int = 80, chunk_bytes: int = key_counts.CHUNK_BYTES) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` hundredths.
 
     Elements are the distinct runs of ``words`` words (split at ASCII white space, A-Z read as
     a-z).  Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to, its own included; one row per input row.  Null and empty texts have no elements
-    and link with nothing; shorter texts count as one element.  Different texts must not share an
-    id; repeated rows are fine.  Rows without an id link nothing; they get the component of their
-    exact copies, or null.  An empty table gives an empty table.
+    and link with nothing; shorter texts count as one element.  Ids must be unique.
+    Rows without an id link nothing; they get the component of their exact copies, or null.
+    An empty table gives an empty table.
     """
-    bands = Bands(percent)
-
-    def sign(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def measure(part: pa.Table) -> pa.Table:
+        values, starts = shingle_sets(part["text"], words)
+        prints = [pa.array(fingerprints(values, starts, salt)) for salt in (1, 2)]
+        return pa.table([part["id"], part["chunk"], pa.array(np.diff(starts)), *prints], ["id", "chunk", "n", "p", "q"])
+
+    measured = stored(dealt.groupBy("chunk").applyInArrow(measure, f"id {kind}, chunk long, n long, p long, q long"), "set-join")
+    largest = measured.agg(F.max("n")).first()[0] or 0
+    bands = Bands(percent, largest)
+    # the smallest id stands for all equal sets; it lies in the chunk that its own hash names
+    first = measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(F.min(F.struct("id", "chunk")).alias("f"))
+    first = stored(first.select("n", "p", "q", "f.id", "f.chunk"), "set-join")
+    chosen = first.select("chunk", F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
+
+    def own_signatures(part: pa.Table, answers: pa.Table):
+        ids = answers["id"].filter(pc.equal(answers["pass"], 0))
+        part = part.filter(pc.is_in(part["id"], value_set=ids.combine_chunks()))
+        values, starts = shingle_sets(part["text"], words)
         rows, signs = signatures(values, starts, bands)
-        order = np.argsort(rows, kind="stable")
-        cuts = np.searchsorted(rows[order], np.arange(len(starts)))
-        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(signs[order].view(np.int64)))
+        return part, values, starts, rows, key_counts.distinct(signs), signs
 
-    found = group_similar(docs, id_col, text_col, words, percent, sign, "array<long>", F.array_distinct)
-    return found.withColumnRenamed("id", id_col)
+    def send(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
+        *_, (keys, _, counts), _ = own_signatures(part, answers)
+        return key_counts.pack(chunk, _SIGNATURES, keys, np.minimum(counts, 2), bins)
+
+    def candidates(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
+        part, values, starts, rows, (_, place, _), signs = own_signatures(part, answers)
+        twice = key_counts.received(answers, _SIGNATURES)[place] >= 2 if len(place) else np.zeros(0, bool)
+        rows, signs = rows[twice], signs[twice].view(np.int64)
+        order = np.argsort(rows, kind="stable")
+        rows, signs = rows[order], signs[order]
+        used = np.unique(rows)
+        cuts = np.searchsorted(rows, np.append(used, len(starts)))
+        return pa.table({
+            "id": part["id"].take(pa.array(used, pa.int64())), "n": pa.array(np.diff(starts)[used]),
+            "signs": pa.array([signs[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64())),
+            "elements": pa.array([values[starts[r]:starts[r + 1]].tobytes() for r in used], pa.binary())})
+
+    totals = key_counts.totals_of(key_counts.answer(dealt, chosen, send, key_counts.SENT))
+    answers = totals.withColumn("id", F.lit(None).cast(kind)).unionByName(chosen)
+    sets = stored(key_counts.answer(dealt, answers, candidates, f"id {kind}, n long, signs array<long>, elements binary"), "set-join")
+
+    spokes = stored(led(sets.select("id", F.explode("signs").alias("key"))), "set-join")
+    groups = first.join(connect(spokes, sets, percent), "id", "left").select("n", "p", "q", F.coalesce("component", "id").alias("c"))
+    joined = measured.join(groups, ["n", "p", "q"], "left")
+    return joined.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+                         F.coalesce("c", "id").alias("component_id"))

@@ -57,7 +57,7 @@ def _sets(batches, words: int):
             low = high
 
 
-def _fingerprints(values: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
+def fingerprints(values: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
     """A fingerprint of every whole set."""
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(values * np.uint64(2) + np.uint64(salt)), dtype=np.uint64)])
     return (running[starts[1:]] - running[starts[:-1]]).view(np.int64)
@@ -77,7 +77,7 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, words: int, perce
 
     def measure(batches):
         for ids, values, starts in _sets(batches, words):
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), *[pa.array(_fingerprints(values, starts, s)) for s in (1, 2)],
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), *[pa.array(fingerprints(values, starts, s)) for s in (1, 2)],
                                               sign(values, starts)], ["id", "n", "p", "q", "signature"])
 
     measured = stored(texts.mapInArrow(measure, f"id {kind}, n long, p long, q long, signature {signature}"), "similar")
