@@ -4,8 +4,9 @@ Sets of similar size share a band.  Two sets of a band that are similar enough d
 k elements.  The domain of elements is dealt into so few parts that some part holds at most one
 difference; each part is dealt again into three, and at least two of these are then equal.  So
 every way to leave out one third of a part gives a signature, and similar sets share at least one.
-Where nothing is left of a part, that would match every set; such sets also give their first few
-elements in a common order, of which similar sets share one (prefix filter).
+Where nothing is left of a part, that would match every set, so such a selection gives none.  Some
+spare parts make up for these; sets that lack more of them also give their first few elements in a
+common order, of which similar sets share one (prefix filter).
 
 Signatures are counted over the corpus first, and only repeated ones are looked at.
 
@@ -40,7 +41,9 @@ class Bands:
             edges.append(int(edges[-1] * _BAND_GROWTH) + 1)
         self.edges = np.array(edges)
         apart = (100 - percent) * 2 * (self.edges[1:] - 1) // (100 + percent)  # differences in a band
-        self.parts = np.where(apart > 0, (apart + 2) // 2, 0)  # sets that must be equal need none
+        enough = np.where(apart > 0, (apart + 2) // 2, 0)  # sets that must be equal need none
+        self.spare = np.where(apart > 0, enough // 4 + 1, 0)
+        self.parts = enough + self.spare
 
     def of(self, sizes: np.ndarray) -> list[np.ndarray]:
         """Bands of each size: its own, and the next one if that holds similar sets; -1 for none."""
@@ -58,8 +61,8 @@ class Bands:
 def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Row and signature for every part and every third left out.
 
-    Sets that have no element in one of these selections also give one more of their first
-    elements, by hash, than a similar set may lack.
+    Sets for which too many parts have a selection without elements also give one more of their
+    first elements, by hash, than a similar set may lack.
     """
     sizes = np.diff(starts)
     row_of = np.repeat(np.arange(len(sizes)), sizes)
@@ -68,7 +71,8 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     rows, found, bare = [], [], np.zeros(len(sizes), bool)
     for band in bands.of(sizes):
         dealt = np.where(band >= 0, bands.parts[band], 0)
-        parts = np.minimum(dealt, bands.needed(sizes))
+        spare = np.where(band >= 0, bands.spare[band], 0)
+        parts = np.minimum(dealt, bands.needed(sizes) + spare)
         offset = np.concatenate([[0], np.cumsum(parts)])
         part = (rest % np.maximum(dealt, 1)[row_of].astype(np.uint64)).astype(np.int64)
         inside = part < parts[row_of]
@@ -79,11 +83,12 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
         sums = sums.reshape(-1, 3)
         owner = np.repeat(np.arange(len(sizes)), parts)
         place = (band[owner].astype(np.uint64) << np.uint64(40)) + (np.arange(len(owner)) - offset[owner]).astype(np.uint64) * np.uint64(3)
+        lacking = (held.sum(axis=1)[:, None] == held).any(axis=1)
+        bare |= np.bincount(owner[lacking], minlength=len(sizes)) > spare
         for left_out in range(3):
             kept = held.sum(axis=1) > held[:, left_out]
             sign = hashing.mix(sums.sum(axis=1, dtype=np.uint64) - sums[:, left_out]
                                + hashing.mix(place + np.uint64(left_out + 1)))
-            bare[owner[~kept]] = True
             rows.append(owner[kept])
             found.append(sign[kept])
     held = np.flatnonzero(bare[row_of])
