@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +89,25 @@ def _shared_runs(low: int, high: int, allowed) -> tuple[int, int]:
     return 1, 1
 
 
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of lists, and where each list starts."""
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _common_runs(items: tuple[np.ndarray, np.ndarray], texts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For every pair of an item and a text, how many of the item's runs of three words the text holds too."""
+    runs = []
+    for words, starts in (items, texts):
+        pair = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        last = np.flatnonzero(pair[2:] == pair[:-2]) + 2
+        word = words.view(np.uint64)
+        mixed = hashing.mix(hashing.mix(hashing.mix(word[last - 2]) ^ word[last - 1]) ^ word[last])
+        runs.append((pair[last], hashing.mix(mixed ^ pair[last].astype(np.uint64))))
+    (pair, own), (_, other) = runs
+    return np.bincount(pair[np.isin(own, other)], minlength=len(items[1]) - 1)
+
+
 def _dense(hits: np.ndarray, doc: np.ndarray, least: int, span: int) -> np.ndarray:
     """Positions with at least ``least`` of them inside some ``span`` words of one row."""
     last = hits[least - 1:]
@@ -201,10 +221,15 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
     def verify(batches):
         for batch in batches:
+            (item, at), (words, begins) = (_lists(batch[c]) for c in ("item_words", "words"))
+            size = np.diff(at)
+            most = np.array([allowed(n) for n in size.tolist()], np.int64)
+            # an edit changes three runs at most, so a match keeps all the others
+            likely = np.flatnonzero(_common_runs((item, at), (words, begins)) >= size - 2 - 3 * most)
             rows = []
-            for k, (item, words) in enumerate(zip(batch["item_words"].to_pylist(), batch["words"].to_pylist())):
-                edits, start, end = _edits(np.array(item), np.array(words))
-                if edits <= allowed(len(item)):
+            for k in likely.tolist():
+                edits, start, end = _edits(item[at[k]:at[k + 1]], words[begins[k]:begins[k + 1]])
+                if edits <= most[k]:
                     rows.append((k, start, end - start, edits))
             row, start, size, edits = np.array(rows, np.int64).reshape(-1, 4).T
             chosen = batch.take(pa.array(row))
