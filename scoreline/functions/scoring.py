@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline import rules
+from scoreline.functions.exact_sums import rounded_total
 
 
 def _lookup(col: Column, table: dict, default) -> Column:
@@ -57,6 +58,12 @@ def rating_delta(status: Column, difficulty: Column, runtime: Column) -> Column:
     return F.lit(rules.K_FACTOR) * weight + F.lit(rules.SPEED_NUMERATOR) / runtime
 
 
+def rating_of(parts: Column, start: int = rules.START_RATING) -> Column:
+    """The final rating from the exact parts of a user's changes, in any order."""
+    first = F.struct(F.lit(0).alias("level"), F.lit(start).cast("decimal(38,0)").alias("amount"))
+    return final_rating(rounded_total(F.concat(F.array(first), parts)))
+
+
 def final_rating(total: Column, decimals: int = rules.RATING_DECIMALS) -> Column:
     """A rating sum rounded half away from zero, then truncated toward zero.
 

@@ -31,6 +31,18 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorted_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows sorted over all partitions, with their place in ``_row``; written to the checkpoint folder once.
+
+    ``_row`` grows with the order: the partition's number, followed by the row's index in 33 bits.
+    """
+    from scoreline.session import shared_root
+
+    shared_root(df.sparkSession)
+    spread = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+    return spread.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "rank",
                 kind: str = "int") -> DataFrame:
     """Adds ``name``: the row's position 1, 2, ... within its ``by`` group under ``order``.
@@ -39,18 +51,8 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
     that positions are reproducible.  Null group keys form their own group.  Groups of
     more than 2**31 rows need ``kind="bigint"``.
     """
-    from scoreline.session import shared_root
-
-    shared_root(df.sparkSession)
-    groups = [F.col(c) for c in by]
-    spread = df.repartitionByRange(_partitions(df), *groups, *order)
-    ordered = (
-        spread.sortWithinPartitions(*groups, *order)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_row", _INDEX_BITS))
-        .withColumn("_idx", F.col("_row").bitwiseAND((1 << _INDEX_BITS) - 1))
-        .checkpoint(eager=True)
-    )
+    ordered = sorted_rows(df, [*[F.col(c) for c in by], *order]).withColumns({
+        "_part": F.shiftright("_row", _INDEX_BITS), "_idx": F.col("_row").bitwiseAND((1 << _INDEX_BITS) - 1)})
     spans = ordered.groupBy("_part", *by).agg(F.min("_idx").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 
 from scoreline import rules
 from scoreline.functions import scoring
-from scoreline.functions.scoring import final_rating
+from scoreline.functions.exact_sums import whole_part
+from scoreline.functions.scoring import rating_of
 from scoreline.functions.text import WHITESPACE, plain_double, plain_long
 from scoreline.operators.markers import at_or_after, before, first_position, with_marker
+from scoreline.operators.ordered_sum import ordered_sum
 from scoreline.operators.ranking import best_with_ties, position
 from scoreline.operators.routing import route
 from scoreline.sources.lines import coding_lines
@@ -365,27 +367,22 @@ def competition_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- ratings and upvotes ------------------------------------------------------------------------
 
+def parts_of(deltas: DataFrame, *by: str) -> DataFrame:
+    """``level, amount``: the exact parts of the summed deltas of every group."""
+    parts = deltas.select(*by, whole_part(F.col("delta")).alias("p")).groupBy(*by, F.col("p.level").alias("level"))
+    return parts.agg(F.sum("p.amount").alias("amount"))
+
+
 def ratings_of(deltas: DataFrame, start: int = rules.START_RATING) -> DataFrame:
-    """Start plus the sum of deltas per user, rounded to 6 places, truncated toward zero."""
-    return deltas.groupBy("user_id").agg(final_rating(F.lit(float(start)) + F.sum("delta")).alias("rating"))
+    """Start plus the exact sum of deltas per user, rounded to 6 places, truncated toward zero."""
+    parts = F.collect_list(F.struct("level", "amount"))
+    return parts_of(deltas, "user_id").groupBy("user_id").agg(rating_of(parts, start).alias("rating"))
 
 
 def ordered_ratings_of(deltas_with_position: DataFrame, start: int = rules.START_RATING) -> DataFrame:
-    """The rating accumulated one delta at a time in arrival order, in double precision.
-
-    A running sum over the user's rows in arrival order adds exactly one delta per
-    step; the first delta is added to the start rating before the sum begins.  The
-    running frame streams through each user's sorted rows (spilling if needed)
-    instead of gathering them into one array.
-    """
-    w = Window.partitionBy("user_id").orderBy("received_at", "line_id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first = F.row_number().over(w) == 1
-    steps = deltas_with_position.withColumn(
-        "_step", F.when(first, F.lit(float(start)) + F.col("delta")).otherwise(F.col("delta")))
-    totals = steps.withColumn("_r", F.sum("_step").over(running)).withColumn(
-        "_last", F.lead(F.lit(True)).over(w).isNull())
-    return totals.filter("_last").select("user_id", F.col("_r").try_cast("bigint").alias("rating"))
+    """The rating accumulated one delta at a time in arrival order, in double precision."""
+    totals = ordered_sum(deltas_with_position, "user_id", ["received_at", "line_id"], "delta", float(start))
+    return totals.select("user_id", F.col("total").try_cast("bigint").alias("rating"))
 
 
 def exact_upvotes_of(solutions: DataFrame) -> DataFrame:
@@ -421,12 +418,13 @@ def best_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_stats_of(deltas: DataFrame, solutions: DataFrame, start: int = rules.START_RATING) -> DataFrame:
-    """One grouping over both inputs: rating and upvotes per user, null where a user has none."""
-    both = deltas.select("user_id", "delta", F.lit(None).cast("bigint").alias("upvotes")).unionByName(
-        solutions.select("user_id", F.lit(None).cast("double").alias("delta"), "upvotes"))
-    return both.groupBy("user_id").agg(
-        F.when(F.count("delta") > 0, final_rating(F.lit(float(start)) + F.sum("delta"))).alias("rating"),
-        scoring.whole_sum("upvotes").try_cast("bigint").alias("upvotes"))
+    """Rating and upvotes per user, null where a user has none."""
+    none = F.lit(None)
+    both = parts_of(deltas, "user_id").withColumn("upvotes", none.cast("decimal(38,0)")).unionByName(
+        exact_upvotes_of(solutions).select("user_id", none.cast("int").alias("level"), none.cast("decimal(38,0)").alias("amount"), "upvotes"))
+    parts = F.collect_list(F.when(F.col("level").isNotNull(), F.struct("level", "amount")))
+    return both.groupBy("user_id").agg(F.when(F.count("level") > 0, rating_of(parts, start)).alias("rating"),
+                                       F.max("upvotes").try_cast("bigint").alias("upvotes"))
 
 
 def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from scoreline import rules, schemas
 from scoreline.functions import scoring
+from scoreline.functions.exact_sums import whole_part
 from scoreline.functions.text import plain_double, plain_long, tokens
 from scoreline.operators.markers import arrival
 from scoreline.operators.ranking import best_with_ties
@@ -28,7 +29,7 @@ from scoreline.plans import coding as C
 from scoreline.session import work_dir
 from scoreline.sources.lines import coding_lines, kinds_only, split_once
 from scoreline.sources.tables import table_path
-from scoreline.sources.topics import read_topics, write_topics
+from scoreline.sources.topics import last_run, read_topics, write_topics
 
 PROBLEM_REPORT = T.StructType([
     T.StructField("most_used_language", T.ArrayType(T.StringType())),
@@ -53,7 +54,7 @@ REPORTS = {
     "user_report": (("ratings", "upvotes"), ("problem", "competition", "solution")),
 }
 SCHEMAS = {"problem_report": PROBLEM_REPORT, "leaderboard_report": LEADERBOARD_REPORT, "user_report": USER_REPORT}
-FACTS = ("analysis string, reason string, key string, subkey string, amount decimal(20,0), delta double, "
+FACTS = ("analysis string, reason string, key string, subkey string, level int, amount decimal(38,0), "
          "topic string, line_id bigint, received_at timestamp, value string")
 
 
@@ -78,43 +79,49 @@ def is_before(analysis: Column) -> Column:
     return mark.isNull() | (arrival() < mark)
 
 
-def facts_of(lines: DataFrame, marks: DataFrame, analyses: Iterable[str]) -> DataFrame:
+def facts_of(lines: DataFrame, marks: DataFrame | None, analyses: Iterable[str]) -> DataFrame:
     """One row per line and analysis that reads it, before the topic's mark (see :data:`FACTS`).
 
     ``reason`` is null for accepted lines.  Keys and amounts: language, category and whether it
-    passed; competition, user and points; user and rating change; user and upvotes.
+    passed; competition, user and points; user and rating change; user and upvotes.  A rating
+    change is split into ``level`` and ``amount``, which add up exactly.  The analysis ``marker``
+    gives the end markers themselves.  ``marks`` has a row per
+    topic, or per topic and partition; without it no line is left out.
     """
     t = lambda i: F.get(F.col("tokens"), i)
     problem, kind = F.col("kind") == "problem", F.col("kind")
     pick = lambda a, b: F.when(problem, t(a)).otherwise(t(b))
-    none, nothing = F.lit(None).cast("string"), F.lit(None).cast("double")
+    none = F.lit(None).cast("string")
+    whole = lambda x: F.struct(F.lit(None).cast("int").alias("level"), x.cast("decimal(38,0)").alias("amount"))
     points = scoring.submission_points(t(7), t(5), plain_long(t(9)), plain_long(t(10)))
     change = scoring.rating_delta(pick(6, 7), pick(4, 5), plain_double(pick(8, 9)))
     found = {
-        "problem_stats": (problem, C.problem_stats_reason(), t(7), t(3), (t(6) == "Passed").cast("int"), nothing),
-        "leaderboard": (kind == "competition", C.leaderboard_reason(), t(1), t(2), points, nothing),
-        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, F.lit(0), change),
-        "upvotes": (kind == "solution", C.upvotes_reason(), t(1), none, plain_long(t(4)), nothing),
+        "problem_stats": (problem, C.problem_stats_reason(), t(7), t(3), whole((t(6) == "Passed").cast("int"))),
+        "leaderboard": (kind == "competition", C.leaderboard_reason(), t(1), t(2), whole(points)),
+        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, whole_part(change)),
+        "upvotes": (kind == "solution", C.upvotes_reason(), t(1), none, whole(plain_long(t(4)))),
+        "marker": (kind == rules.END_MARKER, none, none, none, whole(none)),
     }
 
     def fact(name: str) -> Column:
         applies, reason, *values = found[name]
-        names = ("key", "subkey", "amount", "delta")
-        kinds = ("string", "string", "decimal(20,0)", "double")
-        kept = [F.when(reason.isNull(), v).cast(k).alias(n) for v, n, k in zip(values, names, kinds)]
-        return F.when(applies & is_before(F.lit(name)), F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), *kept))
+        kept = [F.when(reason.isNull(), v).alias(n) for v, n in zip(values, ("key", "subkey", "part"))]
+        in_time = F.lit(True) if marks is None else is_before(F.lit(name))
+        return F.when(applies & in_time, F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), *kept))
 
     facts = F.filter(F.array(*map(fact, analyses)), lambda f: f.isNotNull())
-    marked = lines.join(F.broadcast(marks), "topic", "left")  # at most one row per topic
-    return marked.select("topic", "line_id", "received_at", "value", F.explode(facts).alias("f")).select(
-        "f.*", "topic", "line_id", "received_at", F.when(F.col("f.reason").isNotNull(), F.col("value")).alias("value"))
+    place = [c for c in ("topic", "partition") if c in lines.columns]
+    if marks is not None:  # at most one row per topic and partition
+        lines = lines.join(F.broadcast(marks), [c for c in place if c in marks.columns], "left")
+    return lines.select(*place, "line_id", "received_at", "value", F.explode(facts).alias("f")).select(
+        "f.analysis", "f.reason", "f.key", "f.subkey", "f.part.*", *place, "line_id", "received_at",
+        F.when(F.col("f.reason").isNotNull() | (F.col("f.analysis") == "marker"), F.col("value")).alias("value"))
 
 
 def totals_of(facts: DataFrame) -> DataFrame:
-    """Number of accepted lines and sums of their amounts and rating changes per analysis and keys."""
+    """Number of accepted lines and exact sums of their amounts per analysis, keys and level."""
     accepted = facts.filter(F.col("reason").isNull())
-    return accepted.groupBy("analysis", "key", "subkey").agg(
-        F.count("*").alias("n"), F.sum("amount").cast("decimal(38,0)").alias("amount"), F.sum("delta").alias("delta"))
+    return accepted.groupBy("analysis", "key", "subkey", "level").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
 
 
 # -- reports -------------------------------------------------------------------------
@@ -143,8 +150,9 @@ def leaderboard_from(totals: DataFrame) -> DataFrame:
 
 
 def ratings_from(totals: DataFrame, start: int = rules.START_RATING) -> DataFrame:
-    return totals.filter("analysis = 'ratings'").select(
-        F.col("key").alias("user_id"), scoring.final_rating(F.lit(float(start)) + F.col("delta")).alias("rating"))
+    parts = F.collect_list(F.struct("level", "amount"))
+    return totals.filter("analysis = 'ratings'").groupBy(F.col("key").alias("user_id")).agg(
+        scoring.rating_of(parts, start).alias("rating"))
 
 
 def upvotes_from(totals: DataFrame) -> DataFrame:
@@ -195,7 +203,10 @@ def is_final(name: str, marks: DataFrame) -> Column:
 # -- writing and whole jobs -------------------------------------------------------------
 
 def run_router(spark: SparkSession, log_path: str, topics_dir: str, topics: Mapping[str, str] = rules.CODING_TOPICS) -> None:
-    """Writes every line of the log to its topic, each topic in arrival order."""
+    """Writes every line of the log to its topic, each topic in arrival order.
+
+    A rerun takes the place of what an earlier one wrote, whether that was stopped or not.
+    """
     log = spark.read.schema(schemas.EVENT_LOG).parquet(log_path)
     write_topics(C.route_lines(kinds_only(log), topics), topics_dir)
 
@@ -210,7 +221,7 @@ def run_reports(spark: SparkSession, log_path: str, out_dir: str, names: Iterabl
     run_router(spark, log_path, f"{out_dir}/topics", topics)
     names = list(names)
     used = {topics[kind] for name in names for kind in REPORTS[name][1]}
-    rows = read_topics(spark, f"{out_dir}/topics", used)
+    rows = read_topics(spark, last_run(spark, f"{out_dir}/topics"), used)
     marks_of(rows).coalesce(1).write.parquet(f"{out_dir}/marks")
     marks = spark.read.parquet(f"{out_dir}/marks")
     facts = facts_of(topic_lines(rows), marks, [a for name in names for a in REPORTS[name][0]])
@@ -244,7 +255,7 @@ def routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router job over ``data_dir``: writes the three topics, returns them read back."""
     out = f"{work_dir(spark, 'route_coding_events')}/topics"
     run_router(spark, table_path(data_dir, "coding_log"), out)
-    return read_topics(spark, out, rules.CODING_TOPICS.values())
+    return read_topics(spark, last_run(spark, out), rules.CODING_TOPICS.values())
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

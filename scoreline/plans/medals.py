@@ -120,7 +120,7 @@ def join_coaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_medals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medals no entry matches on id, sport, year and event; they count for nobody."""
     medals, entries = _inputs(spark, data_dir)
-    return medals.join(entries.select(*MATCH_KEYS), MATCH_KEYS, "left_anti")
+    return medals.join(entries.select(*MATCH_KEYS), MATCH_KEYS, "left_anti").select(medals.columns)
 
 
 def unmatched_coach_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,19 @@ def medal_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def totals_per_coach(pairs: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Points and medal counts per (athlete country, coach_id, coach name).
+
+    Medals are summed up per country, coach id and sport before the coaches are attached, so a coach
+    with very many medals comes to the join as a few rows.  A repeated coach row counts each time.
+    """
+    names = ["total_points", *[f"{m.lower()}_count" for m in rules.MEDALS]]
+    summed = medal_totals(pairs, ["country", "coach_id", "sport"])
+    c = coaches.select(F.col("id").alias("coach_id"), "sport", F.col("name").alias("coach_name"))
+    return summed.join(c, ["coach_id", "sport"]).groupBy("country", "coach_id", "coach_name").agg(
+        *[F.sum(name).alias(name) for name in names])
+
+
 def ranking_order(name_col: str, id_col: str) -> list[Column]:
     return [
         F.col("total_points").desc_nulls_last(),
@@ -157,7 +170,7 @@ def athlete_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and medal counts per (athlete country, coach_id, coach name)."""
-    return medal_totals(join_coaches(spark, data_dir), ["country", "coach_id", "coach_name"])
+    return totals_per_coach(join_entries_for_coaches(spark, data_dir), clean_coaches(spark, data_dir))
 
 
 def athlete_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,9 +236,8 @@ def medal_report_of(athletes: DataFrame, medals: DataFrame, coaches: DataFrame,
     medal_rows = medals_of(medals)
     matched = match_medals(medal_rows, entries)
     best = best_athletes(medal_totals(matched, ["id", "name", "sport"]))
-    coach_rows = attach_coaches(entry_medals(matched), coaches_of(coaches))
     upper_countries = [c.upper() for c in countries]
-    top = best_coaches(medal_totals(coach_rows, ["country", "coach_id", "coach_name"]), upper_countries, k)
+    top = best_coaches(totals_per_coach(entry_medals(matched), coaches_of(coaches)), upper_countries, k)
     return render_report(best, top, upper_countries)
 
 

@@ -1,7 +1,7 @@
 """Exactly-once appends from ``foreachBatch`` to a group of tables.
 
-A micro-batch can run again after a failure.  Each run appends its rows to every
-table of the group, tagged with the batch id and a fresh attempt id, and then
+A micro-batch can run again after a failure.  Each run writes its rows to every
+table of the group, in a folder named by the batch id and a fresh attempt id, and then
 records ``(batch, attempt)`` in the group's commit table, one row per batch.
 Readers keep, for every batch, the rows of one committed attempt, so rows of a
 failed or repeated run are never read twice and nothing has to be deleted.
@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 _COMMITS = T.StructType([T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())])
 
 
+def _folder(root: str, name: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/{name}/_batch={batch_id}/_attempt={attempt}"
+
+
 def _with_tags(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + list(_COMMITS.fields))
 
@@ -26,7 +30,7 @@ def _with_tags(schema: T.StructType) -> T.StructType:
 def create_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
     """Creates the folders of empty tables and their commit table (appending nothing is harmless)."""
     for name, schema in tables.items():
-        spark.createDataFrame([], _with_tags(schema)).write.mode("append").parquet(f"{root}/{name}")
+        spark.createDataFrame([], schema).write.mode("append").parquet(_folder(root, name, -1, "none"))
     spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{root}/_commits")
 
 
@@ -39,10 +43,9 @@ class Attempt:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Appends rows to a table and returns them as written, so they are computed once."""
-        tagged = rows.withColumn("_batch", F.lit(self._batch).cast("bigint")).withColumn("_attempt", F.lit(self._id))
-        tagged.write.mode("append").parquet(f"{self._root}/{name}")
-        written = self._spark.read.schema(tagged.schema).parquet(f"{self._root}/{name}")
-        return written.filter(F.col("_attempt") == self._id).select(*rows.columns)
+        path = _folder(self._root, name, self._batch, self._id)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def commit(self) -> None:
         row = self._spark.createDataFrame([(self._batch, self._id)], _COMMITS)

@@ -3,24 +3,41 @@
 A file topic is the folder ``<root>/topic=<name>/`` of parquet files holding
 ``line_id, received_at, value``; every row keeps its arrival position, so a
 reader replays a topic in arrival order by sorting on it, and partition pruning
-reads only the topics asked for.  The Kafka forms use Spark's Kafka connector,
+reads only the topics asked for.  Streams may split a topic into partitions, one
+folder ``partition=<number>/`` each.  The Kafka forms use Spark's Kafka connector,
 which must be on the classpath.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOPIC_SCHEMA = "line_id bigint, received_at timestamp, value string, topic string"
+TOPIC_SCHEMA = "line_id bigint, received_at timestamp, value string, topic string, partition int"
+_RUNS = "number bigint, path string"
 
 
 def write_topics(routed: DataFrame, root: str) -> None:
-    """Writes ``topic, line_id, received_at, value`` rows as one folder per topic, in arrival order."""
+    """Writes ``topic, line_id, received_at, value`` rows as one folder per topic, in arrival order.
+
+    Every run gets a folder of its own under ``root`` and is recorded once it is complete, so a
+    rerun replaces all topics as a whole and what a stopped run left is never read.
+    """
+    spark = routed.sparkSession
+    path = f"{root}/runs/{uuid.uuid4().hex}"
     ordered = routed.repartitionByRange("topic", "received_at", "line_id")
-    ordered.sortWithinPartitions("topic", "received_at", "line_id").write.partitionBy("topic").parquet(root)
+    ordered.sortWithinPartitions("topic", "received_at", "line_id").write.partitionBy("topic").parquet(path)
+    spark.createDataFrame([], _RUNS).write.mode("append").parquet(f"{root}/complete")
+    number = spark.read.schema(_RUNS).parquet(f"{root}/complete").count()
+    spark.createDataFrame([(number, path)], _RUNS).coalesce(1).write.mode("append").parquet(f"{root}/complete")
+
+
+def last_run(spark: SparkSession, root: str) -> str:
+    """The folder of topics that the last complete run of :func:`write_topics` wrote under ``root``."""
+    return spark.read.schema(_RUNS).parquet(f"{root}/complete").agg(F.max_by("path", "number")).first()[0]
 
 
 def read_topics(spark: SparkSession, root: str, topics: Iterable[str]) -> DataFrame:
@@ -31,12 +48,12 @@ def read_topics(spark: SparkSession, root: str, topics: Iterable[str]) -> DataFr
 
 def stream_topics(spark: SparkSession, root: str, topics: Iterable[str],
                   files_per_trigger: int | None = None) -> DataFrame:
-    """The given file topics as one stream (new committed files are picked up as they land)."""
+    """The given file topics as one stream (new committed files are picked up as they land), with their partition."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(root)
-    return rows.filter(F.col("topic").isin(list(topics))).select("topic", "line_id", "received_at", "value")
+    return rows.filter(F.col("topic").isin(list(topics))).select("topic", "partition", "line_id", "received_at", "value")
 
 
 def write_kafka(routed: DataFrame, servers: str) -> None:

@@ -1,18 +1,20 @@
 """The coding platform's three consumers as streams over the routed topics.
 
-Each micro-batch is parsed once into facts (see :mod:`scoreline.plans.coding_jobs`), without the
-lines that lie at or after an end marker seen so far.  Their sums are added to the running
-totals, and the changed totals are upserted.  A marker can arrive after lines that it cuts off;
-the totals are then summed up again from the stored facts before it, so nothing is ever
-subtracted.  Once every topic of a consumer has its marker, each micro-batch that changes
-something also writes the report.  All tables of a micro-batch are committed together.
+Every line is parsed once into facts (see :mod:`scoreline.plans.coding_jobs`), and Spark's state store
+keeps their sums per hour, topic partition and key.  A micro-batch writes only the sums that it
+changed, so its work does not grow with what came before.
+
+A partition of a topic ends at its first end marker, which can arrive after lines that it cuts off.
+Hours before the marker's count whole, later ones not at all, and only the lines of the marker's own
+hour are read again and summed up to it.  Nothing is ever subtracted.  Once every partition of a
+consumer's topics has its marker, micro-batches that change something before it also write the report.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,100 +24,164 @@ from scoreline.plans import coding_jobs as J
 from scoreline.session import work_dir
 from scoreline.sources.batches import Attempt, create_tables, read_batches
 from scoreline.sources.tables import table_path
-from scoreline.sources.topics import stream_topics
+from scoreline.sources.topics import TOPIC_SCHEMA, stream_topics
 from scoreline.streaming.router import run_router
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HOUR = 3600
 
-def _table(**columns: T.DataType) -> T.StructType:
+
+def _table(columns: Mapping[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-_TEXT, _LONG, _POSITION = T.StringType(), T.LongType(), _table(received_at=T.TimestampType(), line_id=T.LongType())
+_TEXT, _LONG, _TIME, _WHOLE = T.StringType(), T.LongType(), T.TimestampType(), T.DecimalType(38, 0)
+_PLACE = {"topic": _TEXT, "partition": T.IntegerType()}
+_KEYS = {"analysis": _TEXT, "key": _TEXT, "subkey": _TEXT, "level": T.IntegerType()}
+_SUMS = {"n": _LONG, "amount": _WHOLE}
+_POSITION = _table({"received_at": _TIME, "line_id": _LONG})
+#: Lines set aside and end markers keep their text and position, so each is a sum of its own copies.
+STATE = {**_PLACE, "hour": _LONG, **_KEYS, "reason": _TEXT, "line_id": _LONG, "received_at": _TIME, "value": _TEXT}
 TABLES = {
-    "marks": _table(topic=_TEXT, end=_POSITION, first=_POSITION),
-    "facts": _table(analysis=_TEXT, reason=_TEXT, key=_TEXT, subkey=_TEXT, amount=T.DecimalType(20, 0),
-                    delta=T.DoubleType(), topic=_TEXT, line_id=_LONG, received_at=T.TimestampType(), value=_TEXT),
-    "totals": _table(analysis=_TEXT, key=_TEXT, subkey=_TEXT, n=_LONG, amount=T.DecimalType(38, 0), delta=T.DoubleType()),
-    "reports": _table(value=_TEXT),
+    "totals": _table({**STATE, **_SUMS}),
+    "marks": _table({**_PLACE, "end": _POSITION, "first": _POSITION}),
+    "edges": _table({**_KEYS, **_SUMS}),
+    "reports": _table({"value": _TEXT}),
 }
-KEYS = ["analysis", "key", "subkey"]
 
 
-def _latest(totals: DataFrame) -> DataFrame:
-    """The last upserted version of every key; ``batch`` numbers the versions."""
-    latest = totals.groupBy(*KEYS).agg(F.max_by(F.struct("n", "amount", "delta"), "batch").alias("t"))
-    return latest.select(*KEYS, "t.*")
+def _hour(time: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(time)) / HOUR).cast("bigint")
 
 
-def _sum(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("amount").cast("decimal(38,0)").alias("amount"),
-                                    F.sum("delta").alias("delta"))
+def _sums_per_hour(rows: DataFrame, analyses: tuple[str, ...]) -> DataFrame:
+    """The running sums of a stream of topic rows, kept in the state store."""
+    facts = J.facts_of(J.topic_lines(rows), None, [*analyses, "marker"])
+    placed = F.col("reason").isNotNull() | (F.col("analysis") == "marker")
+    keys = {c: F.col(c) for c in STATE} | {"hour": _hour("received_at")} | {
+        c: F.when(placed, F.col(c)) for c in ("line_id", "received_at")}
+    return facts.groupBy(*[key.alias(c) for c, key in keys.items()]).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
 
 
 def _earliest(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("topic").agg(F.min("end").alias("end"), F.min("first").alias("first"))
+    """One row per topic partition with a marker."""
+    return marks.groupBy("topic", "partition").agg(F.min("end").alias("end"), F.min("first").alias("first"))
+
+
+def _marks_in(changed: DataFrame) -> DataFrame:
+    place = F.struct("received_at", "line_id")
+    found = changed.filter("analysis = 'marker'").select(
+        "topic", "partition", F.when(F.col("value") == rules.END_MARKER, place).alias("end"), place.alias("first"))
+    return _earliest(found)
+
+
+def _closing_hour(analysis: Column) -> Column:
+    mark = F.when(analysis.isin("ratings", "upvotes"), F.col("first")).otherwise(F.col("end"))
+    return F.floor(F.unix_seconds(mark["received_at"]) / HOUR)
+
+
+def _edges(spark: SparkSession, topics_dir: str, marks: DataFrame, analyses: tuple[str, ...]) -> DataFrame:
+    """Sums of the lines in each marker's hour that lie before the marker."""
+    hours = marks.select(F.explode(F.array(*[_closing_hour(F.lit(a)).cast("bigint") for a in analyses])).alias("hour"))
+    span = hours.agg(F.min("hour").alias("low"), F.max("hour").alias("high")).first()
+    # known before the scan, so files and row groups of other hours are skipped
+    low, high = (0, 0) if span["low"] is None else (span["low"], span["high"] + 1)
+    at = lambda hour: F.timestamp_seconds(F.lit(hour * HOUR))
+    rows = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir).filter((F.col("received_at") >= at(low)) & (F.col("received_at") < at(high)))
+    near = rows.join(F.broadcast(marks.select("topic", "partition")), ["topic", "partition"], "left_semi")
+    facts = J.facts_of(J.topic_lines(near), marks, analyses).join(F.broadcast(marks), ["topic", "partition"])
+    return J.totals_of(facts.filter(_hour("received_at") == _closing_hour(F.col("analysis"))))
+
+
+def _combined(totals: DataFrame, marks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Sums over all that lies before the markers; ``totals`` has the latest sums per hour."""
+    before = totals.filter("reason is null and analysis <> 'marker'").join(F.broadcast(marks), ["topic", "partition"], "left")
+    closing = _closing_hour(F.col("analysis"))
+    whole = before.filter(closing.isNull() | (F.col("hour") < closing)).select(*_KEYS, *_SUMS)
+    return whole.unionByName(edges.select(*_KEYS, *_SUMS)).groupBy(*_KEYS).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    """The last written version of every sum; ``batch`` numbers the versions."""
+    latest = versions.groupBy(*STATE).agg(F.max_by(F.struct(*_SUMS), "batch").alias("t"))
+    return latest.select(*STATE, "t.*")
+
+
+def _last_batch(versions: DataFrame) -> DataFrame:
+    return versions.filter(F.col("batch") == versions.agg(F.max("batch")).scalar())
 
 
 def start_consumer(spark: SparkSession, name: str, topics_dir: str, state_dir: str,
                    topics: Mapping[str, str] = rules.CODING_TOPICS, start: int = rules.START_RATING,
-                   available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+                   available_now: bool = True, files_per_trigger: int | None = None, partitions: int = 1) -> StreamingQuery:
     """Starts the consumer that writes the report ``name`` (a key of ``coding_jobs.REPORTS``).
 
-    ``topics`` names the topic of each kind, as given to the router.  State, totals and
-    reports live under ``state_dir``; a restart resumes from its checkpoint there.
+    ``topics`` names the topic of each kind, and ``partitions`` says how many each has, as given to
+    the router.  Totals and reports live under ``state_dir``; a restart resumes from its checkpoint there.
     """
     analyses, kinds = J.REPORTS[name]
     create_tables(spark, state_dir, TABLES)
+    # at most one row per topic partition, so each micro-batch is compared with them without reading a table
+    known = {(m.topic, m.partition): m for m in _earliest(read_batches(spark, state_dir, "marks", TABLES["marks"])).collect()}
+    mark = "first" if name == "user_report" else "end"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        seen = lambda table, **more: read_batches(session, state_dir, table, TABLES[table], before=batch_id, **more)
         attempt = Attempt(session, state_dir, batch_id)
-        own = attempt.append("marks", J.marks_of(batch))
-        earlier = _earliest(seen("marks"))
-        marks = _earliest(seen("marks").unionByName(own))
-        facts = attempt.append("facts", J.facts_of(J.topic_lines(batch), marks, analyses))
-        fresh, known = J.totals_of(facts), _latest(seen("totals", batch_col="batch"))
-        moved = not marks.exceptAll(earlier).isEmpty()
-        if moved:  # keys that only held lines after the marker go down to zero
-            kept = facts_before(seen("facts").unionByName(facts), marks)
-            none = known.select(*KEYS, F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("decimal(38,0)").alias("amount"),
-                                F.lit(None).cast("double").alias("delta"))
-            changed = _sum(J.totals_of(kept).unionByName(none))
-        else:
-            same = [F.col(f"k.{c}").eqNullSafe(F.col(f"f.{c}")) for c in KEYS]
-            touched = known.alias("k").join(fresh.alias("f"), same[0] & same[1] & same[2], "left_semi")
-            changed = _sum(fresh.unionByName(touched))
-        changed = attempt.append("totals", changed)
-        if moved or not changed.isEmpty():
-            versions = seen("totals", batch_col="batch").unionByName(changed.withColumn("batch", F.lit(batch_id).cast("bigint")))
-            report = J.report_of(name, _latest(versions).filter("n > 0"), J.is_final(name, marks), start)
-            final = report.filter("is_final").select(F.to_json(F.struct(*report.columns)).alias("value"))
-            attempt.append("reports", final)
+        changed = attempt.append("totals", batch.select(*STATE, *_SUMS))
+        fresh = _marks_in(changed).collect()
+        if fresh:
+            attempt.append("marks", session.createDataFrame(fresh, TABLES["marks"]))
+            both = session.createDataFrame([*known.values(), *fresh], TABLES["marks"])
+            known.update({(m.topic, m.partition): m for m in _earliest(both).collect()})
+        if known:
+            marks = session.createDataFrame(list(known.values()), TABLES["marks"])
+            closing = _closing_hour(F.lit(analyses[0]))
+            touched = changed.join(F.broadcast(marks), ["topic", "partition"], "left").filter(closing.isNull() | (F.col("hour") <= closing))
+            if fresh or not touched.isEmpty():
+                update(session, attempt, batch_id, changed, marks)
         attempt.commit()
 
+    def update(session: SparkSession, attempt: Attempt, batch_id: int, changed: DataFrame, marks: DataFrame) -> None:
+        """Sums up the hours of the markers again, and writes the report if all partitions are closed."""
+        edges = _edges(session, topics_dir, marks, analyses)
+        nothing = session.createDataFrame([("none", None, None, None, 0, None)], TABLES["edges"])  # also replaces sums by none
+        edges = attempt.append("edges", edges.select(*TABLES["edges"].fieldNames()).unionByName(nothing))
+        if sum(m[mark] is not None for m in known.values()) == len(kinds) * partitions:
+            seen = read_batches(session, state_dir, "totals", TABLES["totals"], before=batch_id, batch_col="batch")
+            versions = seen.unionByName(changed.withColumn("batch", F.lit(batch_id).cast("bigint")))
+            report = J.report_of(name, _combined(_latest(versions), marks, edges), F.lit(True), start)
+            attempt.append("reports", report.select(F.to_json(F.struct(*report.columns)).alias("value")))
+
     rows = stream_topics(spark, topics_dir, [topics[kind] for kind in kinds], files_per_trigger)
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{state_dir}/checkpoint")
+    writer = _sums_per_hour(rows, analyses).writeStream.outputMode("update").foreachBatch(each)
+    writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, _ROCKSDB)  # a query keeps the settings that it was started with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STORE, before)
 
 
-def facts_before(facts: DataFrame, marks: DataFrame) -> DataFrame:
-    """Stored facts that lie before the marks known by now."""
-    marked = facts.join(F.broadcast(marks), "topic", "left")
-    return marked.filter(J.is_before(F.col("analysis"))).select(facts.columns)
+def _marks(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _earliest(read_batches(spark, state_dir, "marks", TABLES["marks"]))
 
 
 def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """A consumer's current totals per analysis and keys."""
-    return _latest(read_batches(spark, state_dir, "totals", TABLES["totals"], batch_col="batch")).filter("n > 0")
+    """A consumer's current totals per analysis and keys, up to the end markers."""
+    read = lambda table: read_batches(spark, state_dir, table, TABLES[table], batch_col="batch")
+    return _combined(_latest(read("totals")), _marks(spark, state_dir), _last_batch(read("edges"))).filter("analysis <> 'none'")
 
 
 def read_rejected(spark: SparkSession, state_dir: str) -> DataFrame:
     """The lines that a consumer has set aside, with the reason."""
-    marks = _earliest(read_batches(spark, state_dir, "marks", TABLES["marks"]))
-    facts = facts_before(read_batches(spark, state_dir, "facts", TABLES["facts"]), marks)
-    return facts.filter(F.col("reason").isNotNull()).select("line_id", "analysis", "reason", "value")
+    versions = read_batches(spark, state_dir, "totals", TABLES["totals"], batch_col="batch").filter("reason is not null")
+    marked = _latest(versions).join(F.broadcast(_marks(spark, state_dir)), ["topic", "partition"], "left")
+    repeated = marked.filter(J.is_before(F.col("analysis"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
+    return repeated.select("line_id", "analysis", "reason", "value")
 
 
 def read_report(spark: SparkSession, name: str, state_dir: str, start: int = rules.START_RATING) -> DataFrame:
@@ -141,15 +207,15 @@ def user_table(spark: SparkSession, state_dir: str, start: int = rules.START_RAT
 
 def run_platform(spark: SparkSession, log_path: str, out_dir: str, names=tuple(J.REPORTS),
                  topics: Mapping[str, str] = rules.CODING_TOPICS, start: int = rules.START_RATING,
-                 files_per_trigger: int | None = None) -> str:
+                 files_per_trigger: int | None = None, partitions: int = 1) -> str:
     """Router and consumers as streams over everything the log holds now; returns the state folder.
 
     The consumers run side by side and read nothing but the topics.  A rerun continues where
     the last one stopped.
     """
-    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router", topics, files_per_trigger)
+    run_router(spark, log_path, f"{out_dir}/topics", f"{out_dir}/checkpoints/router", topics, files_per_trigger, partitions)
     running = [start_consumer(spark, name, f"{out_dir}/topics", f"{out_dir}/state/{name}", topics, start,
-                              files_per_trigger=files_per_trigger) for name in names]
+                              files_per_trigger=files_per_trigger, partitions=partitions) for name in names]
     for query in running:
         query.awaitTermination()
     return f"{out_dir}/state"
@@ -194,8 +260,14 @@ def report_entries(reports: Mapping[str, DataFrame]) -> DataFrame:
             .unionByName(ratings))
 
 
-def stream_coding_platform(spark: SparkSession, data_dir: str,
-                           topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
+def stream_coding_platform(spark: SparkSession, data_dir: str, topics: Mapping[str, str] = rules.CODING_TOPICS,
+                           partitions: int = 1) -> DataFrame:
     """The whole platform as streams over the log: every entry of its three reports."""
-    state = run_platform(spark, table_path(data_dir, "coding_log"), work_dir(spark, "stream_platform"), topics=topics)
+    state = run_platform(spark, table_path(data_dir, "coding_log"), work_dir(spark, "stream_platform"), topics=topics,
+                         partitions=partitions)
     return report_entries({name: read_report(spark, name, f"{state}/{name}") for name in J.REPORTS})
+
+
+def stream_partitioned_platform(spark: SparkSession, data_dir: str, partitions: int = 2) -> DataFrame:
+    """The platform on topics of several partitions, each closed by an end marker of its own."""
+    return stream_coding_platform(spark, data_dir, partitions=partitions)

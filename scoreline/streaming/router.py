@@ -20,26 +20,31 @@ from scoreline.sources.lines import kinds_only
 from scoreline.streaming.sources import stream_files
 
 
-def routed_stream(log: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS) -> DataFrame:
-    """``topic, line_id, received_at, value`` for every routed copy of every line."""
-    return route(kinds_only(log), topics).select("topic", "line_id", "received_at", "value")
+def routed_stream(log: DataFrame, topics: Mapping[str, str] = rules.CODING_TOPICS, partitions: int = 1) -> DataFrame:
+    """``topic, partition, line_id, received_at, value`` for every routed copy of every line.
+
+    A line's id decides in which partition of its topics it goes.
+    """
+    place = F.pmod("line_id", F.lit(partitions)).cast("int").alias("partition")
+    return route(kinds_only(log), topics).select("topic", place, "line_id", "received_at", "value")
 
 
 def start_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint: str,
                  topics: Mapping[str, str] = rules.CODING_TOPICS, available_now: bool = True,
-                 files_per_trigger: int | None = None) -> StreamingQuery:
-    """Streams the raw log into one folder per topic; restarts resume from ``checkpoint``."""
+                 files_per_trigger: int | None = None, partitions: int = 1) -> StreamingQuery:
+    """Streams the raw log into one folder per topic and partition; restarts resume from ``checkpoint``."""
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
-    writer = (routed_stream(log, topics).writeStream.format("parquet").partitionBy("topic")
+    writer = (routed_stream(log, topics, partitions).writeStream.format("parquet").partitionBy("topic", "partition")
               .option("path", topics_dir).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_router(spark: SparkSession, log_path: str, topics_dir: str, checkpoint: str,
-               topics: Mapping[str, str] = rules.CODING_TOPICS, files_per_trigger: int | None = None) -> None:
+               topics: Mapping[str, str] = rules.CODING_TOPICS, files_per_trigger: int | None = None,
+               partitions: int = 1) -> None:
     """Routes everything the log holds now, then stops; a rerun writes no line twice."""
-    start_router(spark, log_path, topics_dir, checkpoint, topics, True, files_per_trigger).awaitTermination()
+    start_router(spark, log_path, topics_dir, checkpoint, topics, True, files_per_trigger, partitions).awaitTermination()
 
 
 def start_kafka_router(spark: SparkSession, servers: str, source_topic: str, checkpoint: str,

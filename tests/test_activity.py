@@ -37,3 +37,20 @@ def test_influence_of_a_small_feed(spark, scratch):
 
 def test_no_reactions_give_no_influence(spark, scratch):
     assert reach.social_influence(spark, write_tables(spark, scratch, social_log=log_rows(["EOF"]))).count() == 0
+
+
+def test_days_are_utc_days_in_any_time_zone(spark, data_root):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_as_sql(activity.contributor_activity(spark, f"{data_root}/odd"), f"{data_root}/odd", coding_sql.CONTRIBUTOR_ACTIVITY)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_standings_hold_points_beyond_64_bits(spark, scratch):
+    # Made-up lines: each submission gives about 7.5e18 points, so u1's total exceeds 64 bits.
+    line = "competition c1 {} p1 DP Hard s1 Passed C 1000 -100000000000000000"
+    folder = write_tables(spark, scratch, coding_log=log_rows([line.format("u1"), line.format("u1"), line.format("u2"), "EOF"]))
+    got = {r.user_id: (r.wins, r.best_place) for r in activity.season_standings(spark, folder).collect()}
+    assert got == {"u1": (1, 1), "u2": (0, 2)}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline.plans import coding, coding_jobs, coding_sql
+from scoreline.sources.topics import last_run, read_topics
 from tests.helpers import as_bag, assert_same_as_sql, log_rows, write_tables
 
 JOBS = {
@@ -147,3 +148,15 @@ def test_topics_are_written_in_arrival_order(spark, data_root):
     for r in files.orderBy("at").collect():
         parts.setdefault(r["file"], []).append((r["received_at"], r["line_id"]))
     assert all(part == sorted(part) for part in parts.values())
+
+
+def test_a_rerun_replaces_what_a_stopped_run_left(spark, scratch):
+    folder = write_tables(spark, scratch, coding_log=log_rows(["solution u1 p1 s1 1", "problem u1 p1", "EOF"]))
+    topics = f"{scratch}/topics"
+    # what a run that was stopped while writing leaves: some rows and no record of completion
+    spark.createDataFrame([(1, "solution u1 p1 s1 1")], "line_id long, value string").write.parquet(f"{topics}/runs/stopped/topic=solution")
+    for _ in range(2):
+        coding_jobs.run_router(spark, f"{folder}/coding_log.parquet", topics)
+        rows = read_topics(spark, last_run(spark, topics), ["problem", "competition", "solution"])
+        assert sorted((r.topic, r.line_id) for r in rows.collect()) == [
+            ("competition", 3), ("problem", 2), ("problem", 3), ("solution", 1), ("solution", 3)]

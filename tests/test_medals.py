@@ -130,3 +130,15 @@ def test_medal_job_from_yearly_csv_files(spark, scratch):
     assert row.report == '(["ANN", "DI"], ["KIM", "LEE", "MAX"])'
     years = medals.union_years({2012: spark.range(2), 2016: spark.range(1)})
     assert sorted(r.year for r in years.collect()) == [2012, 2012, 2016]
+
+
+def test_coach_totals_sum_before_the_coaches_are_joined(spark, data_root):
+    plan = medals.coach_totals(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    joins = [i for i, line in enumerate(plan) if "Join Inner" in line]
+    sums = [i for i, line in enumerate(plan) if "Aggregate" in line]
+    assert len(sums) == 2 and sums[0] < joins[0] < sums[1] < joins[1]
+
+
+def test_unmatched_medals_keep_the_columns_of_medals(spark, data_root):
+    folder = f"{data_root}/odd"
+    assert medals.unmatched_medals(spark, folder).columns == medals.clean_medals(spark, folder).columns

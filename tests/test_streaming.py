@@ -127,6 +127,39 @@ def test_a_marker_that_arrives_late_leaves_no_trace_of_later_lines(spark, scratc
     assert consumers.read_report(spark, "user_report", f"{state}/user_report").first()["is_final"]
 
 
+def test_consumers_read_no_stored_table_until_a_marker_arrives(spark, scratch, monkeypatch):
+    """Twenty micro-batches; each one's work depends on its own lines only."""
+    for i in range(20):
+        _add(spark, scratch, [f"competition c1 u{i % 3} p1 DP Easy s{i} Passed C 100 10", "solution u1 p1 s5 7"], 10 * i)
+    topics, state = f"{scratch}/topics", f"{scratch}/state"
+    stream_coding.run_router(spark, table_path(scratch, "coding_log"), topics, f"{scratch}/cp", files_per_trigger=1)
+    real, reads = consumers.read_batches, []
+    monkeypatch.setattr(consumers, "read_batches", lambda *a, **k: reads.append(a[2]) or real(*a, **k))
+    query = consumers.start_consumer(spark, "leaderboard_report", topics, state, files_per_trigger=1)
+    query.awaitTermination()
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert len(progress) == 20 and {p["numInputRows"] for p in progress} == {1}
+    assert reads == ["marks"]  # once, before the first micro-batch
+    assert {r["user_id"]: r["points"] for r in consumers.leaderboard_table(spark, state).collect()} == {
+        f"u{k}": len(range(k, 20, 3)) * 9850 for k in range(3)}
+
+
+def test_partitions_end_at_their_own_markers(spark, scratch):
+    """Even line ids go to partition 0, which ends at line 4; partition 1 ends at line 9, which arrives later."""
+    run = lambda: consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live", ["leaderboard_report"], partitions=2)
+    line = "competition c1 {} p1 DP Easy s2 Passed C 100 10"
+    _add(spark, scratch, [line.format(f"u{i}") for i in range(4)] + ["EOF"] + [line.format(f"u{i}") for i in range(5, 9)], 0)
+    state = f"{run()}/leaderboard_report"
+    users = lambda: {r["user_id"] for r in consumers.leaderboard_table(spark, state).collect()}
+    assert users() == {"u0", "u1", "u2", "u3", "u5", "u7"}
+    assert not consumers.read_report(spark, "leaderboard_report", state).first()["is_final"]
+    _add(spark, scratch, ["EOF", line.format("u10"), line.format("u11")], 9)
+    run()
+    assert users() == {"u0", "u1", "u2", "u3", "u5", "u7"}
+    report = consumers.read_report(spark, "leaderboard_report", state).first()
+    assert report["is_final"] and set(report["leaderboard"]["c1"]) == users()
+
+
 def test_lines_routed_but_not_consumed_change_nothing(spark, scratch):
     _add(spark, scratch, ["competition c1 u1 p1 DP Easy s2 Passed C 100 10", "EOF"], 0)
     state = consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live")
