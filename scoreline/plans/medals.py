@@ -20,11 +20,11 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreline import rules
+from scoreline import rules, schemas
 from scoreline.functions.scoring import medal_points, uppercase_strings
 from scoreline.functions.text import trimmed
 from scoreline.operators.ranking import position, rank_within, top_k
-from scoreline.sources.tables import read_table
+from scoreline.sources.tables import read_csv, read_csv_records, read_table
 
 MATCH_KEYS = ["id", "sport", "year", "event"]
 TOTAL_COLUMNS = ["total_points", "gold_count", "silver_count", "bronze_count"]
@@ -290,22 +290,34 @@ def tag_year(entries: DataFrame, year: int) -> DataFrame:
 
 
 def union_years(yearly: Mapping[int, DataFrame]) -> DataFrame:
-    """The entry lists of several Games as one table (columns matched by name)."""
+    """The entry lists of several Games as one table; columns that a list lacks are null in its rows."""
     frames = [tag_year(df, year) for year, df in sorted(yearly.items())]
     combined = frames[0]
     for df in frames[1:]:
-        combined = combined.unionByName(df)
+        combined = combined.unionByName(df, allowMissingColumns=True)
     return combined
 
 
+def run_file_intake(spark: SparkSession, athlete_csvs: Mapping[int, str], output_path: str) -> DataFrame:
+    """Reads one entry list per Games year, whose columns may differ, and sets damaged records aside.
+
+    Writes ``damaged=false/``, the sound records of all years, and ``damaged=true/``, the others with
+    their year and reason, in one go.  Returns both: ``year, reason, record`` and an entry's columns.
+    """
+    known = schemas.ATHLETES_YEARLY_CSV
+    rows = union_years({year: read_csv_records(spark, path, known) for year, path in athlete_csvs.items()})
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in known.fields if f.name not in rows.columns}
+    rows = rows.withColumns(missing).select("year", "reason", "record", *known.fieldNames())
+    rows.withColumn("damaged", F.col("reason").isNotNull()).write.partitionBy("damaged").parquet(output_path)
+    return spark.read.schema(rows.schema).parquet(output_path).select(rows.columns)
+
+
 def run_medal_job_from_csv(spark: SparkSession, athlete_csvs: Mapping[int, str], coaches_csv: str,
                            medals_csv: str, output_path: str,
                            countries: Sequence[str] = rules.REPORT_COUNTRIES,
                            k: int = rules.TOP_COACHES) -> DataFrame:
     """The medal job over CSV files with headers: one entry list per Games year, the coach
     list and the medal list.  Columns are taken by position with explicit types."""
-    from scoreline import schemas
-    from scoreline.sources.tables import read_csv
     athletes = union_years({y: read_csv(spark, p, schemas.ATHLETES_YEARLY_CSV) for y, p in athlete_csvs.items()})
     report = medal_report_of(athletes, read_csv(spark, medals_csv, schemas.MEDALS),
                              read_csv(spark, coaches_csv, schemas.COACHES), countries, k)
