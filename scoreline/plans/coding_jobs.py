@@ -3,8 +3,8 @@
 The router writes the raw log to three file topics, each in arrival order.  A consumer reads
 its topics as written and parses every line once, into *facts*: one narrow row per line and
 analysis, accepted with its keys and amounts or set aside with a reason.  Facts are stored,
-totals per key come from them, and reports from the totals.  The streaming consumers keep the
-same facts and totals.
+totals per key come from them, and reports from the totals.  The streaming consumers make the
+same facts and keep only their totals.
 
 Reports are one row each; the maps inside them hold one entry per competition, user or
 category, so for very large populations the leaderboard and rating tables
@@ -85,8 +85,8 @@ def facts_of(lines: DataFrame, marks: DataFrame | None, analyses: Iterable[str])
     ``reason`` is null for accepted lines.  Keys and amounts: language, category and whether it
     passed; competition, user and points; user and rating change; user and upvotes.  A rating
     change is split into ``level`` and ``amount``, which add up exactly.  The analysis ``marker``
-    gives the end markers themselves.  ``marks`` has a row per
-    topic, or per topic and partition; without it no line is left out.
+    gives the end markers themselves.  ``marks`` has a row per topic, or per topic and partition;
+    without it no line is left out.
     """
     t = lambda i: F.get(F.col("tokens"), i)
     problem, kind = F.col("kind") == "problem", F.col("kind")

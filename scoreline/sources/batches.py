@@ -52,14 +52,6 @@ class Attempt:
         row.coalesce(1).write.mode("append").parquet(f"{self._root}/_commits")
 
 
-def append_batch(spark: SparkSession, root: str, batch_id: int, frames: Mapping[str, DataFrame]) -> None:
-    """Appends one micro-batch's rows to each named table, then commits them together."""
-    attempt = Attempt(spark, root, batch_id)
-    for name, rows in frames.items():
-        attempt.append(name, rows)
-    attempt.commit()
-
-
 def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType,
                  before: int | None = None, batch_col: str | None = None) -> DataFrame:
     """The committed rows of one table, every micro-batch once.

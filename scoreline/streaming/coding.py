@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreline import rules, schemas
 from scoreline.operators.markers import arrival, before
 from scoreline.plans import coding as C
-from scoreline.sources.batches import append_batch, create_tables, read_batches
+from scoreline.sources.batches import Attempt, create_tables, read_batches
 from scoreline.sources.lines import coding_lines
 from scoreline.sources.topics import read_topics
 from scoreline.streaming.router import run_router
@@ -74,17 +74,16 @@ def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: s
     create_tables(spark, out_dir, {"markers": MARKERS, "accepted": ACCEPTED, "quarantine": QUARANTINE})
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind")
-        own = batch_markers(lines)
+        session, attempt = batch.sparkSession, Attempt(batch.sparkSession, out_dir, batch_id)
+        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind").persist()  # parsed once
+        own = attempt.append("markers", batch_markers(lines))
         known = read_batches(session, out_dir, "markers", MARKERS, before=batch_id).unionByName(own)
         end, topic = _earliest(known, "end"), _earliest(known, "topic")
+        attempt.append("accepted", before(lines, end).select(*ACCEPTED.fieldNames()))
         quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
-        append_batch(session, out_dir, batch_id, {
-            "markers": own,
-            "accepted": before(lines, end).select(*ACCEPTED.fieldNames()),
-            "quarantine": quarantine.select(*QUARANTINE.fieldNames()),
-        })
+        attempt.append("quarantine", quarantine.select(*QUARANTINE.fieldNames()))
+        attempt.commit()
+        lines.unpersist()
 
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline import rules, schemas
-from scoreline.operators.markers import arrival, before
+from scoreline.operators.markers import arrival
 from scoreline.plans import social as S
 from scoreline.session import work_dir
-from scoreline.sources.batches import append_batch, create_tables, read_batches
+from scoreline.sources.batches import Attempt, create_tables, read_batches
 from scoreline.sources.lines import social_lines
 from scoreline.sources.tables import table_path
 from scoreline.streaming.sources import stream_files
@@ -44,16 +44,19 @@ def start_social_fanout(spark: SparkSession, log_path: str, out_dir: str, checkp
     create_tables(spark, out_dir, {"markers": MARKERS} | {f"topics/{name}": MESSAGES for name in topics.values()})
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        session, lines = batch.sparkSession, social_lines(batch)
-        own = (lines.filter(F.col("kind") == rules.END_MARKER).agg(F.min(arrival()).alias("m")).select("m.*")
-               .filter(F.col("line_id").isNotNull()))
+        session, attempt = batch.sparkSession, Attempt(batch.sparkSession, out_dir, batch_id)
+        lines = social_lines(batch).persist()  # parsed once
+        own = attempt.append("markers", lines.filter(F.col("kind") == rules.END_MARKER).agg(F.min(arrival()).alias("m"))
+                             .select("m.*").filter(F.col("line_id").isNotNull()))
         seen = read_batches(session, out_dir, "markers", MARKERS, before=batch_id)
         known, marker = _earliest(seen), _earliest(seen.unionByName(own))
         stops = S.stops_at(session, marker, topics).filter(known.isNull() | (marker < known))
         sent = S.messages_before(lines, marker, topics).unionByName(stops).select(
             "topic", "line_id", "received_at", S.message_of(F.col("payload"), F.col("is_stop")).alias("message"))
-        append_batch(session, out_dir, batch_id, {"markers": own} | {
-            f"topics/{name}": sent.filter(F.col("topic") == name).drop("topic") for name in topics.values()})
+        for name in topics.values():
+            attempt.append(f"topics/{name}", sent.filter(F.col("topic") == name).drop("topic"))
+        attempt.commit()
+        lines.unpersist()
 
     feed = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
