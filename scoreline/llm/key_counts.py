@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreline.session import ship_package
@@ -24,6 +24,11 @@ SENT = "bin int, chunk long, pass int, width int, keys binary, counts binary"
 TOTALS = "chunk long, pass int, bin int, totals binary"
 
 
+def chunk_of(id_col: str, chunks: int) -> Column:
+    """The chunk that a document's id names."""
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks))
+
+
 def chunked(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES,
             carry: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
     """Documents as (id, text, chunk, carried columns) and the number of chunks, from the bytes of all texts."""
@@ -31,7 +36,7 @@ def chunked(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUN
     total = docs.agg(F.sum(F.octet_length(text_col)).alias("n")).first()["n"] or 0
     chunks = int(total // chunk_bytes) + 1
     dealt = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.pmod(F.xxhash64(F.col(id_col)), F.lit(chunks)).alias("chunk"),
+                        chunk_of(id_col, chunks).alias("chunk"),
                         *[F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)])
     return dealt, chunks
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import hashing, key_counts
 from scoreline.llm.components import stored
 from scoreline.llm.linked_sets import connect, led
-from scoreline.llm.shingles import fingerprints, shingle_sets
+from scoreline.llm.shingles import fingerprints, read_sets, shingle_sets
 
 _SIGNATURES = 1
 _BAND_GROWTH = 1.6
@@ -115,18 +115,17 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     dealt, bins = key_counts.chunked(docs, id_col, text_col, chunk_bytes)
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def measure(part: pa.Table) -> pa.Table:
-        values, starts = shingle_sets(part["text"], words)
-        prints = [pa.array(fingerprints(values, starts, salt)) for salt in (1, 2)]
-        return pa.table([part["id"], part["chunk"], pa.array(np.diff(starts)), *prints], ["id", "chunk", "n", "p", "q"])
+    def measure(batches):
+        for ids, values, starts in read_sets(batches, words):
+            prints = [pa.array(fingerprints(values, starts, salt)) for salt in (1, 2)]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), *prints], ["id", "n", "p", "q"])
 
-    measured = stored(dealt.groupBy("chunk").applyInArrow(measure, f"id {kind}, chunk long, n long, p long, q long"), "set-join")
+    measured = stored(dealt.select("id", "text").mapInArrow(measure, f"id {kind}, n long, p long, q long"), "set-join")
     largest = measured.agg(F.max("n")).first()[0] or 0
     bands = Bands(percent, largest)
-    # the smallest id stands for all equal sets; it lies in the chunk that its own hash names
-    first = measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(F.min(F.struct("id", "chunk")).alias("f"))
-    first = stored(first.select("n", "p", "q", "f.id", "f.chunk"), "set-join")
-    chosen = first.select("chunk", F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
+    # the smallest id stands for all equal sets
+    first = stored(measured.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(F.min("id").alias("id")), "set-join")
+    chosen = first.select(key_counts.chunk_of("id", bins).alias("chunk"), F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
 
     def own_signatures(part: pa.Table, answers: pa.Table):
         ids = answers["id"].filter(pc.equal(answers["pass"], 0))

@@ -45,7 +45,7 @@ def shingle_sets(texts: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _sets(batches, words: int):
+def read_sets(batches, words: int):
     """Ids, elements and starts of every set, from batches of (id, text) taken a few megabytes at a time."""
     for batch in batches:
         _, limits = hashing.raw(batch.column(1))
@@ -76,7 +76,7 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def measure(batches):
-        for ids, values, starts in _sets(batches, words):
+        for ids, values, starts in read_sets(batches, words):
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), *[pa.array(fingerprints(values, starts, s)) for s in (1, 2)],
                                               sign(values, starts)], ["id", "n", "p", "q", "signature"])
 
@@ -87,7 +87,7 @@ def group_similar(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     spokes = stored(led(equal.select("id", F.explode(keys(F.col("signature"))).alias("key"))), "similar")
 
     def elements(batches):
-        for ids, values, starts in _sets(batches, words):
+        for ids, values, starts in read_sets(batches, words):
             sets = [values[a:b].tobytes() for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(starts)), pa.array(sets, pa.binary())], ["id", "n", "elements"])
 
