@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline.llm.components import stored
-from scoreline.llm.linked_sets import connect, led
+from scoreline.llm.linked_sets import connect, led, with_maps, with_near
 from scoreline.llm.minhash import Signatures
 from scoreline.llm.near_duplicates import group_near_duplicates
 
@@ -81,6 +81,16 @@ def test_blocks_lose_no_link(spark, block_elements):
         assert {i: got.get(i, i) for i in sets} == want
 
 
+def test_only_sets_with_a_near_one_are_sent_whole(spark):
+    """Forty unrelated sets in one block, and one that differs from the first in a single element."""
+    random = np.random.default_rng(5)
+    sets = [np.sort(random.choice(1 << 40, 50, replace=False)).astype(np.uint64) for _ in range(40)]
+    sets.append(np.sort(np.append(sets[0][1:], np.uint64(7))))
+    table = spark.createDataFrame([(i, len(s), s.tobytes()) for i, s in enumerate(sets)], "id long, n long, elements binary")
+    placed = table.select("id", F.col("id").alias("part"), "n", (F.col("id") >= 20).alias("is_left"), F.lit(1).cast("long").alias("block"))
+    assert sorted(r.id for r in with_near(placed, with_maps(table), 80).collect()) == [0, 40]
+
+
 def test_signatures_within_their_distance_share_a_key(spark):
     random = np.random.default_rng(6)
     signatures = Signatures(85)
