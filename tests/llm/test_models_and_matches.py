@@ -130,6 +130,12 @@ def test_url_rules_and_models(spark):
     assert sum(blocked[:300]) <= 3 and sum(blocked[300:]) >= 57
 
 
+def test_url_models_learn_from_every_url(spark):
+    """Made-up hosts: a later site has as much weight in the model as the first thousands."""
+    counted = lambda n: url_filter.learn(spark.range(n).selectExpr("concat('http://h', id, '.example.net/a') url"))[0]._totals.max()
+    assert counted(20_000) > 3 * counted(5_000)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, k) for k in range(101, 160)] + [(101, 100), (200, 200), (None, 3)]
