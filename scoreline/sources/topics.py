@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,22 @@ def write_topics(routed: DataFrame, root: str) -> None:
 
 
 def last_run(spark: SparkSession, root: str) -> str:
-    """The folder of topics that the last complete run of :func:`write_topics` wrote under ``root``."""
-    return spark.read.schema(_RUNS).parquet(f"{root}/complete").agg(F.max_by("path", "number")).first()[0]
+    """The folder of topics that the last complete run of :func:`write_topics` wrote under ``root``.
+
+    Streams write their topics right under ``root``, so without recorded runs it is ``root`` itself.
+    """
+    try:
+        runs = spark.read.schema(_RUNS).parquet(f"{root}/complete")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return root
+    return runs.agg(F.max_by("path", "number")).first()[0]
 
 
 def read_topics(spark: SparkSession, root: str, topics: Iterable[str]) -> DataFrame:
     """Rows of the given file topics: ``topic, line_id, received_at, value``."""
-    rows = spark.read.schema(TOPIC_SCHEMA).parquet(root)
+    rows = spark.read.schema(TOPIC_SCHEMA).parquet(last_run(spark, root))
     return rows.filter(F.col("topic").isin(list(topics))).select("topic", "line_id", "received_at", "value")
 
 
