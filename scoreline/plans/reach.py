@@ -34,34 +34,42 @@ def social_influence(spark: SparkSession, data_dir: str, damping: float = 0.85,
 
     Each account shares its influence among the accounts it reacts to; accounts that react to
     nobody share theirs with all.  Rounds repeat until the total change is below ``exact_to``.
-    Every few rounds are written to the shared work folder, so plans stay short.
+    Accounts are numbered, and links and influence stay dealt by these numbers, so a round
+    shuffles nothing but the shares given, and its checkpoint keeps plans short.
     """
-    out = work_dir(spark, "social_influence")
+    out, parts = work_dir(spark, "social_influence"), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    pairs = _reactions(spark, data_dir).select("actor", "owner").distinct()
-    links = pairs.filter("actor <> owner")
-    degree = links.groupBy("actor").agg(F.count("*").alias("degree"))
-    links = keep(links.join(degree, "actor").select(F.col("actor").alias("account"), "owner", "degree"), "links")
+    def settled(rows: DataFrame) -> DataFrame:
+        """A checkpoint that still knows how its rows are dealt, which adaptive plans do not tell."""
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return rows.checkpoint()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return settled(rows.repartition(parts, "id").sortWithinPartitions("id"))
+
+    pairs = keep(_reactions(spark, data_dir).select("actor", "owner").distinct(), "pairs")
     names = pairs.select(F.explode(F.array("actor", "owner")).alias("account")).filter("account is not null").distinct()
-    accounts = keep(names.join(degree.withColumnRenamed("actor", "account"), "account", "left"), "accounts")
+    accounts = keep(names.withColumn("id", F.monotonically_increasing_id()), "accounts")
     n = accounts.count()
-    ranks = accounts.withColumn("influence", F.lit(1.0 / max(n, 1)))
-    step, change = 0, 1.0
+    number = lambda role, name: accounts.select(F.col("account").alias(role), F.col("id").alias(name))
+    numbered = pairs.filter("actor <> owner").join(number("actor", "id"), "actor").join(number("owner", "to"), "owner")
+    links = dealt(keep(numbered.select("id", "to"), "links"))
+    degree = links.groupBy("id").agg(F.count("*").alias("degree"))
+    ranks = dealt(accounts.select("id").join(degree, "id", "left").withColumn("influence", F.lit(1.0 / max(n, 1))))
+    idle, change = F.sum(F.when(F.col("degree").isNull(), F.col("influence"))), 1.0
+    rest = ranks.agg(idle).first()[0] or 0.0
     while n and change > exact_to:
-        for _ in range(4):
-            before = ranks
-            idle = before.filter("degree is null").agg(F.coalesce(F.sum("influence"), F.lit(0.0)).alias("z")).scalar()
-            given = links.join(before.select("account", "influence"), "account").groupBy("owner").agg(
-                F.sum(F.col("influence") / F.col("degree")).alias("given"))
-            ranks = accounts.join(given.withColumnRenamed("owner", "account"), "account", "left").withColumn(
-                "influence", (1 - damping) / n + damping * (F.coalesce("given", F.lit(0.0)) + idle / n)).drop("given")
-        last = before.select("account", F.col("influence").alias("last"))
-        step += 1
-        ranks = keep(ranks.join(last, "account"), f"round-{step}")
-        change = ranks.agg(F.sum(F.abs(F.col("influence") - F.col("last")))).first()[0]
-        ranks = ranks.drop("last")
-    return ranks.select("account", "influence")
+        given = links.join(ranks, "id").groupBy(F.col("to").alias("id")).agg(F.sum(F.col("influence") / F.col("degree")).alias("given"))
+        now = (1 - damping) / n + damping * (F.coalesce("given", F.lit(0.0)) + rest / n)
+        ranks = settled(ranks.join(given, "id", "left").select(
+            "id", "degree", now.alias("influence"), F.abs(now - F.col("influence")).alias("change")))
+        change, rest = ranks.agg(F.sum("change"), F.coalesce(idle, F.lit(0.0))).first()
+    return keep(accounts.join(ranks, "id").select("account", "influence"), "influence")

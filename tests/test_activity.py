@@ -35,6 +35,22 @@ def test_influence_of_a_small_feed(spark, scratch):
     assert got == pytest.approx(low) and sum(got.values()) == pytest.approx(1)
 
 
+def test_a_round_of_influence_shuffles_only_the_shares_given(spark, scratch, monkeypatch):
+    # Made-up feed.
+    folder = write_tables(spark, scratch, social_log=log_rows(["like b a 1", "like c a 1", "like a b 2", "like c b 2", "EOF"]))
+    frame, plans = type(spark.range(1)), []
+    real = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or real(rows))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert reach.social_influence(spark, folder, exact_to=0.1).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rounds = plans[2:]  # the first two deal out links and accounts
+    assert rounds and {plan.count("Exchange hashpartitioning") for plan in rounds} == {1}
+
+
 def test_no_reactions_give_no_influence(spark, scratch):
     assert reach.social_influence(spark, write_tables(spark, scratch, social_log=log_rows(["EOF"]))).count() == 0
 
