@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline import rules, schemas
+from scoreline.functions.text import tokens
 from scoreline.operators.markers import arrival, before
 from scoreline.plans import coding as C
 from scoreline.sources.batches import Attempt, create_tables, read_batches
-from scoreline.sources.lines import coding_lines
+from scoreline.sources.lines import kinds_only, split_once
 from scoreline.sources.topics import read_topics
 from scoreline.streaming.router import run_router
 from scoreline.streaming.sources import stream_files
@@ -69,21 +70,22 @@ def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: s
 
     Each micro-batch first logs its own markers, then keeps only lines before the
     earliest marker known so far (its own included, so lines after a marker in
-    the same batch never pass), and appends them exactly once.
+    the same batch never pass), and appends them exactly once.  The quarantine is
+    made from the accepted lines as written, so no parsed lines are held.
     """
     create_tables(spark, out_dir, {"markers": MARKERS, "accepted": ACCEPTED, "quarantine": QUARANTINE})
 
     def each(batch: DataFrame, batch_id: int) -> None:
         session, attempt = batch.sparkSession, Attempt(batch.sparkSession, out_dir, batch_id)
-        lines = coding_lines(batch).select("line_id", "received_at", "value", "tokens", "kind").persist()  # parsed once
-        own = attempt.append("markers", batch_markers(lines))
+        own = attempt.append("markers", batch_markers(kinds_only(batch.filter(F.col("line").contains(rules.END_MARKER)))))
         known = read_batches(session, out_dir, "markers", MARKERS, before=batch_id).unionByName(own)
         end, topic = _earliest(known, "end"), _earliest(known, "topic")
-        attempt.append("accepted", before(lines, end).select(*ACCEPTED.fieldNames()))
+        accepted = attempt.append("accepted", before(kinds_only(batch), end).select(*ACCEPTED.fieldNames()))
+        # the topic marker never comes after the end marker, so every line to check is an accepted one
+        lines = split_once(accepted, "tokens", tokens(F.col("value")))
         quarantine = C.classify(lines, end, topic).filter(F.col("reason").isNotNull())
         attempt.append("quarantine", quarantine.select(*QUARANTINE.fieldNames()))
         attempt.commit()
-        lines.unpersist()
 
     log = stream_files(spark, log_path, schemas.EVENT_LOG, files_per_trigger)
     writer = log.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

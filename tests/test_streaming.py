@@ -67,6 +67,16 @@ def test_ingest_equals_batch(spark, coding_split):
         coding_jobs.quarantine(spark, folder).collect(), cols)
 
 
+def test_ingest_holds_no_parsed_lines(spark, scratch, monkeypatch):
+    """Parsed lines take many times the room of the log, so a task that reads them back reads too much."""
+    _add(spark, scratch, ["problem u1 p1 DP Easy s1 Passed C 1000", "solution u1 p1 s5 x", "EOF", "solution u1 p1 s5 7"], 0)
+    held = []
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(1)), name, lambda rows, *level: held.append(rows.columns) or rows)
+    assert [r["line_id"] for r in stream_coding.stream_cut_at_eof(spark, scratch).sort("line_id").collect()] == [0, 1]
+    assert not held
+
+
 def test_router_equals_batch(spark, coding_split):
     folder, add_rest = coding_split
     out = f"{folder}/router"
