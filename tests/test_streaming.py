@@ -74,6 +74,8 @@ def test_ingest_holds_no_parsed_lines(spark, scratch, monkeypatch):
     for name in ("persist", "cache"):
         monkeypatch.setattr(type(spark.range(1)), name, lambda rows, *level: held.append(rows.columns) or rows)
     assert [r["line_id"] for r in stream_coding.stream_cut_at_eof(spark, scratch).sort("line_id").collect()] == [0, 1]
+    assert [tuple(r) for r in stream_coding.stream_rejected_events(spark, scratch).collect()] == [
+        (1, "upvotes", "bad_number", "solution u1 p1 s5 x")]
     assert not held
 
 
