@@ -87,34 +87,40 @@ def facts_of(lines: DataFrame, marks: DataFrame | None, analyses: Iterable[str])
     change is split into ``level`` and ``amount``, which add up exactly.  The analysis ``marker``
     gives the end markers themselves.  ``marks`` has a row per topic, or per topic and partition;
     without it no line is left out.
+
+    A rating change is found once per line and split after the facts are, because the split names it
+    dozens of times and would parse the line again for each.
     """
     t = lambda i: F.get(F.col("tokens"), i)
     problem, kind = F.col("kind") == "problem", F.col("kind")
     pick = lambda a, b: F.when(problem, t(a)).otherwise(t(b))
     none = F.lit(None).cast("string")
-    whole = lambda x: F.struct(F.lit(None).cast("int").alias("level"), x.cast("decimal(38,0)").alias("amount"))
+    whole = lambda x: x.cast("decimal(38,0)")
     points = scoring.submission_points(t(7), t(5), plain_long(t(9)), plain_long(t(10)))
     change = scoring.rating_delta(pick(6, 7), pick(4, 5), plain_double(pick(8, 9)))
     found = {
         "problem_stats": (problem, C.problem_stats_reason(), t(7), t(3), whole((t(6) == "Passed").cast("int"))),
         "leaderboard": (kind == "competition", C.leaderboard_reason(), t(1), t(2), whole(points)),
-        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, whole_part(change)),
+        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, whole(none), change),
         "upvotes": (kind == "solution", C.upvotes_reason(), t(1), none, whole(plain_long(t(4)))),
         "marker": (kind == rules.END_MARKER, none, none, none, whole(none)),
     }
 
     def fact(name: str) -> Column:
-        applies, reason, *values = found[name]
-        kept = [F.when(reason.isNull(), v).alias(n) for v, n in zip(values, ("key", "subkey", "part"))]
+        applies, reason, key, subkey, amount, *change = found[name]
+        double = (change[0] if change else F.lit(None)).cast("double")
+        kept = F.struct(key.alias("key"), subkey.alias("subkey"), amount.alias("amount"), double.alias("change"))
         in_time = F.lit(True) if marks is None else is_before(F.lit(name))
-        return F.when(applies & in_time, F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), *kept))
+        return F.when(applies & in_time, F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), F.when(reason.isNull(), kept).alias("kept")))
 
     facts = F.filter(F.array(*map(fact, analyses)), lambda f: f.isNotNull())
     place = [c for c in ("topic", "partition") if c in lines.columns]
     if marks is not None:  # at most one row per topic and partition
         lines = lines.join(F.broadcast(marks), [c for c in place if c in marks.columns], "left")
+    split = whole_part(F.col("f.kept.change"))
     return lines.select(*place, "line_id", "received_at", "value", F.explode(facts).alias("f")).select(
-        "f.analysis", "f.reason", "f.key", "f.subkey", "f.part.*", *place, "line_id", "received_at",
+        "f.analysis", "f.reason", "f.kept.key", "f.kept.subkey", split["level"].alias("level"),
+        F.coalesce(split["amount"], F.col("f.kept.amount")).alias("amount"), *place, "line_id", "received_at",
         F.when(F.col("f.reason").isNotNull() | (F.col("f.analysis") == "marker"), F.col("value")).alias("value"))
 
 

@@ -160,3 +160,11 @@ def test_a_rerun_replaces_what_a_stopped_run_left(spark, scratch):
         rows = read_topics(spark, last_run(spark, topics), ["problem", "competition", "solution"])
         assert sorted((r.topic, r.line_id) for r in rows.collect()) == [
             ("competition", 3), ("problem", 2), ("problem", 3), ("solution", 1), ("solution", 3)]
+
+
+def test_a_rating_change_reads_its_line_only_a_few_times(spark):
+    """Each time that the plan names a number's syntax, every line is matched against it again."""
+    rows = spark.createDataFrame([], "topic string, line_id bigint, received_at timestamp, value string")
+    facts = coding_jobs.facts_of(coding_jobs.topic_lines(rows), None, ["ratings"])
+    matched = facts._jdf.queryExecution().analyzed().toString().count("RLIKE")
+    assert 0 < matched < 30
