@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scoreline.llm import hashing, key_counts
 from scoreline.llm.components import stored
 from scoreline.llm.linked_sets import connect, led
-from scoreline.llm.shingles import fingerprints, read_sets, shingle_sets
+from scoreline.llm.shingles import fingerprints, read_sets
 
 _SIGNATURES = 1
 _BAND_GROWTH = 1.6
@@ -101,6 +101,24 @@ def signatures(values: np.ndarray, starts: np.ndarray, bands: Bands) -> tuple[np
     return np.concatenate(rows), np.concatenate(found)
 
 
+def signed_sets(texts: pa.Table, words: int, bands: Bands):
+    """Ids, elements and starts of all sets, with row and value of every signature.
+
+    Texts are taken a few megabytes at a time, since words and parts need many times their room.
+    """
+    ids, sizes, found, rows, signs, low = [], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for some, values, starts in read_sets(texts.select(["id", "text"]).to_batches(), words):
+        row, sign = signatures(values, starts, bands)
+        ids.append(some)
+        sizes.append(np.diff(starts))
+        found.append(values)
+        rows.append(row + low)
+        signs.append(sign)
+        low += len(some)
+    return (pa.chunked_array(ids, texts.schema.field("id").type), np.concatenate(found), np.cumsum(np.concatenate(sizes)),
+            np.concatenate(rows), np.concatenate(signs))
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                  percent: int = 80, chunk_bytes: int = key_counts.CHUNK_BYTES) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` hundredths.
@@ -128,18 +146,16 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     chosen = first.select(key_counts.chunk_of("id", bins).alias("chunk"), F.lit(0).alias("pass"), F.lit(0).alias("bin"), F.lit(None).cast("binary").alias("totals"), "id")
 
     def own_signatures(part: pa.Table, answers: pa.Table):
-        ids = answers["id"].filter(pc.equal(answers["pass"], 0))
-        part = part.filter(pc.is_in(part["id"], value_set=ids.combine_chunks()))
-        values, starts = shingle_sets(part["text"], words)
-        rows, signs = signatures(values, starts, bands)
-        return part, values, starts, rows, key_counts.distinct(signs), signs
+        chosen_ids = answers["id"].filter(pc.equal(answers["pass"], 0)).combine_chunks()
+        return signed_sets(part.filter(pc.is_in(part["id"], value_set=chosen_ids)), words, bands)
 
     def send(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        *_, (keys, _, counts), _ = own_signatures(part, answers)
+        keys, _, counts = key_counts.distinct(own_signatures(part, answers)[-1])
         return key_counts.pack(chunk, _SIGNATURES, keys, np.minimum(counts, 2), bins)
 
     def candidates(chunk: int, part: pa.Table, answers: pa.Table) -> pa.Table:
-        part, values, starts, rows, (_, place, _), signs = own_signatures(part, answers)
+        ids, values, starts, rows, signs = own_signatures(part, answers)
+        place = key_counts.distinct(signs)[1]
         twice = key_counts.received(answers, _SIGNATURES)[place] >= 2 if len(place) else np.zeros(0, bool)
         rows, signs = rows[twice], signs[twice].view(np.int64)
         order = np.argsort(rows, kind="stable")
@@ -147,7 +163,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         used = np.unique(rows)
         cuts = np.searchsorted(rows, np.append(used, len(starts)))
         return pa.table({
-            "id": part["id"].take(pa.array(used, pa.int64())), "n": pa.array(np.diff(starts)[used]),
+            "id": ids.take(pa.array(used, pa.int64())), "n": pa.array(np.diff(starts)[used]),
             "signs": pa.array([signs[a:b] for a, b in zip(cuts, cuts[1:])], pa.list_(pa.int64())),
             "elements": pa.array([values[starts[r]:starts[r + 1]].tobytes() for r in used], pa.binary())})
 

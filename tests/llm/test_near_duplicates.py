@@ -6,13 +6,16 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline.llm import set_join
 from scoreline.llm.components import stored
 from scoreline.llm.linked_sets import connect, led, with_maps, with_near
 from scoreline.llm.minhash import Signatures
 from scoreline.llm.near_duplicates import group_near_duplicates
+from scoreline.llm.shingles import shingle_sets
 
 SCHEMA = "n string, doc_id long, text string, key string"  # the first and last clash on purpose
 
@@ -102,3 +105,21 @@ def test_signatures_within_their_distance_share_a_key(spark):
         rows.append((i, other.tobytes()))
     keys = {r.id: set(r.k) for r in spark.createDataFrame(rows, "id int, s binary").select("id", signatures.keys(F.col("s")).alias("k")).collect()}
     assert all(len(keys[i]) == signatures.length and keys[i] & keys[0] for i in keys)
+
+
+def test_signatures_are_made_from_a_few_megabytes_of_text_at_a_time(monkeypatch):
+    rng, bands = np.random.default_rng(5), set_join.Bands(80, 4000)
+    texts = [" ".join(map(str, rng.integers(0, 10 ** 6, n))) for n in rng.integers(0, 4000, 500)]  # made-up words
+    table = pa.table({"id": pa.array(range(500), pa.int64()), "text": texts})
+    values, starts = shingle_sets(table["text"], 5)
+    whole, seen = set_join.signatures(values, starts, bands), []
+
+    def watched(values, starts, bands, sign=set_join.signatures):
+        seen.append(len(values))
+        return sign(values, starts, bands)
+
+    monkeypatch.setattr(set_join, "signatures", watched)
+    ids, found, begins, rows, signs = set_join.signed_sets(table, 5, bands)
+    assert max(seen) < len(values) / 2
+    assert ids.to_pylist() == list(range(500)) and (found == values).all() and (begins == starts).all()
+    assert sorted(zip(rows.tolist(), signs.tolist())) == sorted(zip(*(x.tolist() for x in whole)))
