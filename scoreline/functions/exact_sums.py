@@ -39,7 +39,29 @@ def whole_part(value: Column) -> Column:
 
 
 def rounded_total(parts: Column) -> Column:
-    """The double closest to the sum of an array of parts; every level may occur several times."""
+    """The double closest to the sum of an array of parts; every level may occur several times.
+
+    Most sums fit in one whole number, which is rounded once on its way to a double.
+    """
+    low = F.array_min(F.transform(parts, lambda p: p["level"]))
+    return F.when(_is_short(parts, low), _short_total(parts, low)).otherwise(_long_total(parts))
+
+
+def _is_short(parts: Column, low: Column) -> Column:
+    """Whether up to ten parts, counted in units of the lowest level, stay within 38 digits and a normal double."""
+    most = F.array(*[F.lit(f"1e{n}").cast(_WHOLE) for n in (36, 27, 17)])
+    return (F.size(parts) <= 10) & low.between(-20, 20) & F.forall(parts, lambda p: F.abs(p["amount"]) < F.get(most, p["level"] - low))
+
+
+def _short_total(parts: Column, low: Column) -> Column:
+    units = F.array(*[F.lit(str(2 ** (_BITS * n))).cast(_WHOLE) for n in range(3)])
+    total = F.aggregate(parts, F.lit(0).cast(_WHOLE),
+                        lambda total, p: (total + (p["amount"] * F.get(units, p["level"] - low)).cast(_WHOLE)).cast(_WHOLE))
+    return total.cast("double") * _power(low * _BITS)
+
+
+def _long_total(parts: Column) -> Column:
+    """The sum of any parts, by digits of 32 bits."""
     base, half = F.lit(2 ** _BITS).cast(_WHOLE), F.lit(2 ** (_BITS - 1)).cast(_WHOLE)
     zero = F.lit(0).cast(_WHOLE)
     low, high = F.array_min(F.transform(parts, lambda p: p["level"])), F.array_max(F.transform(parts, lambda p: p["level"]))

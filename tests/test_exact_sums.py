@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline.functions import exact_sums
 from scoreline.functions.exact_sums import rounded_total, whole_part
 from scoreline.functions.scoring import rating_of
 from scoreline.operators.ordered_sum import ordered_sum
@@ -52,3 +54,13 @@ def test_ordered_sums_equal_a_loop(spark, start):
     rows = spark.createDataFrame(list(zip(group.tolist(), range(n), steps.tolist())), "g long, i long, x double").orderBy(F.rand(1))
     got = ordered_sum(rows, "g", ["i"], "x", start, block_bits=6).collect()
     assert {r.g: r.total for r in got} == expected
+
+
+def test_short_sums_equal_long_ones(spark):
+    rng = random.Random(3)
+    part = lambda: (rng.randint(-3, -1), rng.randint(-10 ** rng.randint(1, 16), 10 ** rng.randint(1, 16)))
+    rows = [([part() for _ in range(rng.randint(1, 9))],) for _ in range(300)]
+    parts, low = F.col("parts"), F.array_min(F.col("parts.level"))
+    found = spark.createDataFrame(rows, f"parts array<{exact_sums.PART}>").select(
+        exact_sums._is_short(parts, low), exact_sums._short_total(parts, low), exact_sums._long_total(parts)).collect()
+    assert all(short and a == b for short, a, b in found)
