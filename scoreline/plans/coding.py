@@ -72,26 +72,30 @@ def problem_stats_reason() -> Column:
     return F.when(_n() != 9, F.lit("token_count"))
 
 
-def leaderboard_reason() -> Column:
+def leaderboard_reason(runtime: Column | None = None, taken: Column | None = None) -> Column:
+    """The numbers may be given if they are columns already, here and below."""
+    runtime = plain_long(_t(9)) if runtime is None else runtime
+    taken = plain_long(_t(10)) if taken is None else taken
     return (F.when(_n() < 11, F.lit("token_count"))
-            .when(plain_long(_t(9)).isNull() | plain_long(_t(10)).isNull(), F.lit("bad_number")))
+            .when(runtime.isNull() | taken.isNull(), F.lit("bad_number")))
 
 
 def _rated_runtime_token() -> Column:
     return F.when(F.col("kind") == "problem", _t(8)).otherwise(_t(9))
 
 
-def ratings_reason() -> Column:
+def ratings_reason(runtime: Column | None = None) -> Column:
     needed = F.when(F.col("kind") == "problem", F.lit(9)).otherwise(F.lit(10))
-    runtime = plain_double(_rated_runtime_token())
+    runtime = plain_double(_rated_runtime_token()) if runtime is None else runtime
     return (F.when(_n() < needed, F.lit("token_count"))
             .when(runtime.isNull(), F.lit("bad_number"))
             .when(runtime == 0.0, F.lit("zero_runtime")))
 
 
-def upvotes_reason() -> Column:
+def upvotes_reason(upvotes: Column | None = None) -> Column:
+    upvotes = plain_long(_t(4)) if upvotes is None else upvotes
     return (F.when(_n() < 5, F.lit("token_count"))
-            .when(plain_long(_t(4)).isNull(), F.lit("bad_number")))
+            .when(upvotes.isNull(), F.lit("bad_number")))
 
 
 # -- scans and cuts -------------------------------------------------------------

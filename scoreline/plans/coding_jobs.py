@@ -88,21 +88,23 @@ def facts_of(lines: DataFrame, marks: DataFrame | None, analyses: Iterable[str])
     gives the end markers themselves.  ``marks`` has a row per topic, or per topic and partition;
     without it no line is left out.
 
-    A rating change is found once per line and split after the facts are, because the split names it
-    dozens of times and would parse the line again for each.
+    Numbers are read once per line, before the rules that name them many times.  A rating change is
+    split after the facts are, because the split names it dozens of times too.
     """
+    analyses = list(analyses)
     t = lambda i: F.get(F.col("tokens"), i)
     problem, kind = F.col("kind") == "problem", F.col("kind")
     pick = lambda a, b: F.when(problem, t(a)).otherwise(t(b))
     none = F.lit(None).cast("string")
     whole = lambda x: x.cast("decimal(38,0)")
-    points = scoring.submission_points(t(7), t(5), plain_long(t(9)), plain_long(t(10)))
-    change = scoring.rating_delta(pick(6, 7), pick(4, 5), plain_double(pick(8, 9)))
+    number = lambda name: F.col("numbers")[name]
+    points = scoring.submission_points(t(7), t(5), number("runtime"), number("taken"))
+    change = scoring.rating_delta(pick(6, 7), pick(4, 5), number("rated"))
     found = {
         "problem_stats": (problem, C.problem_stats_reason(), t(7), t(3), whole((t(6) == "Passed").cast("int"))),
-        "leaderboard": (kind == "competition", C.leaderboard_reason(), t(1), t(2), whole(points)),
-        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(), pick(1, 2), none, whole(none), change),
-        "upvotes": (kind == "solution", C.upvotes_reason(), t(1), none, whole(plain_long(t(4)))),
+        "leaderboard": (kind == "competition", C.leaderboard_reason(number("runtime"), number("taken")), t(1), t(2), whole(points)),
+        "ratings": (kind.isin("problem", "competition"), C.ratings_reason(number("rated")), pick(1, 2), none, whole(none), change),
+        "upvotes": (kind == "solution", C.upvotes_reason(number("upvotes")), t(1), none, whole(number("upvotes"))),
         "marker": (kind == rules.END_MARKER, none, none, none, whole(none)),
     }
 
@@ -113,12 +115,21 @@ def facts_of(lines: DataFrame, marks: DataFrame | None, analyses: Iterable[str])
         in_time = F.lit(True) if marks is None else is_before(F.lit(name))
         return F.when(applies & in_time, F.struct(F.lit(name).alias("analysis"), reason.alias("reason"), F.when(reason.isNull(), kept).alias("kept")))
 
-    facts = F.filter(F.array(*map(fact, analyses)), lambda f: f.isNotNull())
+    facts = F.array(*map(fact, analyses))
     place = [c for c in ("topic", "partition") if c in lines.columns]
     if marks is not None:  # at most one row per topic and partition
         lines = lines.join(F.broadcast(marks), [c for c in place if c in marks.columns], "left")
-    split = whole_part(F.col("f.kept.change"))
-    return lines.select(*place, "line_id", "received_at", "value", F.explode(facts).alias("f")).select(
+    used = lambda name, applies, value: F.when(applies, value) if name in analyses else F.lit(None)
+    numbers = F.struct(
+        used("leaderboard", kind == "competition", plain_long(t(9))).cast("bigint").alias("runtime"),
+        used("leaderboard", kind == "competition", plain_long(t(10))).cast("bigint").alias("taken"),
+        used("ratings", kind.isin("problem", "competition"), plain_double(pick(8, 9))).cast("double").alias("rated"),
+        used("upvotes", kind == "solution", plain_long(t(4))).cast("bigint").alias("upvotes"))
+    lines = split_once(lines, "numbers", numbers)
+    # nulls go after the generator: a filter on the array would keep all of it out of generated code
+    found = lines.select(*place, "line_id", "received_at", "value", F.explode(facts).alias("f")).filter("f is not null")
+    split = F.col("split")
+    return split_once(found, "split", whole_part(F.col("f.kept.change"))).select(
         "f.analysis", "f.reason", "f.kept.key", "f.kept.subkey", split["level"].alias("level"),
         F.coalesce(split["amount"], F.col("f.kept.amount")).alias("amount"), *place, "line_id", "received_at",
         F.when(F.col("f.reason").isNotNull() | (F.col("f.analysis") == "marker"), F.col("value")).alias("value"))

@@ -168,3 +168,11 @@ def test_a_rating_change_reads_its_line_only_a_few_times(spark):
     facts = coding_jobs.facts_of(coding_jobs.topic_lines(rows), None, ["ratings"])
     matched = facts._jdf.queryExecution().analyzed().toString().count("RLIKE")
     assert 0 < matched < 30
+
+
+def test_facts_are_made_in_generated_code(spark, capsys):
+    rows = spark.createDataFrame([("problem", 1, None, "EOF")], "topic string, line_id bigint, received_at timestamp, value string")
+    facts = coding_jobs.facts_of(coding_jobs.topic_lines(rows), None, coding_jobs.REPORTS["user_report"][0])
+    facts.explain(True)
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan and "lambda" not in plan
