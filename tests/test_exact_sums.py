@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -58,7 +59,7 @@ def test_ordered_sums_equal_a_loop(spark, start):
 
 def test_short_sums_equal_long_ones(spark):
     rng = random.Random(3)
-    part = lambda: (rng.randint(-3, -1), rng.randint(-10 ** rng.randint(1, 16), 10 ** rng.randint(1, 16)))
+    part = lambda: (rng.randint(-3, -1), Decimal(rng.randint(-10 ** rng.randint(1, 16), 10 ** rng.randint(1, 16))))
     rows = [([part() for _ in range(rng.randint(1, 9))],) for _ in range(300)]
     parts, low = F.col("parts"), F.array_min(F.col("parts.level"))
     found = spark.createDataFrame(rows, f"parts array<{exact_sums.PART}>").select(
