@@ -1,12 +1,13 @@
 """The coding platform's three consumers as streams over the routed topics.
 
 Every line is parsed once into facts (see :mod:`scoreline.plans.coding_jobs`), and Spark's state store
-keeps their sums per hour, topic partition and key.  A micro-batch writes only the sums that it
-changed, so its work does not grow with what came before.
+keeps their sums per day, topic partition and key.  A micro-batch writes only the sums that it
+changed, so its work does not grow with what came before.  Most users send few lines an hour, so
+sums per hour would be nearly as many as the lines.
 
 A partition of a topic ends at its first end marker, which can arrive after lines that it cuts off.
-Hours before the marker's count whole, later ones not at all, and only the lines of the marker's own
-hour are read again and summed up to it.  Nothing is ever subtracted.  Once every partition of a
+Days before the marker's count whole, later ones not at all, and only the lines of the marker's own
+day are read again and summed up to it.  Nothing is ever subtracted.  Once every partition of a
 consumer's topics has its marker, micro-batches that change something before it also write the report.
 """
 
@@ -29,7 +30,8 @@ from scoreline.streaming.router import run_router
 
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-HOUR = 3600
+_COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"  # costs a lookup per written sum
+DAY = 86400
 
 
 def _table(columns: Mapping[str, T.DataType]) -> T.StructType:
@@ -42,7 +44,7 @@ _KEYS = {"analysis": _TEXT, "key": _TEXT, "subkey": _TEXT, "level": T.IntegerTyp
 _SUMS = {"n": _LONG, "amount": _WHOLE}
 _POSITION = _table({"received_at": _TIME, "line_id": _LONG})
 #: Lines set aside and end markers keep their text and position, so each is a sum of its own copies.
-STATE = {**_PLACE, "hour": _LONG, **_KEYS, "reason": _TEXT, "line_id": _LONG, "received_at": _TIME, "value": _TEXT}
+STATE = {**_PLACE, "day": _LONG, **_KEYS, "reason": _TEXT, "line_id": _LONG, "received_at": _TIME, "value": _TEXT}
 TABLES = {
     "totals": _table({**STATE, **_SUMS}),
     "marks": _table({**_PLACE, "end": _POSITION, "first": _POSITION}),
@@ -51,15 +53,15 @@ TABLES = {
 }
 
 
-def _hour(time: str) -> Column:
-    return F.floor(F.unix_seconds(F.col(time)) / HOUR).cast("bigint")
+def _day(time: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(time)) / DAY).cast("bigint")
 
 
-def _sums_per_hour(rows: DataFrame, analyses: tuple[str, ...]) -> DataFrame:
+def _sums_per_day(rows: DataFrame, analyses: tuple[str, ...]) -> DataFrame:
     """The running sums of a stream of topic rows, kept in the state store."""
     facts = J.facts_of(J.topic_lines(rows), None, [*analyses, "marker"])
     placed = F.col("reason").isNotNull() | (F.col("analysis") == "marker")
-    keys = {c: F.col(c) for c in STATE} | {"hour": _hour("received_at")} | {
+    keys = {c: F.col(c) for c in STATE} | {"day": _day("received_at")} | {
         c: F.when(placed, F.col(c)) for c in ("line_id", "received_at")}
     return facts.groupBy(*[key.alias(c) for c, key in keys.items()]).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
 
@@ -76,36 +78,36 @@ def _marks_in(changed: DataFrame) -> DataFrame:
     return _earliest(found)
 
 
-def _closing_hour(analysis: Column) -> Column:
+def _closing_day(analysis: Column) -> Column:
     mark = F.when(analysis.isin("ratings", "upvotes"), F.col("first")).otherwise(F.col("end"))
-    return F.floor(F.unix_seconds(mark["received_at"]) / HOUR)
+    return F.floor(F.unix_seconds(mark["received_at"]) / DAY)
 
 
 def _edges(spark: SparkSession, topics_dir: str, marks: DataFrame, analyses: tuple[str, ...]) -> DataFrame:
-    """Sums of the lines in each marker's hour that lie before the marker."""
-    hours = marks.select(F.explode(F.array(*[_closing_hour(F.lit(a)).cast("bigint") for a in analyses])).alias("hour"))
-    span = hours.agg(F.min("hour").alias("low"), F.max("hour").alias("high")).first()
-    # known before the scan, so files and row groups of other hours are skipped
+    """Sums of the lines in each marker's day that lie before the marker."""
+    days = marks.select(F.explode(F.array(*[_closing_day(F.lit(a)).cast("bigint") for a in analyses])).alias("day"))
+    span = days.agg(F.min("day").alias("low"), F.max("day").alias("high")).first()
+    # known before the scan, so files and row groups of other days are skipped
     low, high = (0, 0) if span["low"] is None else (span["low"], span["high"] + 1)
-    at = lambda hour: F.timestamp_seconds(F.lit(hour * HOUR))
+    at = lambda day: F.timestamp_seconds(F.lit(day * DAY))
     rows = spark.read.schema(TOPIC_SCHEMA).parquet(topics_dir).filter((F.col("received_at") >= at(low)) & (F.col("received_at") < at(high)))
     near = rows.join(F.broadcast(marks.select("topic", "partition")), ["topic", "partition"], "left_semi")
     facts = J.facts_of(J.topic_lines(near), marks, analyses).join(F.broadcast(marks), ["topic", "partition"])
-    return J.totals_of(facts.filter(_hour("received_at") == _closing_hour(F.col("analysis"))))
+    return J.totals_of(facts.filter(_day("received_at") == _closing_day(F.col("analysis"))))
 
 
 def _combined(totals: DataFrame, marks: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sums over all that lies before the markers; ``totals`` has the latest sums per hour."""
+    """Sums over all that lies before the markers; ``totals`` has the latest sums per day."""
     before = totals.filter("reason is null and analysis <> 'marker'").join(F.broadcast(marks), ["topic", "partition"], "left")
-    closing = _closing_hour(F.col("analysis"))
-    whole = before.filter(closing.isNull() | (F.col("hour") < closing)).select(*_KEYS, *_SUMS)
+    closing = _closing_day(F.col("analysis"))
+    whole = before.filter(closing.isNull() | (F.col("day") < closing)).select(*_KEYS, *_SUMS)
     return whole.unionByName(edges.select(*_KEYS, *_SUMS)).groupBy(*_KEYS).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
 
 
 def _latest(versions: DataFrame) -> DataFrame:
     """The last written version of every sum; ``batch`` numbers the versions."""
-    latest = versions.groupBy(*STATE).agg(F.max_by(F.struct(*_SUMS), "batch").alias("t"))
-    return latest.select(*STATE, "t.*")
+    # one column at a time, since Spark would sort all versions to aggregate structs
+    return versions.groupBy(*STATE).agg(*[F.max_by(c, "batch").alias(c) for c in _SUMS])
 
 
 def _last_batch(versions: DataFrame) -> DataFrame:
@@ -137,14 +139,14 @@ def start_consumer(spark: SparkSession, name: str, topics_dir: str, state_dir: s
             known.update({(m.topic, m.partition): m for m in _earliest(both).collect()})
         if known:
             marks = session.createDataFrame(list(known.values()), TABLES["marks"])
-            closing = _closing_hour(F.lit(analyses[0]))
-            touched = changed.join(F.broadcast(marks), ["topic", "partition"], "left").filter(closing.isNull() | (F.col("hour") <= closing))
+            closing = _closing_day(F.lit(analyses[0]))
+            touched = changed.join(F.broadcast(marks), ["topic", "partition"], "left").filter(closing.isNull() | (F.col("day") <= closing))
             if fresh or not touched.isEmpty():
                 update(session, attempt, batch_id, changed, marks)
         attempt.commit()
 
     def update(session: SparkSession, attempt: Attempt, batch_id: int, changed: DataFrame, marks: DataFrame) -> None:
-        """Sums up the hours of the markers again, and writes the report if all partitions are closed."""
+        """Sums up the days of the markers again, and writes the report if all partitions are closed."""
         edges = _edges(session, topics_dir, marks, analyses)
         nothing = session.createDataFrame([("none", None, None, None, 0, None)], TABLES["edges"])  # also replaces sums by none
         edges = attempt.append("edges", edges.select(*TABLES["edges"].fieldNames()).unionByName(nothing))
@@ -155,15 +157,18 @@ def start_consumer(spark: SparkSession, name: str, topics_dir: str, state_dir: s
             attempt.append("reports", report.select(F.to_json(F.struct(*report.columns)).alias("value")))
 
     rows = stream_topics(spark, topics_dir, [topics[kind] for kind in kinds], files_per_trigger)
-    writer = _sums_per_hour(rows, analyses).writeStream.outputMode("update").foreachBatch(each)
+    writer = _sums_per_day(rows, analyses).writeStream.outputMode("update").foreachBatch(each)
     writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)  # a query keeps the settings that it was started with
+    settings = {_STORE: _ROCKSDB, _COUNT_ROWS: "false"}
+    before = {setting: spark.conf.get(setting, None) for setting in settings}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)  # a query keeps the settings that it was started with
     try:
         return writer.start()
     finally:
-        spark.conf.set(_STORE, before)
+        for setting, value in before.items():
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
 
 
 def _marks(spark: SparkSession, state_dir: str) -> DataFrame:

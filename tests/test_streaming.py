@@ -156,6 +156,19 @@ def test_consumers_read_no_stored_table_until_a_marker_arrives(spark, scratch, m
         f"u{k}": len(range(k, 20, 3)) * 9850 for k in range(3)}
 
 
+def test_sums_are_kept_per_day(spark, scratch):
+    """Made-up lines, one an hour: they take a sum per day, and the marker cuts the second day in its fourth hour."""
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i, start + dt.timedelta(hours=i), f"solution u1 p1 s{i} 1") for i in range(30)]
+    rows.append((30, start + dt.timedelta(hours=27, minutes=30), "EOF"))
+    spark.createDataFrame(rows, schemas.EVENT_LOG).coalesce(1).write.parquet(f"{scratch}/coding_log.parquet")
+    state = consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live", ["user_report"]) + "/user_report"
+    totals = consumers.read_batches(spark, state, "totals", consumers.TABLES["totals"], batch_col="batch")
+    assert sorted(r["n"] for r in totals.filter("analysis = 'upvotes'").collect()) == [6, 24]
+    assert [tuple(r) for r in consumers.user_table(spark, state).collect()] == [("u1", None, 28)]
+    assert "SortAggregate(key=[topic" not in consumers._latest(totals)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_partitions_end_at_their_own_markers(spark, scratch):
     """Even line ids go to partition 0, which ends at line 4; partition 1 ends at line 9, which arrives later."""
     run = lambda: consumers.run_platform(spark, table_path(scratch, "coding_log"), f"{scratch}/live", ["leaderboard_report"], partitions=2)
